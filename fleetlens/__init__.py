@@ -21,3 +21,12 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run on executors (pandas functions, stream
+# state functions, partition printers) travel by value, so executors do not
+# need the package installed on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -22,19 +22,14 @@ shuffled once; step 2 shuffles only the summaries.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The pandas functions below run on executors; ship them by value so workers
-# need not have this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SUMMARY = T.StructType([
     T.StructField("_n", T.LongType()),

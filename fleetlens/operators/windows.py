@@ -24,6 +24,35 @@ _UNITS_US = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000,
              "day": 86_400_000_000}
 
 
+def _is_negative_zero(v):
+    return (v == F.lit(0.0)) & v.cast("string").startswith("-")
+
+
+def _extreme_parts(v) -> list:
+    """Partial min/max that also remember which signed zeros were seen."""
+    return [F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+            F.bool_or(_is_negative_zero(v)).alias("_nz"),
+            F.bool_or((v == F.lit(0.0)) & ~_is_negative_zero(v)).alias("_pz")]
+
+
+def _merge_extreme_parts() -> list:
+    return [F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+            F.bool_or("_nz").alias("_nz"), F.bool_or("_pz").alias("_pz")]
+
+
+def _final_extremes() -> list:
+    """min and max in IEEE total order, so -0.0 sorts below 0.0 whatever the
+    arrival order (Spark compares the two as equal). The signed zeros are
+    built from the column, because literals -0.0 and 0.0 compare equal and
+    the optimizer would merge the branches."""
+    lo_zero, hi_zero = F.abs(F.col("_lo")), F.abs(F.col("_hi"))
+    lo = F.when(F.col("_lo") == F.lit(0.0),
+                F.when(F.col("_nz"), -lo_zero).otherwise(lo_zero)).otherwise(F.col("_lo"))
+    hi = F.when(F.col("_hi") == F.lit(0.0),
+                F.when(F.col("_pz"), hi_zero).otherwise(-hi_zero)).otherwise(F.col("_hi"))
+    return [lo.alias("min"), hi.alias("max")]
+
+
 def duration_us(text: str | int) -> int:
     """Microseconds of a duration such as ``"5 minutes"`` or ``"30 seconds"``.
 
@@ -53,16 +82,16 @@ def sliding_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 minut
                .select(*keys, bucket.alias("_bucket"), F.col(value).alias("_v"))
                .groupBy(*keys, "_bucket")
                .agg(F.count("_v").alias("_n"), F.sum(exact_value(F.col("_v"))).alias("_s"),
-                    F.min("_v").alias("_lo"), F.max("_v").alias("_hi")))
+                    *_extreme_parts(F.col("_v"))))
     ends = F.sequence(F.col("_bucket") + F.lit(slide_us),
                       F.col("_bucket") + F.lit(per_window * slide_us), F.lit(slide_us))
-    expanded = partial.select(*keys, F.explode(ends).alias("_end"), "_n", "_s", "_lo", "_hi")
+    expanded = partial.select(*keys, F.explode(ends).alias("_end"), "_n", "_s", "_lo", "_hi",
+                              "_nz", "_pz")
     return (expanded.groupBy(*keys, "_end")
-            .agg(F.sum("_n").alias("n"), F.sum("_s").alias("_sum"),
-                 F.min("_lo").alias("min"), F.max("_hi").alias("max"))
+            .agg(F.sum("_n").alias("n"), F.sum("_s").alias("_sum"), *_merge_extreme_parts())
             .select(*keys, F.timestamp_micros(F.col("_end")).alias("window_end"),
                     F.col("n").cast("long").alias("n"),
-                    exact_mean(F.col("_sum"), F.col("n")).alias("avg"), "min", "max"))
+                    exact_mean(F.col("_sum"), F.col("n")).alias("avg"), *_final_extremes()))
 
 
 def _sliding_stats_direct(readings: DataFrame, keys: Sequence[str], size: str, slide: str,
@@ -70,9 +99,9 @@ def _sliding_stats_direct(readings: DataFrame, keys: Sequence[str], size: str, s
     win = F.window(F.col(ts), size, slide)
     return (readings.groupBy(*keys, win.alias("_w"))
             .agg(F.count(value).alias("n"), F.sum(exact_value(F.col(value))).alias("_sum"),
-                 F.min(value).alias("min"), F.max(value).alias("max"))
+                 *_extreme_parts(F.col(value)))
             .select(*keys, F.col("_w.end").alias("window_end"), "n",
-                    exact_mean(F.col("_sum"), F.col("n")).alias("avg"), "min", "max"))
+                    exact_mean(F.col("_sum"), F.col("n")).alias("avg"), *_final_extremes()))
 
 
 def tumbling_stats(readings: DataFrame, keys: Sequence[str], size: str = "1 hour",
@@ -87,9 +116,9 @@ def tumbling_stats(readings: DataFrame, keys: Sequence[str], size: str = "1 hour
     return (readings.select(*keys, start.alias("_start"), F.col(value).alias("_v"))
             .groupBy(*keys, "_start")
             .agg(F.count("_v").alias("n"), F.sum(exact_value(F.col("_v"))).alias("_sum"),
-                 F.min("_v").alias("min"), F.max("_v").alias("max"))
+                 *_extreme_parts(F.col("_v")))
             .select(*keys, F.timestamp_micros(F.col("_start")).alias("window_start"),
-                    "n", exact_mean(F.col("_sum"), F.col("n")).alias("avg"), "min", "max"))
+                    "n", exact_mean(F.col("_sum"), F.col("n")).alias("avg"), *_final_extremes()))
 
 
 def approx_distinct_per_window(readings: DataFrame, keys: Sequence[str], counted: str,

@@ -73,6 +73,18 @@ COMMANDS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+READINGS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("namespace", T.StringType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("sensor", T.StringType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 TABLES = {
     "messages": MESSAGES,
     "lines": LINES,

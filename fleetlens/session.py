@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     that they survive the loss of any executor. The setting belongs to the
     cluster; the library only reads it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; a fresh scratch
+        # folder on this machine serves the same purpose.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(

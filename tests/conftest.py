@@ -7,24 +7,21 @@ which holds ``sf0.001``, ``sf0.01`` and ``sf0.1``.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from fleetlens.session import build_session  # noqa: E402
+from fleetlens.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="fleetlens-tests", shuffle_partitions=8)
+    # Tests run on one machine, so a local scratch folder stands in for the
+    # shared checkpoint folder a cluster would name.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session("local[*]", app_name="fleetlens-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
