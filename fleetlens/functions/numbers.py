@@ -49,10 +49,29 @@ EXACT_SUM_TYPE = "decimal(30,10)"
 
 
 def exact_value(col: Column) -> Column:
-    """A double as the decimal of its shortest text, for exact summation."""
-    return col.cast(EXACT_SUM_TYPE)
+    """A double as the decimal of its shortest text; null when it does not fit."""
+    return col.try_cast(EXACT_SUM_TYPE)
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean of an exact decimal sum, as the nearest double."""
-    return (total / count.cast("decimal(20,0)")).cast("double")
+def mean_parts(col: Column, prefix: str = "_m", frame=None) -> list[Column]:
+    """Aggregates from which ``exact_mean`` is computed (mergeable partials),
+    optionally over a window ``frame``."""
+    exact = exact_value(col)
+    parts = {"sx": F.sum(exact), "nx": F.count(exact), "sd": F.sum(col), "n": F.count(col)}
+    if frame is not None:
+        parts = {k: v.over(frame) for k, v in parts.items()}
+    return [v.alias(f"{prefix}_{k}") for k, v in parts.items()]
+
+
+def merge_mean_parts(prefix: str = "_m") -> list[Column]:
+    """Merge partials of ``mean_parts`` (sums of sums and of counts)."""
+    return [F.sum(f"{prefix}_{p}").alias(f"{prefix}_{p}") for p in ("sx", "nx", "sd", "n")]
+
+
+def exact_mean(prefix: str = "_m") -> Column:
+    """Mean from ``mean_parts``: the exact decimal mean as the nearest double
+    when every value fits the decimal type, else the double mean."""
+    sx, nx, sd, n = (F.col(f"{prefix}_{p}") for p in ("sx", "nx", "sd", "n"))
+    exact = (sx.try_cast("decimal(38,18)") / nx.cast("decimal(20,0)")).cast("double")
+    approx = sd / n
+    return F.when(nx == n, F.coalesce(exact, approx)).otherwise(approx)

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 # ASCII white space as understood by payload and line parsing:
 # space, tab, line feed, vertical tab, form feed, carriage return.
-ASCII_WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+ASCII_WS = " \t\n\x0b\f\r"
 
-# A finite decimal number: optional sign, digits with an optional point
-# (digits on at least one side), optional exponent. ASCII digits only.
-DECIMAL_NUMBER = "[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# Characters a decimal number may hold. Restricted to these, Spark's cast to
+# double accepts exactly the grammar: optional sign, digits with an optional
+# point (digits on at least one side), optional exponent. Other characters
+# (letters of inf/nan, hex markers, type suffixes, non-ASCII digits, commas)
+# are rejected before the cast.
+DECIMAL_CHARS = "0123456789+-.eE"
 
-# Epoch milliseconds written as an optional minus and decimal digits.
-INTEGER_NUMBER = "-?[0-9]+"
+# Characters of epoch milliseconds: an optional minus and decimal digits.
+INTEGER_CHARS = "0123456789-"
 
 # Largest magnitude of epoch milliseconds that a timestamp can hold.
 MAX_EPOCH_MS = 9223372036854775
@@ -22,12 +25,11 @@ MAX_EPOCH_MS = 9223372036854775
 
 def trim_ascii(col: Column) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(col, f"^{ASCII_WS_CLASS}+|{ASCII_WS_CLASS}+$", "")
+    return F.btrim(col, F.lit(ASCII_WS))
 
 
-def _full_match(col: Column, pattern: str) -> Column:
-    # \z anchors at the very end; $ would also accept a final line break.
-    return col.rlike(f"^(?:{pattern})\\z")
+def _only(col: Column, chars: str) -> Column:
+    return F.length(F.translate(col, chars, "")) == F.lit(0)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -37,15 +39,15 @@ def parse_decimal(text: Column) -> Column:
     infinity are rejected, like any other non-finite value.
     """
     trimmed = trim_ascii(text)
-    value = F.when(_full_match(trimmed, DECIMAL_NUMBER), trimmed.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = trimmed.try_cast("double")
+    return F.when(_only(trimmed, DECIMAL_CHARS) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_epoch_ms(text: Column) -> Column:
     """Epoch milliseconds from trimmed ``-?digits`` text that fits a timestamp."""
     trimmed = trim_ascii(text)
-    ms = F.when(_full_match(trimmed, INTEGER_NUMBER), trimmed.try_cast("long"))
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), ms)
+    ms = trimmed.try_cast("long")
+    return F.when(_only(trimmed, INTEGER_CHARS) & (F.abs(ms) <= F.lit(MAX_EPOCH_MS)), ms)
 
 
 def utf8_text(binary: Column) -> Column:

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import exact_mean, exact_value, fixed2
+from fleetlens.functions.numbers import exact_mean, fixed2, mean_parts
 from fleetlens.functions.time import epoch_ms, floor_ms
 from fleetlens.operators.throttle import throttle
 
@@ -56,11 +56,11 @@ def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, v
     frame = (Window.partitionBy(*keys, "_chunk").orderBy("_ms")
              .rangeBetween(-span_ms, 0))
     return (both
-            .withColumn("n", F.count(F.col(value)).over(frame))
-            .withColumn("_sum", F.sum(exact_value(F.col(value))).over(frame))
-            .withColumn("mean", exact_mean(F.col("_sum"), F.col("n")))
+            .select("*", *mean_parts(F.col(value), frame=frame))
+            .withColumn("n", F.col("_m_n"))
+            .withColumn("mean", exact_mean())
             .filter(F.col("_own"))
-            .drop("_own", "_sum"))
+            .drop("_own", "_m_sx", "_m_nx", "_m_sd", "_m_n"))
 
 
 def trailing_mean(readings: DataFrame, keys: Sequence[str] = ("device_id", "sensor", "metric"),

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import exact_mean, exact_value
+from fleetlens.functions.numbers import exact_mean, mean_parts, merge_mean_parts
 
 _UNITS_US = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000,
              "day": 86_400_000_000}
@@ -81,27 +81,25 @@ def sliding_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 minut
     partial = (readings
                .select(*keys, bucket.alias("_bucket"), F.col(value).alias("_v"))
                .groupBy(*keys, "_bucket")
-               .agg(F.count("_v").alias("_n"), F.sum(exact_value(F.col("_v"))).alias("_s"),
-                    *_extreme_parts(F.col("_v"))))
+               .agg(*mean_parts(F.col("_v")), *_extreme_parts(F.col("_v"))))
     ends = F.sequence(F.col("_bucket") + F.lit(slide_us),
                       F.col("_bucket") + F.lit(per_window * slide_us), F.lit(slide_us))
-    expanded = partial.select(*keys, F.explode(ends).alias("_end"), "_n", "_s", "_lo", "_hi",
-                              "_nz", "_pz")
+    expanded = partial.select(*keys, F.explode(ends).alias("_end"), "_m_sx", "_m_nx", "_m_sd",
+                              "_m_n", "_lo", "_hi", "_nz", "_pz")
     return (expanded.groupBy(*keys, "_end")
-            .agg(F.sum("_n").alias("n"), F.sum("_s").alias("_sum"), *_merge_extreme_parts())
+            .agg(*merge_mean_parts(), *_merge_extreme_parts())
             .select(*keys, F.timestamp_micros(F.col("_end")).alias("window_end"),
-                    F.col("n").cast("long").alias("n"),
-                    exact_mean(F.col("_sum"), F.col("n")).alias("avg"), *_final_extremes()))
+                    F.col("_m_n").cast("long").alias("n"),
+                    exact_mean().alias("avg"), *_final_extremes()))
 
 
 def _sliding_stats_direct(readings: DataFrame, keys: Sequence[str], size: str, slide: str,
                           ts: str, value: str) -> DataFrame:
     win = F.window(F.col(ts), size, slide)
     return (readings.groupBy(*keys, win.alias("_w"))
-            .agg(F.count(value).alias("n"), F.sum(exact_value(F.col(value))).alias("_sum"),
-                 *_extreme_parts(F.col(value)))
-            .select(*keys, F.col("_w.end").alias("window_end"), "n",
-                    exact_mean(F.col("_sum"), F.col("n")).alias("avg"), *_final_extremes()))
+            .agg(*mean_parts(F.col(value)), *_extreme_parts(F.col(value)))
+            .select(*keys, F.col("_w.end").alias("window_end"), F.col("_m_n").alias("n"),
+                    exact_mean().alias("avg"), *_final_extremes()))
 
 
 def tumbling_stats(readings: DataFrame, keys: Sequence[str], size: str = "1 hour",
@@ -115,10 +113,9 @@ def tumbling_stats(readings: DataFrame, keys: Sequence[str], size: str = "1 hour
     start = micros - F.pmod(micros, F.lit(size_us))
     return (readings.select(*keys, start.alias("_start"), F.col(value).alias("_v"))
             .groupBy(*keys, "_start")
-            .agg(F.count("_v").alias("n"), F.sum(exact_value(F.col("_v"))).alias("_sum"),
-                 *_extreme_parts(F.col("_v")))
+            .agg(*mean_parts(F.col("_v")), *_extreme_parts(F.col("_v")))
             .select(*keys, F.timestamp_micros(F.col("_start")).alias("window_start"),
-                    "n", exact_mean(F.col("_sum"), F.col("n")).alias("avg"), *_final_extremes()))
+                    F.col("_m_n").alias("n"), exact_mean().alias("avg"), *_final_extremes()))
 
 
 def approx_distinct_per_window(readings: DataFrame, keys: Sequence[str], counted: str,

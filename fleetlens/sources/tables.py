@@ -13,11 +13,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table; known tables are read with their declared schema."""
+    """Read one table; known tables are read with their declared schema.
+
+    A table stored as a few large row groups yields fewer scan tasks than
+    the session has cores, and all parsing before the first shuffle would
+    run on those few tasks; such a scan is spread round-robin first. A
+    table of many files already has enough splits and is left as it is.
+    """
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def distinct_records(df: DataFrame, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import exact_mean, exact_value
+from fleetlens.functions.numbers import exact_mean, mean_parts
 from fleetlens.operators.windows import _extreme_parts, _final_extremes
 
 
@@ -24,7 +24,6 @@ def watermarked_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 m
     win = F.window(F.col(ts), size, slide)
     return (readings.withWatermark(ts, delay)
             .groupBy(*keys, win.alias("_w"))
-            .agg(F.count(value).alias("n"), F.sum(exact_value(F.col(value))).alias("_sum"),
-                 *_extreme_parts(F.col(value)))
-            .select(*keys, F.col("_w.end").alias("window_end"), "n",
-                    exact_mean(F.col("_sum"), F.col("n")).alias("avg"), *_final_extremes()))
+            .agg(*mean_parts(F.col(value)), *_extreme_parts(F.col(value)))
+            .select(*keys, F.col("_w.end").alias("window_end"), F.col("_m_n").alias("n"),
+                    exact_mean().alias("avg"), *_final_extremes()))
