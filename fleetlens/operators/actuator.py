@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.sequences import value_changes
+from fleetlens.sources.tables import distinct_records
 
 # The one payload that switches the indicator to blinking; anything else is off.
 BLINK_PAYLOAD = "yes"
@@ -18,7 +19,8 @@ def command_mode(payload_col: str = "payload") -> F.Column:
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    return commands.dropDuplicates(["seq"])
+    """One row per command ``seq``; repeated rows are copies."""
+    return distinct_records(commands)
 
 
 def actuator_state(commands: DataFrame) -> DataFrame:

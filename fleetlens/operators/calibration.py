@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.binary import byte_at, signed, uint_be, uint_le16
 from fleetlens.functions.numbers import round2
+from fleetlens.sources.tables import distinct_records
 
 # Pressure scale factors, indexed by the oversampling setting (0-7).
 PRESSURE_SCALES = [524288, 1572864, 3670016, 7864320, 253952, 516096, 1040384, 2088960]
@@ -35,7 +36,7 @@ FRAME_ID = ["seq", "device_id", "ts"]
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per frame ``seq``; repeated rows are copies."""
-    return frames.dropDuplicates(["seq"])
+    return distinct_records(frames)
 
 
 def _sized(data: Column, size: int) -> Column:
@@ -131,7 +132,7 @@ def calibration_table(calibrations: DataFrame) -> DataFrame:
         value = F.shiftright(span, right).bitwiseAND(F.lit((1 << width) - 1))
         fields.append(signed(value, width).alias(name))
         bit += width
-    return (calibrations.dropDuplicates(["device_id", "ts"])
+    return (distinct_records(calibrations)
             .filter(F.length("coef") == F.lit(18))
             .select("device_id", "ts", *fields, "osr_p", "osr_t"))
 

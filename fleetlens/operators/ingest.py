@@ -16,6 +16,7 @@ from fleetlens.functions.text import parse_decimal, parse_epoch_ms, utf8_text
 from fleetlens.functions.time import from_epoch_ms
 from fleetlens.functions.topics import dash_tokens, is_reading_topic
 from fleetlens.schemas import MESSAGE_KEY
+from fleetlens.sources.tables import distinct_records
 
 READING_COLUMNS = ["topic", "partition", "offset", "namespace", "device_id", "sensor",
                    "metric", "ts", "value"]
@@ -151,7 +152,7 @@ def classify_lines(lines: DataFrame, upper_sensor: bool = False) -> DataFrame:
 
 def ingest_lenient(lines: DataFrame) -> DataFrame:
     """Every distinct line, parsed with sensor case kept; bad lines carry ``error``."""
-    return classify_lines(lines.dropDuplicates(["source", "line_no"]), upper_sensor=False)
+    return classify_lines(distinct_records(lines), upper_sensor=False)
 
 
 def good_lines(classified: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def ingest_strict(lines: DataFrame) -> DataFrame:
     an error naming its source, line number and failed check, so no rows are
     produced from a feed holding one.
     """
-    classified = classify_lines(lines.dropDuplicates(["source", "line_no"]), upper_sensor=True)
+    classified = classify_lines(distinct_records(lines), upper_sensor=True)
     guard = F.when(F.col("error").isNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(
             F.lit("malformed relay line "), F.col("source"), F.lit(":"),
@@ -188,7 +189,7 @@ def event_time(lines: DataFrame) -> DataFrame:
     """
     parts = _line_fields(F.col("line"))
     ms = parse_epoch_ms(F.get(parts, 1))
-    return (lines.dropDuplicates(["source", "line_no"])
+    return (distinct_records(lines)
             .select("source", "line_no", F.when(F.size(parts) >= 3, ms).alias("_ms"))
             .filter(F.col("_ms").isNotNull())
             .select("source", "line_no", from_epoch_ms(F.col("_ms")).alias("ts")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import integer_text, is_finite, round2, short_decimal
 from fleetlens.operators.calibration import FRAME_SERIES
+from fleetlens.sources.tables import distinct_records
 
 # Series published as integers; all others as two-decimal values.
 INTEGER_METRICS = ["proximity", "co2"]
@@ -35,7 +36,7 @@ def measurement_messages(wide: DataFrame, namespace: str = "lab7") -> DataFrame:
 
 def samples_to_readings(samples: DataFrame, namespace: str = "lab7") -> DataFrame:
     """Messages of distinct ready sampling cycles."""
-    cycles = samples.filter(F.col("ready")).dropDuplicates(["seq"])
+    cycles = distinct_records(samples.filter(F.col("ready")))
     wide = cycles.select("seq", "device_id", "ts",
                          *[c for c, _, _ in FRAME_SERIES])
     return measurement_messages(wide, namespace)

@@ -102,23 +102,23 @@ def value_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
                   ts: str = "ts", chunk_ms: int = HOUR_MS) -> DataFrame:
     """Rows that are their key's first or whose ``value`` differs from the
     value of the row just before them in ``order`` (which starts with ``ts``).
+
+    ``value`` must not be null. One window pass over ``(key, chunk)`` gives
+    each row its predecessor within the chunk and marks the chunk's last row;
+    the last values, one row per non-empty chunk, are shifted to the next
+    non-empty chunk of the key and joined back for the chunk's first row.
     """
     base = _with_chunk(df, ts, chunk_ms)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    with_prev = base.withColumn("_prev", F.lag(F.col(value)).over(in_chunk)) \
-                    .withColumn("_pos", F.row_number().over(in_chunk))
-    # Last value of each non-empty chunk, then carried to the next non-empty one.
-    last_in_chunk = (base.groupBy(*keys, "_chunk")
-                     .agg(F.max_by(F.col(value), F.struct(*order)).alias("_last")))
+    marked = (base.withColumn("_prev", F.lag(F.col(value)).over(in_chunk))
+              .withColumn("_is_last", F.lead(F.lit(1)).over(in_chunk).isNull()))
     across = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = (last_in_chunk.withColumn("_carry", F.lag("_last").over(across))
-             .select(*keys, "_chunk", "_carry"))
-    firsts = with_prev.filter(F.col("_pos") == 1).join(carry, [*keys, "_chunk"], "left")
-    firsts = firsts.withColumn("_prev", F.col("_carry")).drop("_carry")
-    rest = with_prev.filter(F.col("_pos") > 1)
-    both = firsts.unionByName(rest)
-    changed = F.col("_prev").isNull() | (F.col("_prev") != F.col(value))
-    return both.filter(changed).drop("_prev", "_pos", "_ms", "_chunk")
+    carry = (marked.filter(F.col("_is_last"))
+             .select(*keys, "_chunk", F.lag(F.col(value)).over(across).alias("_carry")))
+    joined = marked.join(carry, [*keys, "_chunk"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    changed = prev.isNull() | (prev != F.col(value))
+    return joined.filter(changed).drop("_prev", "_is_last", "_carry", "_ms", "_chunk")
 
 
 def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], hit: Column,

@@ -16,8 +16,8 @@ over time chunks of each key:
 3. For every ``(key, chunk)``, walk the chain from its start and return the
    emitted rows.
 
-Steps 1 and 3 run on the same ``(key, chunk)`` partitioning, so the rows are
-shuffled once; step 2 shuffles only the summaries.
+Steps 1 and 3 run on the same ``(key, chunk)`` partitioning of the same
+plan, so the rows are shuffled once; step 2 shuffles only the summaries.
 """
 
 from __future__ import annotations
@@ -101,11 +101,11 @@ def _fold_fn(keys: Sequence[str], gap: int):
 
 
 def _emit_fn(order: Sequence[str], gap: int, columns: Sequence[str]):
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, t = _sorted_times(pdf, order)
-        start = int(pdf["_start"].iloc[0])
-        if start < 0:
+    def emit(pdf: pd.DataFrame, start_pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or start_pdf.empty:
             return pdf.iloc[0:0][list(columns)]
+        pdf, t = _sorted_times(pdf, order)
+        start = int(start_pdf["_start"].iloc[0])
         nxt, _ = _chain_ends(t, gap)
         chosen = []
         i, n = start, len(t)
@@ -128,15 +128,16 @@ def throttle(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_ms:
     if chunk_ms < gap_ms:
         raise ValueError("chunk_ms must be at least gap_ms")
     group = [*keys, "_chunk"]
-    needed = list(dict.fromkeys([*group, *order]))
     key_fields = [rows.schema[c] for c in group]
     summary_schema = T.StructType(key_fields + list(_SUMMARY.fields))
-    summaries = (rows.select(*needed).groupBy(*group)
+    # Both passes read the same plan of ``rows``, so its shuffle is reused.
+    summaries = (rows.groupBy(*group)
                  .applyInPandas(_summary_fn(keys, order, gap_ms, chunk_ms), summary_schema))
     start_schema = T.StructType(key_fields + [T.StructField("_start", T.LongType())])
     starts = (summaries.groupBy(*keys)
               .applyInPandas(_fold_fn(keys, gap_ms), start_schema)
               .filter(F.col("_start") >= 0))
-    joined = rows.join(starts, group, "inner")
-    return (joined.groupBy(*group)
+    # Co-grouping keeps the rows on their (key, chunk) partitioning; only the
+    # small table of chain starts is shuffled to meet them.
+    return (rows.groupBy(*group).cogroup(starts.groupBy(*group))
             .applyInPandas(_emit_fn(order, gap_ms, rows.columns), rows.schema))

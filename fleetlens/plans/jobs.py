@@ -38,9 +38,10 @@ def _folder(spark: SparkSession, job: str, out: str | None) -> str:
 def _replay(spark: SparkSession, root: str, table: str, schema, out: str) -> DataFrame:
     """The stored table as a stream; staged once per output folder."""
     folder = f"{out}/replay/{table}"
-    if read_if_exists(spark, folder) is None:
-        stage_replay(read_table(spark, root, table), folder, REPLAY_SLICES)
-    return read_replay(spark, folder, schema)
+    feed = f"{folder}/feed/*"
+    if read_if_exists(spark, f"{folder}/staged") is None:
+        feed = stage_replay(read_table(spark, root, table, spread=False), folder, REPLAY_SLICES)
+    return read_replay(spark, feed, schema)
 
 
 def _land_messages(spark: SparkSession, stream: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
@@ -147,7 +148,7 @@ def short_window_stats_job(spark: SparkSession, root: str, out: str | None = Non
     stream = _replay(spark, root, "lines", LINES, out)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        classified = ingest.classify_lines(batch.dropDuplicates(["source", "line_no"])).persist()
+        classified = ingest.classify_lines(batch.distinct()).persist()
         append_new(spark, ingest.good_lines(classified), f"{out}/readings", ["source", "line_no"])
         append_new(spark, ingest.rejected_lines(classified), f"{out}/rejects",
                    ["source", "line_no"])
@@ -170,7 +171,7 @@ def mqtt_relay_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     forwarded = f"{out}/forwarded"
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        routed = relay.route_messages(batch.dropDuplicates(["msg_id"]))
+        routed = relay.route_messages(batch.distinct())
         existing = read_if_exists(spark, forwarded)
         if existing is not None:
             routed = routed.join(existing.select("msg_id"), "msg_id", "left_anti")

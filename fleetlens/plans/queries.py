@@ -231,20 +231,27 @@ def actuator_mode_changes(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- frames
 
-def _frames(spark: SparkSession, root: str) -> DataFrame:
-    return calibration.distinct_frames(read_table(spark, root, "frames"))
+def _frames(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct frames with only the given columns besides their identity.
+
+    The identity includes ``seq``, so removing duplicates after the
+    projection still keeps one row per frame, and the scan reads only the
+    columns the query needs.
+    """
+    frames = read_table(spark, root, "frames").select(*calibration.FRAME_ID, *columns)
+    return calibration.distinct_frames(frames)
 
 
 def calibrate_light(spark: SparkSession, root: str) -> DataFrame:
-    return calibration.calibrate_light(_frames(spark, root))
+    return calibration.calibrate_light(_frames(spark, root, "light"))
 
 
 def calibrate_light_proximity(spark: SparkSession, root: str) -> DataFrame:
-    return calibration.calibrate_light_proximity(_frames(spark, root))
+    return calibration.calibrate_light_proximity(_frames(spark, root, "light_prox"))
 
 
 def calibrate_air_quality(spark: SparkSession, root: str) -> DataFrame:
-    return calibration.calibrate_air_quality(_frames(spark, root))
+    return calibration.calibrate_air_quality(_frames(spark, root, "air"))
 
 
 def calibration_table(spark: SparkSession, root: str) -> DataFrame:
@@ -252,12 +259,12 @@ def calibration_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calibrate_pressure(spark: SparkSession, root: str) -> DataFrame:
-    return calibration.calibrate_pressure(_frames(spark, root),
+    return calibration.calibrate_pressure(_frames(spark, root, "prs", "tmp"),
                                           read_table(spark, root, "calibrations"))
 
 
 def ready_gate(spark: SparkSession, root: str) -> DataFrame:
-    return calibration.ready_gate(_frames(spark, root)).select("seq", "device_id", "ts")
+    return calibration.ready_gate(_frames(spark, root, "polls")).select("seq", "device_id", "ts")
 
 
 def frame_readings(spark: SparkSession, root: str) -> DataFrame:

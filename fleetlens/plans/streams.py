@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import ingest, outputs, windows
-from fleetlens.plans.landing import append_new, run_batches
+from fleetlens.plans.landing import append_new, read_if_exists, run_batches
 from fleetlens.schemas import LINES, MESSAGE_KEY, MESSAGES
 from fleetlens.session import new_run_dir
 from fleetlens.sources import broker
@@ -26,11 +26,10 @@ REPLAY_SLICES = 4
 
 def _staged(spark: SparkSession, root: str, table: str, schema, out: str) -> DataFrame:
     folder = f"{out}/replay/{table}"
-    try:
-        spark.read.parquet(folder)
-    except Exception:
-        stage_replay(read_table(spark, root, table), folder, REPLAY_SLICES)
-    return read_replay(spark, folder, schema)
+    feed = f"{folder}/feed/*"
+    if read_if_exists(spark, f"{folder}/staged") is None:
+        feed = stage_replay(read_table(spark, root, table, spread=False), folder, REPLAY_SLICES)
+    return read_replay(spark, feed, schema)
 
 
 def _sink(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.time import epoch_ms
 from fleetlens.schemas import MESSAGE_KEY
+from fleetlens.sources.tables import distinct_records
 
 # Default subscriptions of the illumination and CO2 consumer.
 DEFAULT_TOPICS = ["lab7-sensors-d0000000-BH1750-illumination",
@@ -19,8 +20,12 @@ DEFAULT_TOPIC_PATTERN = "lab7-sensors-[^-]+-(?!analytics-).*"
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per broker record ``(topic, partition, offset)``; nulls kept."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per broker record ``(topic, partition, offset)``; nulls kept.
+
+    Rows sharing a record key are copies, so whole-row duplicates are removed
+    (a hash aggregate; see ``distinct_records``).
+    """
+    return distinct_records(messages)
 
 
 def topic_full_match(topic: Column, pattern: str) -> Column:

@@ -17,16 +17,25 @@ from pyspark.sql.types import StructType
 def stage_replay(df: DataFrame, folder: str, slices: int = 8) -> str:
     """Write ``df`` into ``folder`` as ``slices`` files in arrival order.
 
-    Arrival order is the stored row order. The range partitioning samples the
-    data to find slice bounds, so no single task sees the whole log.
+    Arrival order is the stored row order. The log is first written once,
+    range-partitioned into slices (the range bounds come from sampling, so no
+    task sees the whole log); the slices are then published one after the
+    other as single files, so a file stream (which takes files in order of
+    modification time) replays them in arrival order. Returns the folder to
+    stream from.
     """
-    arrival = F.monotonically_increasing_id()
-    (df.withColumn("_arrival", arrival)
+    spark = df.sparkSession
+    staged = f"{folder}/staged"
+    (df.withColumn("_arrival", F.monotonically_increasing_id())
        .repartitionByRange(slices, "_arrival")
-       .sortWithinPartitions("_arrival")
-       .drop("_arrival")
-       .write.mode("errorifexists").parquet(folder))
-    return folder
+       .withColumn("_slice", F.spark_partition_id())
+       .write.mode("errorifexists").partitionBy("_slice").parquet(staged))
+    feed = f"{folder}/feed"
+    for k in range(slices):
+        part = spark.read.parquet(staged).filter(F.col("_slice") == k)
+        (part.orderBy("_arrival").drop("_arrival", "_slice").coalesce(1)
+         .write.mode("errorifexists").parquet(f"{feed}/slice-{k:05d}"))
+    return f"{feed}/*"
 
 
 def read_replay(spark: SparkSession, folder: str, schema: StructType,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.schemas import RECORD_KEYS, TABLES
+from fleetlens.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,29 +12,33 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read one table; known tables are read with their declared schema.
 
     A table stored as a few large row groups yields fewer scan tasks than
     the session has cores, and all parsing before the first shuffle would
     run on those few tasks; such a scan is spread round-robin first. A
     table of many files already has enough splits and is left as it is.
+    ``spread=False`` keeps the stored row order, for replays.
     """
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     df = reader.parquet(table_path(root, name))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if spread and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
 
-def distinct_records(df: DataFrame, table: str) -> DataFrame:
-    """Keep one row per natural record key of ``table``.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record of a table whose repeated records are verbatim copies.
 
-    Rows sharing the key are verbatim copies (overlapping exports, replays), so
-    which copy survives does not matter. Spark plans this as a partial
-    aggregate on each map task followed by one shuffle on the key.
+    Rows sharing a table's record key (``RECORD_KEYS``) are whole-row copies
+    (overlapping exports, replays), so removing whole-row duplicates keeps
+    exactly one row per key. Grouping on the whole row keeps the aggregate a
+    hash aggregate with a map-side partial step; keeping one row per key with
+    ``dropDuplicates`` would carry text and binary columns through ``first``
+    and force a sort-based aggregate.
     """
-    return df.dropDuplicates(RECORD_KEYS[table])
+    return df.distinct()
