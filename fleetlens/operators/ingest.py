@@ -211,3 +211,31 @@ def rejects_report(lines: DataFrame) -> DataFrame:
             .select("source", "error", F.col("rejected").cast("long").alias("rejected"),
                     F.col("total").cast("long").alias("total"),
                     (F.col("rejected") / F.col("total")).alias("share")))
+
+
+def quarantine_report(messages: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Quarantined broker records per topic, hour and reason, with the topic's total.
+
+    Classifies each distinct record as in ``classify_messages`` and counts,
+    in one aggregation per topic and hour, all records and the records of
+    each reason; the reason counts are then unpivoted, so no join is needed.
+    Rows only for reasons that occur.
+    """
+    from fleetlens.operators.windows import duration_us
+    from fleetlens.sources.broker import dedup_messages
+
+    size_us = duration_us(window)
+    classified = classify_messages(dedup_messages(messages))
+    micros = F.unix_micros(F.col("timestamp"))
+    counts = (classified.groupBy("topic", (micros - F.pmod(micros, F.lit(size_us))).alias("_start"))
+              .agg(F.count(F.lit(1)).alias("total"),
+                   *[F.count_if(F.col("reason") == F.lit(r)).alias(f"_r_{r}")
+                     for r in ("topic", "value")]))
+    stacked = counts.unpivot(["topic", "_start", "total"], ["_r_topic", "_r_value"], "_reason",
+                             "quarantined")
+    return (stacked.filter(F.col("quarantined") > 0)
+            .select("topic", F.timestamp_micros(F.col("_start")).alias("window_start"),
+                    F.regexp_replace("_reason", "^_r_", "").alias("reason"),
+                    F.col("quarantined").cast("long").alias("quarantined"),
+                    F.col("total").cast("long").alias("total"),
+                    (F.col("quarantined") / F.col("total")).alias("share")))

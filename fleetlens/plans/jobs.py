@@ -14,6 +14,8 @@ Each job returns the published rows, read back from its output table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,15 @@ def _folder(spark: SparkSession, job: str, out: str | None) -> str:
     return out or new_run_dir(spark, job)
 
 
+def _fresh(out: str) -> str:
+    """A new folder for this invocation's published outputs.
+
+    Landing tables and checkpoints below ``out`` are shared by all runs and
+    only appended to; published outputs of earlier runs are left untouched.
+    """
+    return f"{out}/runs/{uuid.uuid4().hex}"
+
+
 def _replay(spark: SparkSession, root: str, table: str, schema, out: str) -> DataFrame:
     """The stored table as a stream; staged once per output folder."""
     folder = f"{out}/replay/{table}"
@@ -65,11 +76,12 @@ def _land_messages(spark: SparkSession, stream: DataFrame, out: str) -> tuple[Da
 
 
 def _publish(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
-    """Write the result table, then the per-topic folders from it."""
-    write_table(records, f"{path}/table", mode="overwrite")
+    """Write the result table, then the per-topic folders from it, in a new folder."""
+    path = _fresh(path)
+    write_table(records, f"{path}/table", mode="errorifexists")
     result = spark.read.parquet(f"{path}/table")
     if "payload" in result.columns:
-        publish_by_topic(result.select("topic", "payload"), f"{path}/topics", mode="overwrite")
+        publish_by_topic(result.select("topic", "payload"), f"{path}/topics", mode="errorifexists")
     return result
 
 
@@ -101,8 +113,9 @@ def occupancy_alert_job(spark: SparkSession, root: str, out: str | None = None)
     matched = stream.filter(broker.topic_full_match(F.col("topic"), broker.DEFAULT_TOPIC_PATTERN))
     readings, _ = _land_messages(spark, matched, out)
     alerts = outputs.occupancy_alerts(queries._proximity_matches(readings))
-    write_table(alerts, f"{out}/alerts", mode="overwrite")
-    result = spark.read.parquet(f"{out}/alerts")
+    run = _fresh(out)
+    write_table(alerts, f"{run}/alerts", mode="errorifexists")
+    result = spark.read.parquet(f"{run}/alerts")
     log_lines(result)
     return result
 
@@ -136,8 +149,9 @@ def message_dedup(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """The distinct broker log, written as a table partitioned by topic."""
     out = _folder(spark, "message_dedup", out)
     distinct = broker.dedup_messages(read_table(spark, root, "messages"))
-    distinct.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/messages")
-    return spark.read.parquet(f"{out}/messages").select(*MESSAGES.fieldNames())
+    run = _fresh(out)
+    distinct.write.partitionBy("topic").parquet(f"{run}/messages")
+    return spark.read.parquet(f"{run}/messages").select(*MESSAGES.fieldNames())
 
 
 # ------------------------------------------------------------- line jobs
@@ -192,8 +206,9 @@ def actuator_command_job(spark: SparkSession, root: str, out: str | None = None)
     """Per-device commanded mode, merged batch by batch into a state table.
 
     Each micro-batch merges its commands with the previous state version and
-    writes a new version named after the batch, so a re-executed batch
-    rewrites the same version and a restart continues from the latest one.
+    writes a new version folder, then records it under its batch id; a
+    re-executed batch records an equal version again, and a restart continues
+    from the latest recorded one. No version is ever rewritten.
     """
     out = _folder(spark, "actuator_command_job", out)
     stream = _replay(spark, root, "commands", COMMANDS, out)
@@ -203,8 +218,8 @@ def actuator_command_job(spark: SparkSession, root: str, out: str | None = None)
         versions = read_if_exists(spark, f"{state_root}/_versions")
         if versions is None:
             return None
-        last = versions.agg(F.max("batch_id")).first()[0]
-        return None if last is None else spark.read.parquet(f"{state_root}/v{last:012d}")
+        last = versions.agg(F.max_by("path", "batch_id")).first()[0]
+        return None if last is None else spark.read.parquet(last)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = latest_version()
@@ -212,8 +227,9 @@ def actuator_command_job(spark: SparkSession, root: str, out: str | None = None)
         if current is not None:
             incoming = incoming.unionByName(current.select("device_id", "ts", "seq", "payload"))
         merged = actuator.actuator_state(incoming)
-        merged.write.mode("overwrite").parquet(f"{state_root}/v{batch_id:012d}")
-        (spark.createDataFrame([(batch_id,)], "batch_id long")
+        version = f"{state_root}/v{batch_id:012d}-{uuid.uuid4().hex}"
+        merged.write.parquet(version)
+        (spark.createDataFrame([(batch_id, version)], "batch_id long, path string")
          .write.mode("append").parquet(f"{state_root}/_versions"))
 
     run_batches(stream, handle, f"{out}/checkpoint/state")
@@ -225,16 +241,16 @@ def actuator_command_job(spark: SparkSession, root: str, out: str | None = None)
 
 def frame_calibration_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Calibrated readings of ready frames, with quarantines, by event date."""
-    out = _folder(spark, "frame_calibration_job", out)
+    out = _fresh(_folder(spark, "frame_calibration_job", out))
     frames = calibration.distinct_frames(read_table(spark, root, "frames"))
     cals = read_table(spark, root, "calibrations")
     ready = calibration.ready_flag(F.col("polls"))
-    frames.filter(~ready).write.mode("overwrite").parquet(f"{out}/quarantine/not_ready")
+    frames.filter(~ready).write.parquet(f"{out}/quarantine/not_ready")
     gated = frames.filter(ready)
     (gated.filter(F.col("air").isNotNull() & (F.length("air") != 9))
-     .write.mode("overwrite").parquet(f"{out}/quarantine/air_length"))
+     .write.parquet(f"{out}/quarantine/air_length"))
     readings = calibration.wide_to_readings(calibration.frame_measurements(gated, cals))
-    with_event_date(readings).write.mode("overwrite").partitionBy("event_date").parquet(
+    with_event_date(readings).write.partitionBy("event_date").parquet(
         f"{out}/readings")
     return spark.read.parquet(f"{out}/readings").select(
         "seq", "device_id", "ts", "sensor", "metric", "value")
@@ -249,7 +265,8 @@ def _publish_cycles(spark: SparkSession, stream: DataFrame, to_messages, out: st
 
     run_batches(stream, handle, f"{out}/checkpoint/publish")
     result = spark.read.parquet(published)
-    publish_by_topic(result.select("topic", "payload"), f"{out}/topics", mode="overwrite")
+    publish_by_topic(result.select("topic", "payload"), f"{_fresh(out)}/topics",
+                     mode="errorifexists")
     return result.select("seq", "topic", "device_id", "ts", "payload")
 
 
@@ -278,37 +295,37 @@ def frame_publish_job(spark: SparkSession, root: str, out: str | None = None,
 
 def stats_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The avg, min and max analytics messages, each written to its own sink."""
-    out = _folder(spark, "stats_split", out)
+    out = _fresh(_folder(spark, "stats_split", out))
     rows = queries.stats_to_topics(spark, root)
-    write_table(rows, f"{out}/all", mode="overwrite")
+    write_table(rows, f"{out}/all", mode="errorifexists")
     written = spark.read.parquet(f"{out}/all")
     for stat, part in outputs.stats_split(written).items():
-        write_table(part.select("topic", "window_end", "value"), f"{out}/{stat}", mode="overwrite")
+        write_table(part.select("topic", "window_end", "value"), f"{out}/{stat}", mode="errorifexists")
     return outputs.stats_stream_column(written).select("topic", "window_end", "stream", "value")
 
 
 def sink_dynamic_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Analytics payloads written to one folder per topic, in one pass."""
-    out = _folder(spark, "sink_dynamic_topic", out)
+    out = _fresh(_folder(spark, "sink_dynamic_topic", out))
     records = outputs.dynamic_topic_records(queries.stats_to_topics(spark, root))
-    records.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/topics")
+    records.write.partitionBy("topic").parquet(f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select("topic", "window_end", "payload")
 
 
 def sink_fixed_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Summary lines written to the one fixed output topic folder."""
-    out = _folder(spark, "sink_fixed_topic", out)
+    out = _fresh(_folder(spark, "sink_fixed_topic", out))
     records = queries.sink_fixed_topic(spark, root)
-    records.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/topics")
+    records.write.partitionBy("topic").parquet(f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select(
         "topic", "sensor", "metric", "window_end", "payload")
 
 
 def sink_fanout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Both records of every CO2 flag change, written in the same commit."""
-    out = _folder(spark, "sink_fanout", out)
+    out = _fresh(_folder(spark, "sink_fanout", out))
     records = queries.sink_fanout(spark, root)
-    records.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/topics")
+    records.write.partitionBy("topic").parquet(f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select(
         "topic", "source_topic", "source_partition", "source_offset", "ts", "payload")
 
@@ -322,21 +339,21 @@ def sink_console(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_lenient(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parsed relay lines, good readings and rejects written to separate outputs."""
-    out = _folder(spark, "ingest_lenient", out)
+    out = _fresh(_folder(spark, "ingest_lenient", out))
     classified = queries.ingest_lenient(spark, root)
-    write_table(classified, f"{out}/classified", mode="overwrite")
+    write_table(classified, f"{out}/classified", mode="errorifexists")
     parsed = spark.read.parquet(f"{out}/classified")
-    write_table(ingest.good_lines(parsed), f"{out}/readings", mode="overwrite")
-    write_table(ingest.rejected_lines(parsed), f"{out}/rejects", mode="overwrite")
+    write_table(ingest.good_lines(parsed), f"{out}/readings", mode="errorifexists")
+    write_table(ingest.rejected_lines(parsed), f"{out}/rejects", mode="errorifexists")
     return parsed
 
 
 def calibrate_air_quality(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Air frames converted; frames of the wrong length also go to a reject output."""
-    out = _folder(spark, "calibrate_air_quality", out)
+    out = _fresh(_folder(spark, "calibrate_air_quality", out))
     converted = queries.calibrate_air_quality(spark, root)
-    write_table(converted, f"{out}/converted", mode="overwrite")
+    write_table(converted, f"{out}/converted", mode="errorifexists")
     result = spark.read.parquet(f"{out}/converted")
     write_table(result.filter(~F.col("valid")).select("seq", "device_id", "ts"),
-                f"{out}/rejects", mode="overwrite")
+                f"{out}/rejects", mode="errorifexists")
     return result

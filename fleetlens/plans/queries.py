@@ -55,6 +55,11 @@ def ingest_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejects_report(read_table(spark, root, "lines"))
 
 
+def ingest_quality_by_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Share of broker records quarantined per topic, hour and reason."""
+    return ingest.quarantine_report(read_table(spark, root, "messages"))
+
+
 def _line_readings(spark: SparkSession, root: str) -> DataFrame:
     return ingest.good_lines(ingest.ingest_lenient(read_table(spark, root, "lines")))
 

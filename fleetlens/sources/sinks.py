@@ -63,3 +63,20 @@ def console_stream(lines: DataFrame, checkpoint: str, column: str = "message"):
             .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, _epoch: log_lines(batch, column))
             .start())
+
+
+def kafka_stream(records: DataFrame, servers: str, checkpoint: str, payload: str = "payload",
+                 topic: str | None = None):
+    """Start a streaming Kafka sink: topic per row, or one fixed topic.
+
+    The checkpoint records the progress of the source, so a restarted query
+    resumes where it stopped; Kafka delivery is at least once.
+    """
+    frame = records.select(F.col(payload).cast("binary").alias("value"),
+                           *([] if topic else [F.col("topic")]))
+    writer = (frame.writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("checkpointLocation", checkpoint))
+    if topic:
+        writer = writer.option("topic", topic)
+    return writer.start()

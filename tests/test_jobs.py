@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -57,8 +58,9 @@ def test_frame_job_quarantines(spark, sf0001):
     out = new_run_dir(spark, "test_frames")
     readings = jobs.frame_calibration_job(spark, sf0001, out)
     assert readings.count() == queries.frame_readings(spark, sf0001).count()
-    not_ready = spark.read.parquet(f"{out}/quarantine/not_ready").count()
+    (run,) = glob.glob(f"{out}/runs/*")
+    not_ready = spark.read.parquet(f"{run}/quarantine/not_ready").count()
     frames = read_table(spark, sf0001, "frames").dropDuplicates(["seq"]).count()
     ready = queries.ready_gate(spark, sf0001).count()
     assert not_ready == frames - ready
-    assert os.path.isdir(f"{out}/readings")
+    assert os.path.isdir(f"{run}/readings")

@@ -43,10 +43,10 @@ def test_window_laws_on_the_broker_log(spark, sf001):
     hourly = queries.tumbling_stats_hourly(spark, sf001).agg(F.sum("n")).first()[0]
     assert hourly == total
     by_device = queries.sliding_stats_5m_by_device(spark, sf001).groupBy(
-        "sensor", "metric", "window_end").agg(F.sum("n").alias("n"))
-    joined = by_device.join(stats, ["sensor", "metric", "window_end"], "full")
-    assert joined.filter(~F.col("n").eqNullSafe(by_device["n"])).count() == 0 or \
-        joined.filter(by_device["n"] != stats["n"]).count() == 0
+        "sensor", "metric", "window_end").agg(F.sum("n").alias("n_devices"))
+    joined = by_device.join(stats.select("sensor", "metric", "window_end", "n"),
+                            ["sensor", "metric", "window_end"], "full")
+    assert joined.filter(~F.col("n").eqNullSafe(F.col("n_devices"))).count() == 0
 
 
 def test_approximate_devices_within_ten_percent(spark, sf001):
