@@ -19,11 +19,25 @@ def slash_levels(topic: Column) -> Column:
     return F.split(topic, "/", -1)
 
 
-def is_reading_topic(tokens: Column) -> Column:
-    """At least five tokens, token 1 'sensors', token 3 a known sensor."""
-    return ((F.size(tokens) >= 5)
-            & (F.get(tokens, 1) == F.lit("sensors"))
-            & F.upper(F.get(tokens, 3)).isin(SENSORS))
+def dash_token(topic: Column, index: int) -> Column:
+    """Token ``index`` (0-based) of a '-'-separated topic, without building an array.
+
+    Only meaningful when the topic has more than ``index`` dashes-separated
+    tokens; callers check ``dash_count`` first.
+    """
+    return F.substring_index(F.substring_index(topic, "-", index + 1), "-", -1)
+
+
+def dash_count(topic: Column) -> Column:
+    """Number of '-' characters in a topic."""
+    return F.length(topic) - F.length(F.replace(topic, F.lit("-"), F.lit("")))
+
+
+def is_reading_topic(topic: Column) -> Column:
+    """At least five '-' tokens, token 1 'sensors', token 3 a known sensor."""
+    return ((dash_count(topic) >= 4)
+            & (dash_token(topic, 1) == F.lit("sensors"))
+            & F.upper(dash_token(topic, 3)).isin(SENSORS))
 
 
 def broker_name(mqtt_topic: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import parse_decimal, parse_epoch_ms, utf8_text
 from fleetlens.functions.time import from_epoch_ms
-from fleetlens.functions.topics import dash_tokens, is_reading_topic
+from fleetlens.functions.topics import dash_token, dash_tokens, is_reading_topic
 from fleetlens.schemas import MESSAGE_KEY
 from fleetlens.sources.tables import distinct_records
 
@@ -35,13 +35,13 @@ def _payload_columns(messages: DataFrame) -> DataFrame:
 
 
 def _reading_columns(df: DataFrame) -> DataFrame:
-    tokens = dash_tokens(F.col("topic"))
+    topic = F.col("topic")
     return df.select(
         *MESSAGE_KEY,
-        F.get(tokens, 0).alias("namespace"),
-        F.get(tokens, 2).alias("device_id"),
-        F.upper(F.get(tokens, 3)).alias("sensor"),
-        F.get(tokens, 4).alias("metric"),
+        dash_token(topic, 0).alias("namespace"),
+        dash_token(topic, 2).alias("device_id"),
+        F.upper(dash_token(topic, 3)).alias("sensor"),
+        dash_token(topic, 4).alias("metric"),
         "ts",
         "value",
     )
@@ -50,7 +50,7 @@ def _reading_columns(df: DataFrame) -> DataFrame:
 def _numeric_records(messages: DataFrame) -> DataFrame:
     parsed = _payload_columns(messages)
     return (parsed
-            .filter(is_reading_topic(dash_tokens(F.col("topic"))) & F.col("_num").isNotNull())
+            .filter(is_reading_topic(F.col("topic")) & F.col("_num").isNotNull())
             .select(*MESSAGE_KEY, "ts", F.col("_num").alias("value")))
 
 
@@ -82,7 +82,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Reading columns are filled for readings only.
     """
     parsed = _payload_columns(messages).withColumn("_tok", dash_tokens(F.col("topic")))
-    topic_ok = is_reading_topic(F.col("_tok"))
+    topic_ok = is_reading_topic(F.col("topic"))
     reason = (F.when(~topic_ok, F.lit("topic"))
               .when(F.col("_num").isNull(), F.lit("value")))
     return parsed.select(

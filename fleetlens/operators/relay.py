@@ -37,8 +37,8 @@ def relay_readings(routed: DataFrame) -> DataFrame:
     tokens = dash_tokens(F.col("broker_topic"))
     value = parse_decimal(utf8_text(F.col("payload")))
     return (routed.filter(F.col("direction") == F.lit("up"))
-            .select("msg_id", tokens.alias("_tok"), "ts", value.alias("value"))
-            .filter(is_reading_topic(F.col("_tok")) & F.col("value").isNotNull())
+            .select("msg_id", "broker_topic", tokens.alias("_tok"), "ts", value.alias("value"))
+            .filter(is_reading_topic(F.col("broker_topic")) & F.col("value").isNotNull())
             .select("msg_id", F.get("_tok", 0).alias("namespace"),
                     F.get("_tok", 2).alias("device_id"),
                     F.upper(F.get("_tok", 3)).alias("sensor"),

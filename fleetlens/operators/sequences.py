@@ -81,9 +81,9 @@ def throttled_mean(readings: DataFrame, keys: Sequence[str] = ("device_id",),
     """Trailing mean emitted at most once per ``gap_ms`` per key.
 
     ``readings`` should hold one series per key. Per key, in order of time
-    and then ``tie_order``, the first reading sets the reference time and is
-    not emitted; each later reading more than ``gap_ms`` after the reference is
-    emitted with its trailing mean and becomes the reference. Nothing is
+    and then ``tie_order``, the first reading sets the anchor time and is
+    not emitted; each later reading more than ``gap_ms`` after the anchor is
+    emitted with its trailing mean and becomes the anchor. Nothing is
     emitted during silence. Adds ``n``, ``mean`` and ``payload`` (the mean with
     exactly two decimals).
     """

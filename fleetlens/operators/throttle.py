@@ -1,5 +1,5 @@
 """Throttled emission: emit a row when it is more than ``gap`` after the last
-emission of its key; the key's first row only sets the reference time.
+emission of its key; the key's first row only sets the anchor time.
 
 This is a recurrence — each decision depends on the previous emission — so a
 plain window function cannot express it, and a single ordered pass per key
@@ -7,8 +7,8 @@ would put a busy key into one task. It is computed exactly in three steps
 over time chunks of each key:
 
 1. For every ``(key, chunk)``, in a pandas function on executors, summarise
-   how the chunk maps an incoming reference time to an outgoing one. The
-   incoming reference lies before the chunk, so only the rows in the first
+   how the chunk maps an incoming anchor time to an outgoing one. The
+   incoming anchor lies before the chunk, so only the rows in the first
    ``gap`` of the chunk can be the first emission: the summary holds one
    breakpoint per distinct time there, with the emission chain that follows.
 2. Per key, fold the small summaries in chunk order to find where each

@@ -51,7 +51,7 @@ def _replay(spark: SparkSession, root: str, table: str, schema, out: str) -> Dat
     folder = f"{out}/replay/{table}"
     feed = f"{folder}/feed/*"
     if read_if_exists(spark, f"{folder}/staged") is None:
-        feed = stage_replay(read_table(spark, root, table, spread=False), folder, REPLAY_SLICES)
+        feed = stage_replay(read_table(spark, root, table), folder, REPLAY_SLICES)
     return read_replay(spark, feed, schema)
 
 

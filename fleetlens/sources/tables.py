@@ -12,23 +12,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; known tables are read with their declared schema.
 
-    A table stored as a few large row groups yields fewer scan tasks than
-    the session has cores, and all parsing before the first shuffle would
-    run on those few tasks; such a scan is spread round-robin first. A
-    table of many files already has enough splits and is left as it is.
-    ``spread=False`` keeps the stored row order, for replays.
+    Scan splits follow the files and row groups, and the stored row order is
+    kept within a split, which replays rely on.
     """
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
-    df = reader.parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(root, name))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL gives the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from fleetlens.plans import jobs, queries, streams
-from tests.oracle import assert_same, run_sql
+from tests.sql_check import assert_same, run_sql
 
 SQL_FOLDER = Path(__file__).resolve().parent.parent / "fleetlens" / "plans" / "sql"
 NAMES = sorted(p.stem for p in SQL_FOLDER.glob("*.sql"))
@@ -24,7 +24,7 @@ def _query(name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, sf0001, name):
+def test_matches_expected_sql(spark, sf001, sf0001, name):
     root = sf0001 if name in JOB_LIKE else sf001
     actual = _query(name)(spark, root).toPandas()
     expected = run_sql((SQL_FOLDER / f"{name}.sql").read_text(), root)
@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, sf001, sf0001, name):
                                   "threshold_changes", "consecutive_pattern", "ingest_lenient",
                                   "actuator_mode_changes", "calibrate_pressure",
                                   "samples_to_readings", "relay_readings"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     actual = _query(name)(spark, odd_dir).toPandas()
     expected = run_sql((SQL_FOLDER / f"{name}.sql").read_text(), odd_dir)
     assert_same(actual, expected[list(actual.columns)])
