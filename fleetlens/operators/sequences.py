@@ -103,12 +103,18 @@ def value_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     """Rows that are their key's first or whose ``value`` differs from the
     value of the row just before them in ``order`` (which starts with ``ts``).
 
-    ``value`` must not be null. One window pass over ``(key, chunk)`` gives
+    ``value`` must not be null; rows without a key or time are left out. One window pass over ``(key, chunk)`` gives
     each row its predecessor within the chunk and marks the chunk's last row;
     the last values, one row per non-empty chunk, are shifted to the next
     non-empty chunk of the key and joined back for the chunk's first row.
     """
-    base = _with_chunk(df, ts, chunk_ms)
+    # Keys are required; stating it here keeps the upstream of both branches
+    # identical (the join would otherwise add null checks to one side only),
+    # so they share the upstream shuffle.
+    present = F.col("_chunk").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    base = _with_chunk(df, ts, chunk_ms).filter(present)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     marked = (base.withColumn("_prev", F.lag(F.col(value)).over(in_chunk))
               .withColumn("_is_last", F.lead(F.lit(1)).over(in_chunk).isNull()))
