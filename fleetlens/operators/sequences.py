@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import exact_mean, fixed2, mean_parts
+from fleetlens.functions.numbers import exact_mean, exact_value, fixed2
 from fleetlens.functions.time import epoch_ms, floor_ms
 from fleetlens.operators.throttle import throttle
 
@@ -48,15 +48,29 @@ def _copy_into_neighbour(df: DataFrame, is_copied: Column, shift_ms: int) -> Dat
 
 def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, value: str,
               chunk_ms: int) -> DataFrame:
+    """Rows with ``n`` and ``mean`` over ``[ts - span, ts]``, keeping ``_ms``/``_chunk``.
+
+    A sliding frame would re-aggregate the whole frame for every row, which
+    grows with the density of a series. Instead two running frames are
+    evaluated incrementally, everything up to the row (peers included) and
+    everything older than the span, and subtracted. Counts and decimal sums
+    are exact, so the difference is exact too; the double sum is only the
+    fallback for values beyond the decimal range.
+    """
     if chunk_ms < span_ms:
         raise ValueError("chunk_ms must be at least span_ms")
     base = _with_chunk(readings, ts, chunk_ms)
     tail = F.col("_ms") >= F.col("_chunk") + F.lit(chunk_ms - span_ms)
     both = _copy_into_neighbour(base, tail, chunk_ms)
-    frame = (Window.partitionBy(*keys, "_chunk").orderBy("_ms")
-             .rangeBetween(-span_ms, 0))
-    return (both
-            .select("*", *mean_parts(F.col(value), frame=frame))
+    ordered = Window.partitionBy(*keys, "_chunk").orderBy("_ms")
+    upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
+    older = ordered.rangeBetween(Window.unboundedPreceding, -(span_ms + 1))
+    v = F.col(value)
+    exact = exact_value(v)
+    parts = {"sx": F.sum(exact), "nx": F.count(exact), "sd": F.sum(v), "n": F.count(v)}
+    spans = [(agg.over(upto) - F.coalesce(agg.over(older), F.lit(0))).alias(f"_m_{name}")
+             for name, agg in parts.items()]
+    return (both.select("*", *spans)
             .withColumn("n", F.col("_m_n"))
             .withColumn("mean", exact_mean())
             .filter(F.col("_own"))
