@@ -5,8 +5,8 @@ A streaming query reads new records micro-batch by micro-batch; its
 table and appends them. The checkpoint records which input was processed,
 and the anti-join makes a re-executed batch (after a failure or a stop)
 harmless, so a restarted job neither loses nor repeats rows. Tables are
-partitioned by event date and the anti-join includes the date, so dynamic
-partition pruning limits each check to the dates present in the batch.
+partitioned by event date; the check reads only the dates present in the
+batch (a handful of values), so its cost follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -26,9 +27,17 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:
-    """Append rows of ``df`` whose ``keys`` are not yet in the table at ``path``."""
+    """Append rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
+
+    With one partition column among the keys, only the table partitions
+    holding the batch's values of it are read for the check.
+    """
     existing = read_if_exists(spark, path)
     if existing is not None:
+        if len(partition_by) == 1 and partition_by[0] in keys:
+            column = partition_by[0]
+            present = [r[0] for r in df.select(column).distinct().collect()]
+            existing = existing.filter(F.col(column).isin(present))
         df = df.join(existing.select(*keys), list(keys), "left_anti")
     writer = df.write.mode("append")
     if partition_by:

@@ -7,13 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on: UTC for printing and hour arithmetic, AQE for
-# runtime re-planning (partition coalescing, skew splitting, broadcast switch).
+# Settings the library relies on: UTC for printing, AQE for runtime re-planning
+# (partition coalescing to about 256 MB, skew splitting, broadcast switch), and
+# the RocksDB state store so streaming state lives on local disk with
+# incremental checkpoints instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
