@@ -79,3 +79,38 @@ def test_ordered_state_survives_restarts(spark):
     got = sorted((r.offset, r.flag) for r in spark.read.parquet(f"{out}/changes").collect())
     assert got == [(0, "no"), (2, "yes"), (4, "no"), (5, "yes"), (99, "no")]
     assert F is not None
+
+
+def test_stream_equals_batch_on_an_ordered_feed(spark):
+    from fleetlens.operators import sequences
+    from fleetlens.plans import queries
+
+    out = new_run_dir(spark, "test_parity")
+    feed = f"{out}/feed"
+    # Two devices, readings every 7 s with repeated times, across an hour boundary.
+    rows = []
+    for i in range(120):
+        second = 3600 - 400 + 7 * (i // 2)
+        for device in ("d1", "d2"):
+            metric = "proximity" if i % 3 else "co2"
+            sensor = "RPR0521RS" if metric == "proximity" else "SCD41"
+            rows.append((f"lab7-sensors-{device}-{sensor}-{metric}", second, (i * 37) % 11, len(rows)))
+    msgs = [_msg(t, s, v, o) for t, s, v, o in rows]
+    for k in range(4):
+        _write_batch(spark, feed, f"b{k}", msgs[k * 60:(k + 1) * 60])
+
+    readings = lambda: ingest.payload_readings(read_replay(spark, f"{feed}/*", MESSAGES))
+    for name, op in (("trail", ordered.trailing_mean_stream), ("pairs", ordered.adjacent_hits_stream)):
+        _run(op(readings(), delay="0 seconds"), out, name)
+    _write_batch(spark, feed, "b9", [_msg("lab7-sensors-d1-SCD41-co2", 99999, 1, 9999),
+                                     _msg("lab7-sensors-d2-SCD41-co2", 99999, 1, 9998)])
+    for name, op in (("trail", ordered.trailing_mean_stream), ("pairs", ordered.adjacent_hits_stream)):
+        _run(op(readings(), delay="0 seconds"), out, name)
+
+    batch_readings = ingest.payload_readings(spark.read.schema(MESSAGES).parquet(f"{feed}/b[0-3]"))
+    want = {(r.offset, r.n, round(r.mean, 9)) for r in sequences.trailing_mean(batch_readings).collect()}
+    got = {(r.offset, r.n, round(r.mean, 9)) for r in spark.read.parquet(f"{out}/trail").collect()}
+    assert got == want
+    want_pairs = {r.first_offset for r in queries._proximity_matches(batch_readings).collect()}
+    got_pairs = {r.first_offset for r in spark.read.parquet(f"{out}/pairs").collect()}
+    assert got_pairs == want_pairs and want_pairs
