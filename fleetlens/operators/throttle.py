@@ -57,7 +57,7 @@ def _chain_ends(times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
     return nxt, times[hop]
 
 
-def _summary_fn(keys: Sequence[str], order: Sequence[str], gap: int, chunk_ms: int):
+def _summary_fn(keys: Sequence[str], order: Sequence[str], gap: int):
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, t = _sorted_times(pdf, order)
         n = len(t)
@@ -116,23 +116,21 @@ def _emit_fn(order: Sequence[str], gap: int, columns: Sequence[str]):
     return emit
 
 
-def throttle(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_ms: int,
-             chunk_ms: int) -> DataFrame:
+def throttle(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_ms: int) -> DataFrame:
     """Rows emitted by the throttle, per key.
 
     ``rows`` must carry ``_ms`` (epoch milliseconds of event time) and
-    ``_chunk`` (``_ms`` floored to ``chunk_ms``); ``order`` is the full
-    ordering within a key and starts with ``_ms``. Rows with equal time and
-    order columns must not occur. Output has the columns of ``rows``.
+    ``_chunk`` (the start of the row's time chunk; chunks are at least
+    ``gap_ms`` long); ``order`` is the full ordering within a key and starts
+    with ``_ms``. Rows with equal time and order columns must not occur.
+    Output has the columns of ``rows``.
     """
-    if chunk_ms < gap_ms:
-        raise ValueError("chunk_ms must be at least gap_ms")
     group = [*keys, "_chunk"]
     key_fields = [rows.schema[c] for c in group]
     summary_schema = T.StructType(key_fields + list(_SUMMARY.fields))
     # Both passes read the same plan of ``rows``, so its shuffle is reused.
     summaries = (rows.groupBy(*group)
-                 .applyInPandas(_summary_fn(keys, order, gap_ms, chunk_ms), summary_schema))
+                 .applyInPandas(_summary_fn(keys, order, gap_ms), summary_schema))
     start_schema = T.StructType(key_fields + [T.StructField("_start", T.LongType())])
     starts = (summaries.groupBy(*keys)
               .applyInPandas(_fold_fn(keys, gap_ms), start_schema)

@@ -129,3 +129,30 @@ def test_exact_mean_in_trailing_window(spark):
     df = _series(spark, [(0, 20.12), (1, 20.13)])
     means = sorted(r.mean for r in sequences.trailing_mean(df).collect())
     assert Decimal(repr(means[1])) == Decimal("20.125")
+
+
+def test_short_chunks_for_dense_keys_change_nothing(spark, sf001):
+    # A tiny row budget forces every busy key onto short chunks.
+    readings = queries._readings(spark, sf001)
+    light = queries._series(readings, "BH1750", "illumination")
+    cols = ["topic", "partition", "offset", "n", "mean"]
+
+    def rows(df, columns):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                      for r in df.select(*columns).collect())
+
+    assert rows(sequences.trailing_mean(readings, max_rows=20), cols) == \
+        rows(sequences.trailing_mean(readings, max_rows=None), cols)
+    assert rows(sequences.throttled_mean(light, max_rows=20), ["offset", "topic", "payload"]) == \
+        rows(sequences.throttled_mean(light, max_rows=None), ["offset", "topic", "payload"])
+    flags = sequences.threshold_flag(queries._series(readings, "SCD41", "co2"))
+    order = ["ts", "topic", "partition", "offset"]
+    assert rows(sequences.value_changes(flags, ["device_id"], order, "flag", max_rows=5),
+                ["offset", "topic", "flag"]) == \
+        rows(sequences.value_changes(flags, ["device_id"], order, "flag", max_rows=None),
+             ["offset", "topic", "flag"])
+    hit = (F.col("metric") == "proximity") & (F.col("value") > 5)
+    pairs = lambda m: sequences.adjacent_pairs(readings, ["device_id"], order, hit, 10_000,
+                                               ["ts"], max_rows=m)
+    assert rows(pairs(20), ["offset", "topic", "next_ts"]) == \
+        rows(pairs(None), ["offset", "topic", "next_ts"])
