@@ -65,27 +65,36 @@ def duration_us(text: str | int) -> int:
     return int(float(amount) * _UNITS_US[unit])
 
 
-def sliding_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 minutes",
-                  slide: str = "30 seconds", ts: str = "ts",
-                  value: str = "value") -> DataFrame:
-    """n, avg, min and max of ``value`` per key and sliding window.
+def bucket_partials(readings: DataFrame, keys: Sequence[str], slide: str = "30 seconds",
+                    ts: str = "ts", value: str = "value") -> DataFrame:
+    """Mergeable partial statistics per key and slide-sized bucket.
 
-    Returns ``*keys, window_end, n, avg, min, max``.
+    Partials of disjoint sets of readings can be merged by ``windows_from_partials``
+    (sums of counts and exact sums, min of minima, max of maxima), which lets
+    a streaming job keep them as its window state.
     """
-    size_us, slide_us = duration_us(size), duration_us(slide)
-    if size_us % slide_us:
-        return _sliding_stats_direct(readings, keys, size, slide, ts, value)
-    per_window = size_us // slide_us
+    slide_us = duration_us(slide)
     micros = F.unix_micros(F.col(ts))
     bucket = micros - F.pmod(micros, F.lit(slide_us))
-    partial = (readings
-               .select(*keys, bucket.alias("_bucket"), F.col(value).alias("_v"))
-               .groupBy(*keys, "_bucket")
-               .agg(*mean_parts(F.col("_v")), *_extreme_parts(F.col("_v"))))
+    return (readings
+            .select(*keys, bucket.alias("_bucket"), F.col(value).alias("_v"))
+            .groupBy(*keys, "_bucket")
+            .agg(*mean_parts(F.col("_v")), *_extreme_parts(F.col("_v"))))
+
+
+def windows_from_partials(partials: DataFrame, keys: Sequence[str], size: str = "5 minutes",
+                          slide: str = "30 seconds") -> DataFrame:
+    """Sliding-window statistics from bucket partials (any number per bucket).
+
+    Each bucket partial is expanded into the ``size / slide`` windows that
+    contain it and merged; returns ``*keys, window_end, n, avg, min, max``.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    per_window = size_us // slide_us
     ends = F.sequence(F.col("_bucket") + F.lit(slide_us),
                       F.col("_bucket") + F.lit(per_window * slide_us), F.lit(slide_us))
-    expanded = partial.select(*keys, F.explode(ends).alias("_end"), "_m_sx", "_m_nx", "_m_sd",
-                              "_m_n", "_lo", "_hi", "_nz", "_pz")
+    expanded = partials.select(*keys, F.explode(ends).alias("_end"), "_m_sx", "_m_nx", "_m_sd",
+                               "_m_n", "_lo", "_hi", "_nz", "_pz")
     return (expanded.groupBy(*keys, "_end")
             .agg(*merge_mean_parts(), *_merge_extreme_parts())
             .select(*keys, F.timestamp_micros(F.col("_end")).alias("window_end"),
@@ -93,6 +102,19 @@ def sliding_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 minut
                     exact_mean().alias("avg"), *_final_extremes()))
 
 
+def sliding_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 minutes",
+                  slide: str = "30 seconds", ts: str = "ts",
+                  value: str = "value") -> DataFrame:
+    """n, avg, min and max of ``value`` per key and sliding window.
+
+    Returns ``*keys, window_end, n, avg, min, max``.
+    """
+    if duration_us(size) % duration_us(slide):
+        return _sliding_stats_direct(readings, keys, size, slide, ts, value)
+    return windows_from_partials(bucket_partials(readings, keys, slide, ts, value), keys,
+                                 size, slide)
+
+
 def _sliding_stats_direct(readings: DataFrame, keys: Sequence[str], size: str, slide: str,
                           ts: str, value: str) -> DataFrame:
     win = F.window(F.col(ts), size, slide)

@@ -2,12 +2,14 @@
 
 Every job takes ``(spark, root)`` plus an optional ``out`` folder; without
 one it works in a fresh folder below the cluster's checkpoint root. Inputs
-are replayed from the stored tables as a file stream (``sources.replay``),
-landed exactly once (``plans.landing``), and results are computed from the
-landed tables with the batch operators, which are exact whatever the
-arrival order. Re-running a job on the same ``out`` folder resumes from its
-checkpoint: already landed records are skipped and published outputs are
-rewritten from the landed state, so nothing is lost or repeated.
+are replayed from the stored tables as a file stream (``sources.replay``)
+and landed exactly once (``plans.landing``). Window jobs keep their state as
+per-bucket partials that each micro-batch extends with its new readings;
+the other jobs compute their results from the landed tables with the batch
+operators, which are exact whatever the arrival order. Re-running a job on
+the same ``out`` folder resumes from its checkpoint: already landed records
+are skipped and results are published again from the landed state, so
+nothing is lost or repeated.
 
 Each job returns the published rows, read back from its output table.
 """
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import actuator, calibration, ingest, outputs, relay, samples
 from fleetlens.operators import sequences, windows
 from fleetlens.plans import queries
-from fleetlens.plans.landing import append_new, read_if_exists, run_batches
+from fleetlens.plans.landing import (append, append_new, new_rows, read_batch_deltas,
+                                     read_if_exists, run_batches, write_batch_delta)
 from fleetlens.schemas import COMMANDS, FRAMES, LINES, MESSAGE_KEY, MESSAGES, MQTT_LOG, READINGS, SAMPLES
 from fleetlens.session import new_run_dir
 from fleetlens.sources import broker
@@ -55,17 +58,28 @@ def _replay(spark: SparkSession, root: str, table: str, schema, out: str) -> Dat
     return read_replay(spark, feed, schema)
 
 
-def _land_messages(spark: SparkSession, stream: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Land readings and quarantined records of a message stream."""
+def _land_messages(spark: SparkSession, stream: DataFrame, out: str,
+                   partials_of=None) -> tuple[DataFrame, DataFrame]:
+    """Land readings and quarantined records of a message stream.
+
+    With ``partials_of``, each micro-batch also writes ``partials_of(new
+    readings)`` as a batch delta under ``partials``, before landing the
+    readings, so that window state grows incrementally and a re-executed
+    batch neither loses nor double counts it.
+    """
     readings_path, quarantine_path = f"{out}/readings", f"{out}/quarantine"
+    keys = [*MESSAGE_KEY, "event_date"]
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ingest.classify_messages(broker.dedup_messages(batch)).persist()
         good, bad = ingest.split_readings(classified)
-        append_new(spark, with_event_date(good), readings_path, [*MESSAGE_KEY, "event_date"],
+        fresh = new_rows(spark, with_event_date(good), readings_path, keys, ["event_date"]).persist()
+        if partials_of is not None:
+            write_batch_delta(partials_of(fresh), f"{out}/partials", batch_id)
+        append(fresh, readings_path, ["event_date"])
+        append_new(spark, with_event_date(bad, "timestamp"), quarantine_path, keys,
                    ["event_date"])
-        append_new(spark, with_event_date(bad, "timestamp"), quarantine_path,
-                   [*MESSAGE_KEY, "event_date"], ["event_date"])
+        fresh.unpersist()
         classified.unpersist()
 
     run_batches(stream, handle, f"{out}/checkpoint/land")
@@ -95,12 +109,21 @@ def readings_ingest_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 def window_stats_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Pattern subscription, readings, pooled 5-minute statistics, per-topic publishing."""
+    """Pattern subscription, readings, pooled 5-minute statistics, per-topic publishing.
+
+    The window state is a table of per-bucket partials: every micro-batch
+    adds the partials of its new readings only, and the published windows
+    are merged from those partials, never from the readings themselves.
+    """
     out = _folder(spark, "window_stats_job", out)
+    keys = ["sensor", "metric"]
     stream = _replay(spark, root, "messages", MESSAGES, out)
     matched = stream.filter(broker.topic_full_match(F.col("topic"), broker.DEFAULT_TOPIC_PATTERN))
-    readings, _ = _land_messages(spark, matched, out)
-    rows = outputs.stats_to_topics(windows.sliding_stats(readings, ["sensor", "metric"]))
+    _land_messages(spark, matched, out, lambda fresh: windows.bucket_partials(fresh, keys))
+    partials = read_batch_deltas(spark, f"{out}/partials")
+    if partials is None:
+        partials = windows.bucket_partials(spark.createDataFrame([], READINGS), keys)
+    rows = outputs.stats_to_topics(windows.windows_from_partials(partials, keys))
     result = _publish(spark, rows.withColumn("payload", F.encode(F.col("value"), "UTF-8")),
                       f"{out}/published")
     return result.select("topic", "window_end", "stat", "sensor", "metric", "value")
@@ -157,20 +180,30 @@ def message_dedup(spark: SparkSession, root: str, out: str | None = None) -> Dat
 # ------------------------------------------------------------- line jobs
 
 def short_window_stats_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Relay lines to 30-second summary lines on one output topic."""
+    """Relay lines to 30-second summary lines on one output topic.
+
+    Rejected lines go to a reject table with their error; the window state is
+    a table of 10-second bucket partials grown by each micro-batch's new lines.
+    """
     out = _folder(spark, "short_window_stats_job", out)
     stream = _replay(spark, root, "lines", LINES, out)
+    keys = ["sensor", "metric"]
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ingest.classify_lines(batch.distinct()).persist()
-        append_new(spark, ingest.good_lines(classified), f"{out}/readings", ["source", "line_no"])
+        fresh = new_rows(spark, ingest.good_lines(classified), f"{out}/readings",
+                         ["source", "line_no"]).persist()
+        write_batch_delta(windows.bucket_partials(fresh, keys, "10 seconds"), f"{out}/partials",
+                          batch_id)
+        append(fresh, f"{out}/readings")
         append_new(spark, ingest.rejected_lines(classified), f"{out}/rejects",
                    ["source", "line_no"])
+        fresh.unpersist()
         classified.unpersist()
 
     run_batches(stream, handle, f"{out}/checkpoint/land")
-    readings = spark.read.parquet(f"{out}/readings")
-    stats = windows.sliding_stats(readings, ["sensor", "metric"], "30 seconds", "10 seconds")
+    partials = read_batch_deltas(spark, f"{out}/partials")
+    stats = windows.windows_from_partials(partials, keys, "30 seconds", "10 seconds")
     records = outputs.fixed_topic_records(outputs.stats_summary_line(stats))
     return _publish(spark, records, f"{out}/published").select(
         "topic", "sensor", "metric", "window_end", "payload")

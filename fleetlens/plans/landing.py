@@ -11,6 +11,7 @@ batch (a handful of values), so its cost follows the batch, not the table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -25,26 +26,54 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
-               partition_by: Sequence[str] = ()) -> None:
-    """Append rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
+def new_rows(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
+             partition_by: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
 
     With one partition column among the keys, only the table partitions
     holding the batch's values of it are read for the check.
     """
     existing = read_if_exists(spark, path)
-    if existing is not None:
-        if len(partition_by) == 1 and partition_by[0] in keys:
-            column = partition_by[0]
-            present = [r[0] for r in df.select(column).distinct().collect()]
-            existing = existing.filter(F.col(column).isin(present))
-        df = df.join(existing.select(*keys), list(keys), "left_anti")
+    if existing is None:
+        return df
+    if len(partition_by) == 1 and partition_by[0] in keys:
+        column = partition_by[0]
+        present = [r[0] for r in df.select(column).distinct().collect()]
+        existing = existing.filter(F.col(column).isin(present))
+    return df.join(existing.select(*keys), list(keys), "left_anti")
+
+
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
+               partition_by: Sequence[str] = ()) -> None:
+    """Append rows of ``df`` whose ``keys`` are not yet in the table at ``path``."""
+    append(new_rows(spark, df, path, keys, partition_by), path, partition_by)
+
+
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def write_batch_delta(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's derived rows as a new attempt folder of that batch.
+
+    A re-executed batch writes another attempt; ``read_batch_deltas`` keeps
+    one attempt per batch, so derived state is counted once.
+    """
+    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batch_deltas(spark: SparkSession, path: str) -> DataFrame | None:
+    """All batch deltas under ``path``, one attempt per batch."""
+    deltas = read_if_exists(spark, path)
+    if deltas is None:
+        return None
+    first = deltas.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return deltas.join(first, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 once: bool = True):
     """Run ``handle`` on every micro-batch of ``stream``.

@@ -64,3 +64,15 @@ def test_frame_job_quarantines(spark, sf0001):
     ready = queries.ready_gate(spark, sf0001).count()
     assert not_ready == frames - ready
     assert os.path.isdir(f"{run}/readings")
+
+
+def test_window_jobs_resume_without_double_counting(spark, sf0001):
+    out = new_run_dir(spark, "test_window_resume")
+    first = jobs.window_stats_job(spark, sf0001, out)
+    again = jobs.window_stats_job(spark, sf0001, out)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    lines_out = new_run_dir(spark, "test_lines_resume")
+    a = jobs.short_window_stats_job(spark, sf0001, lines_out).collect()
+    b = jobs.short_window_stats_job(spark, sf0001, lines_out).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert len(a) == queries.stats_summary_line(spark, sf0001).count()
