@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.topics import dash_token
 from fleetlens.operators import actuator, calibration, ingest, outputs, relay, samples
 from fleetlens.operators import sequences, windows
 from fleetlens.plans import queries
@@ -143,10 +144,27 @@ def occupancy_alert_job(spark: SparkSession, root: str, out: str | None = None)
     return result
 
 
+def _series_topics(stream: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
+    """Records on the topics of the given (SENSOR, metric) series, any device."""
+    topic = F.col("topic")
+    wanted = F.lit(False)
+    for sensor, metric in series:
+        wanted = wanted | ((F.upper(dash_token(topic, 3)) == F.lit(sensor))
+                           & (dash_token(topic, 4) == F.lit(metric)))
+    return stream.filter(wanted)
+
+
+ILLUMINATION_AND_CO2 = [("BH1750", "illumination"), ("SCD41", "co2")]
+
+
 def rolling_illumination_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Illumination and CO2 consumer: throttled trailing mean per device."""
+    """Illumination and CO2 consumer: throttled trailing mean per device.
+
+    One subscription covers the illumination and CO2 topics; the CO2
+    readings are landed for the threshold branch of the same consumer.
+    """
     out = _folder(spark, "rolling_illumination_job", out)
-    stream = _replay(spark, root, "messages", MESSAGES, out)
+    stream = _series_topics(_replay(spark, root, "messages", MESSAGES, out), ILLUMINATION_AND_CO2)
     readings, _ = _land_messages(spark, stream, out)
     light = queries._series(readings, "BH1750", "illumination")
     records = outputs.average_topic_records(sequences.throttled_mean(light))
@@ -158,7 +176,7 @@ def rolling_illumination_job(spark: SparkSession, root: str, out: str | None = N
 def co2_threshold_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """CO2 flags, their changes per device, fanned out to report and actuator topics."""
     out = _folder(spark, "co2_threshold_job", out)
-    stream = _replay(spark, root, "messages", MESSAGES, out)
+    stream = _series_topics(_replay(spark, root, "messages", MESSAGES, out), [("SCD41", "co2")])
     readings, _ = _land_messages(spark, stream, out)
     co2 = sequences.threshold_flag(queries._series(readings, "SCD41", "co2"),
                                    queries.CO2_THRESHOLD)
