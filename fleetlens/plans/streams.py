@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import ingest, outputs, windows
+from fleetlens.operators import ingest, windows
 from fleetlens.plans.landing import append_new, read_if_exists, run_batches
 from fleetlens.schemas import LINES, MESSAGE_KEY, MESSAGES
 from fleetlens.session import new_run_dir

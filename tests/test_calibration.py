@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.operators import calibration
 from tests.helpers import at
@@ -96,4 +95,3 @@ def test_frame_readings_skip_nulls(spark):
                  for r in calibration.frame_readings(df, cals).collect())
     assert got == [("BH1750", "illumination", 100.0), ("SCD41", "co2", 500.0),
                    ("SCD41", "humidity", 37.0), ("SCD41", "temperature", 25.0)]
-    assert F is not None

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from fleetlens.schemas import MESSAGES
 from fleetlens.session import new_run_dir
@@ -78,7 +77,6 @@ def test_ordered_state_survives_restarts(spark):
     start()
     got = sorted((r.offset, r.flag) for r in spark.read.parquet(f"{out}/changes").collect())
     assert got == [(0, "no"), (2, "yes"), (4, "no"), (5, "yes"), (99, "no")]
-    assert F is not None
 
 
 def test_stream_equals_batch_on_an_ordered_feed(spark):
