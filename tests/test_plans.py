@@ -45,10 +45,9 @@ def test_ordered_windows_are_split_by_time(spark, sf0001, name):
     for line in windows:
         spec = line.split("windowspecdefinition(", 1)[1]
         partition_part = spec.split(" ASC", 1)[0]
-        # The per-chunk windows partition by device and chunk; the only window
-        # without the chunk runs over the small table of one row per chunk.
-        assert "_chunk" in partition_part or "_carry" in line or "_last" in line or \
-            "lag(" in line, line
+        # Per-chunk windows partition by device and chunk; the carry window
+        # over the small per-chunk table partitions by device and orders by chunk.
+        assert "_chunk" in partition_part, line
 
 
 def test_pushdown_reaches_the_scan(spark, sf0001):
