@@ -139,10 +139,15 @@ def spans_of(text: Column, kind: Kind) -> Column:
     return F.when(has, spans).otherwise(none)
 
 
+def all_spans(text: Column) -> Column:
+    """Spans of all kinds in a text that is not null."""
+    return F.concat(*(spans_of(text, kind) for kind in KINDS))
+
+
 def find_personal_data(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's id, its text (null: empty) and ``spans``; other columns are left out."""
     rows = texts.select(texts[id_column], F.coalesce(texts[text_column], F.lit("")).alias("text"))
-    return rows.withColumn("spans", F.concat(*(spans_of(F.col("text"), kind) for kind in KINDS)))
+    return rows.withColumn("spans", all_spans(F.col("text")))
 
 
 def joined(spans: Column) -> Column:

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlens.llm import language_id, pii, token_files, url_rules, warc
+from fleetlens.llm import decontamination, language_id, packing, pii, simhash, token_files, top_k, url_rules, warc
 from fleetlens.session import new_run_dir
 
 #: Host, start of path, verdict.
@@ -29,6 +29,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints over four-word shingles differ in at most four bits."""
+    return simhash.near_duplicates(table(spark, folder, "documents"), words=4, distance=4)
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each crawled url by the rules above."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -43,6 +48,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(documents, model, [F.col("doc_id"), held_out.alias("held_out")])
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark items, each with the items, the share of their words found, and tiles."""
+    found = decontamination.find_contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("item", "coverage", "tiles"))).alias("items"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, equal payloads once, and report what the archives hold."""
     archives = new_run_dir(spark, "archives")
@@ -73,3 +84,19 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return texts.join(token_files.file_starts(spark, files), "file").select(
         "doc_id", (F.col("file_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches, by inner product in steps of 1/64, of each twentieth vector."""
+    embeddings = table(spark, folder, "embeddings")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 1 << 22))
+    vectors = embeddings.where(usable).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int")).alias("vector")
+    )
+    return top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20, "vec_id", "vector")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens; a checksum stands for each piece's ids."""
+    pieces = packing.pack_texts(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 4096, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
