@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlens.llm import decontamination, language_id, packing, pii, simhash, token_files, top_k, url_rules, warc
+from fleetlens.llm import decontamination, language_id, packing, pii, repeated_text, simhash, token_files, top_k, url_rules, warc
 from fleetlens.session import new_run_dir
 
 #: Host, start of path, verdict.
@@ -100,3 +100,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens; a checksum stands for each piece's ids."""
     pieces = packing.pack_texts(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 4096, end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents what strings of 400 bytes that occur twice cover, and report what is left."""
+    return repeated_text.remove_repeats(table(spark, folder, "documents"), 400, with_kept=False).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    )

@@ -89,3 +89,12 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total = total * np.uint64(BASE) + hashes[i : i + size]
     return mixed(total)
+
+
+def string_hashes(data: bytes, n: int) -> np.ndarray:
+    """Hashes of each ``n`` bytes in a row."""
+    if len(data) < n:
+        return np.zeros(0, np.uint64)
+    powers = _powers_to(len(data) + 1)
+    sums = np.append(np.uint64(0), np.cumsum((np.frombuffer(data, "u1") + np.uint64(1)) * powers[0, : len(data)]))
+    return mixed((sums[n:] - sums[:-n]) * powers[1, : len(data) - n + 1])
