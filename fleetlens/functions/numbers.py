@@ -49,8 +49,9 @@ EXACT_SUM_TYPE = "decimal(30,10)"
 
 
 def exact_value(col: Column) -> Column:
-    """A double as the decimal of its shortest text; null when it does not fit."""
-    return col.try_cast(EXACT_SUM_TYPE)
+    """A double as the decimal of its shortest text; null when it does not fit whole."""
+    exact = col.try_cast(EXACT_SUM_TYPE)
+    return F.when(exact.cast("double") == col, exact)
 
 
 def mean_parts(col: Column, prefix: str = "_m", frame=None) -> list[Column]:

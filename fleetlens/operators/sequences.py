@@ -4,7 +4,7 @@ Every operator here follows a per-key sequence ordered by event time and then
 by a stable record identity. A naive window partitioned by device puts a whole
 device into one task, and a busy device can hold a third of all rows. These
 operators therefore cut each key's sequence into fixed time chunks
-(``chunk_ms``, one hour by default) and partition by ``(key, chunk)``:
+(``chunk_ms``: an hour for trailing windows, ten minutes for the others) and partition by ``(key, chunk)``:
 
 * trailing windows copy the last ``span`` of each chunk into the next chunk as
   context rows, so each chunk sees every row its frames can reach;
@@ -14,10 +14,7 @@ operators therefore cut each key's sequence into fixed time chunks
   a small per-chunk table.
 
 All three are exact, and a hot device is spread over as many tasks as it has
-chunks. Chunks are an hour long unless a key is dense: a small pre-aggregation
-counts each key's rows per hour, and a key whose busiest hour holds more than
-``max_chunk_rows`` rows gets shorter chunks (never shorter than the operator's
-span), so no task receives more than about that many rows of one key.
+chunks.
 """
 
 from __future__ import annotations
@@ -34,63 +31,28 @@ from fleetlens.operators.throttle import throttle
 HOUR_MS = 3_600_000
 
 
-# Chunk lengths a dense key may use, longest first; each divides an hour.
-CHUNK_LADDER_MS = [3_600_000, 1_800_000, 1_200_000, 900_000, 600_000, 300_000, 120_000,
-                   60_000, 30_000, 10_000]
+# Chunks of operators that look back or ahead by seconds only.
+SHORT_MS = 600_000
 
-# Row budget of one key's chunk before the key is given shorter chunks.
-MAX_CHUNK_ROWS = 2_000_000
 
-
-def _chunk_lengths(df: DataFrame, keys: Sequence[str], ts: str, chunk_ms: int,
-                   min_ms: int, max_rows: int) -> DataFrame:
-    """Keys whose busiest ``chunk_ms`` window exceeds ``max_rows``, with a shorter length.
-
-    Each listed key holds more than ``max_rows`` rows, so the table has at
-    most (rows / max_rows) entries: its size is bounded by construction and
-    it is safe to broadcast.
-    """
-    ms = epoch_ms(F.col(ts))
-    busiest = (df.select(*keys, (ms - F.pmod(ms, F.lit(chunk_ms))).alias("_c"))
-               .groupBy(*keys, "_c").count()
-               .groupBy(*keys).agg(F.max("count").alias("_peak"))
-               .filter(F.col("_peak") > F.lit(max_rows)))
-    ladder = [m for m in CHUNK_LADDER_MS if min_ms <= m < chunk_ms and chunk_ms % m == 0]
-    length = F.lit(ladder[-1] if ladder else chunk_ms)
-    for m in reversed(ladder):
-        length = F.when(F.col("_peak") * F.lit(m) <= F.lit(max_rows * chunk_ms), F.lit(m)) \
-            .otherwise(length)
-    return busiest.select(*keys, length.cast("long").alias("_len"))
-
-
-def _with_chunk(df: DataFrame, ts: str, chunk_ms: int, keys: Sequence[str] = (),
-                min_ms: int | None = None, max_rows: int | None = None) -> DataFrame:
-    """Adds ``_ms``, ``_len`` (the key's chunk length) and ``_chunk`` (its start)."""
+def _with_chunk(df: DataFrame, ts: str, chunk_ms: int) -> DataFrame:
+    """Adds ``_ms`` and ``_chunk``, the start of the row's chunk."""
     ms = epoch_ms(F.col(ts))
-    if keys and max_rows:
-        dense = F.broadcast(_chunk_lengths(df, keys, ts, chunk_ms, min_ms or chunk_ms, max_rows))
-        df = df.join(dense, list(keys), "left")
-        length = F.coalesce(F.col("_len"), F.lit(chunk_ms))
-    else:
-        length = F.lit(chunk_ms)
-    return (df.withColumn("_ms", ms).withColumn("_len", length.cast("long"))
-            .withColumn("_chunk", F.col("_ms") - F.pmod(F.col("_ms"), F.col("_len"))))
+    return df.withColumn("_ms", ms).withColumn("_chunk", ms - F.pmod(ms, F.lit(chunk_ms)))
 
 
-def _copy_into_neighbour(df: DataFrame, is_copied: Column, direction: int) -> DataFrame:
+def _copy_into_neighbour(df: DataFrame, is_copied: Column, shift_ms: int) -> DataFrame:
     """Each row once as its own (``_own``) and, where ``is_copied``, once more as
-    a context row of the next (``direction`` 1) or previous (-1) chunk of its
-    key. One pass, no second scan."""
+    a context row of the chunk ``shift_ms`` later. One pass, no second scan."""
     shifts = F.when(is_copied, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     return (df.withColumn("_copy", F.explode(shifts))
             .withColumn("_own", F.col("_copy") == 0)
-            .withColumn("_chunk", F.col("_chunk")
-                        + F.col("_copy") * F.lit(direction) * F.col("_len"))
+            .withColumn("_chunk", F.col("_chunk") + F.col("_copy") * F.lit(shift_ms))
             .drop("_copy"))
 
 
 def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, value: str,
-              chunk_ms: int, max_rows: int | None = MAX_CHUNK_ROWS) -> DataFrame:
+              chunk_ms: int) -> DataFrame:
     """Rows with ``n`` and ``mean`` over ``[ts - span, ts]``, keeping ``_ms``/``_chunk``.
 
     A sliding frame would re-aggregate the whole frame for every row, which
@@ -102,9 +64,9 @@ def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, v
     """
     if chunk_ms < span_ms:
         raise ValueError("chunk_ms must be at least span_ms")
-    base = _with_chunk(readings, ts, chunk_ms, keys, span_ms, max_rows)
-    tail = F.col("_ms") >= F.col("_chunk") + F.col("_len") - F.lit(span_ms)
-    both = _copy_into_neighbour(base, tail, 1)
+    base = _with_chunk(readings, ts, chunk_ms)
+    tail = F.col("_ms") >= F.col("_chunk") + F.lit(chunk_ms - span_ms)
+    both = _copy_into_neighbour(base, tail, chunk_ms)
     ordered = Window.partitionBy(*keys, "_chunk").orderBy("_ms")
     upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
     older = ordered.rangeBetween(Window.unboundedPreceding, -(span_ms + 1))
@@ -117,25 +79,24 @@ def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, v
             .withColumn("n", F.col("_m_n"))
             .withColumn("mean", exact_mean())
             .filter(F.col("_own"))
-            .drop("_own", "_len", "_m_sx", "_m_nx", "_m_sd", "_m_n"))
+            .drop("_own", "_m_sx", "_m_nx", "_m_sd", "_m_n"))
 
 
 def trailing_mean(readings: DataFrame, keys: Sequence[str] = ("device_id", "sensor", "metric"),
                   span_ms: int = 300_000, ts: str = "ts", value: str = "value",
-                  chunk_ms: int = HOUR_MS, max_rows: int | None = MAX_CHUNK_ROWS) -> DataFrame:
+                  chunk_ms: int = HOUR_MS) -> DataFrame:
     """Adds ``n`` and ``mean``: readings of the key in ``[ts - span, ts]``.
 
     Both ends are inclusive, and every reading with the same time counts,
     whatever its arrival order.
     """
-    return _trailing(readings, keys, span_ms, ts, value, chunk_ms, max_rows).drop("_ms", "_chunk")
+    return _trailing(readings, keys, span_ms, ts, value, chunk_ms).drop("_ms", "_chunk")
 
 
 def throttled_mean(readings: DataFrame, keys: Sequence[str] = ("device_id",),
                    tie_order: Sequence[str] = ("topic", "partition", "offset"),
                    gap_ms: int = 30_000, span_ms: int = 300_000, ts: str = "ts",
-                   value: str = "value", chunk_ms: int = HOUR_MS,
-                   max_rows: int | None = MAX_CHUNK_ROWS) -> DataFrame:
+                   value: str = "value", chunk_ms: int = HOUR_MS) -> DataFrame:
     """Trailing mean emitted at most once per ``gap_ms`` per key.
 
     ``readings`` should hold one series per key. Per key, in order of time
@@ -147,7 +108,7 @@ def throttled_mean(readings: DataFrame, keys: Sequence[str] = ("device_id",),
     """
     if gap_ms > span_ms:
         raise ValueError("gap_ms must not exceed span_ms (chunks are at least span_ms long)")
-    rows = _trailing(readings, keys, span_ms, ts, value, chunk_ms, max_rows)
+    rows = _trailing(readings, keys, span_ms, ts, value, chunk_ms)
     emitted = throttle(rows, keys, ["_ms", *tie_order], gap_ms)
     return emitted.withColumn("payload", fixed2(F.col("mean"))).drop("_ms", "_chunk")
 
@@ -159,8 +120,7 @@ def threshold_flag(readings: DataFrame, threshold: float = 700.0, value: str = "
 
 
 def value_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                  ts: str = "ts", chunk_ms: int = HOUR_MS,
-                  max_rows: int | None = MAX_CHUNK_ROWS) -> DataFrame:
+                  ts: str = "ts", chunk_ms: int = SHORT_MS) -> DataFrame:
     """Rows that are their key's first or whose ``value`` differs from the
     value of the row just before them in ``order`` (which starts with ``ts``).
 
@@ -175,7 +135,7 @@ def value_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     present = F.col("_chunk").isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    base = _with_chunk(df, ts, chunk_ms, keys, 1, max_rows).filter(present)
+    base = _with_chunk(df, ts, chunk_ms).filter(present)
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     marked = (base.withColumn("_prev", F.lag(F.col(value)).over(in_chunk))
               .withColumn("_is_last", F.lead(F.lit(1)).over(in_chunk).isNull()))
@@ -185,12 +145,12 @@ def value_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     joined = marked.join(carry, [*keys, "_chunk"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     changed = prev.isNull() | (prev != F.col(value))
-    return joined.filter(changed).drop("_prev", "_is_last", "_carry", "_ms", "_len", "_chunk")
+    return joined.filter(changed).drop("_prev", "_is_last", "_carry", "_ms", "_chunk")
 
 
 def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], hit: Column,
                    horizon_ms: int, carry: Sequence[str], ts: str = "ts",
-                   chunk_ms: int = HOUR_MS, max_rows: int | None = MAX_CHUNK_ROWS) -> DataFrame:
+                   chunk_ms: int = SHORT_MS) -> DataFrame:
     """Pairs of a row and the row directly after it within its key, both ``hit``
     and less than ``horizon_ms`` apart.
 
@@ -200,9 +160,9 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], hit
     """
     if chunk_ms < horizon_ms:
         raise ValueError("chunk_ms must be at least horizon_ms")
-    base = _with_chunk(df.withColumn("_hit", hit), ts, chunk_ms, keys, horizon_ms, max_rows)
+    base = _with_chunk(df.withColumn("_hit", hit), ts, chunk_ms)
     head = F.col("_ms") < F.col("_chunk") + F.lit(horizon_ms)
-    both = _copy_into_neighbour(base, head, -1)
+    both = _copy_into_neighbour(base, head, -chunk_ms)
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     nxt = F.lead(F.struct(F.col("_ms"), F.col("_hit"), *[F.col(c) for c in carry])).over(w)
     paired = both.withColumn("_next", nxt).filter(F.col("_own") & F.col("_hit"))
@@ -211,4 +171,25 @@ def adjacent_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], hit
     out = paired.filter(match)
     for c in carry:
         out = out.withColumn(f"next_{c}", F.col(f"_next.{c}"))
-    return out.drop("_next", "_hit", "_own", "_ms", "_len", "_chunk")
+    return out.drop("_next", "_hit", "_own", "_ms", "_chunk")
+
+
+def silences(readings: DataFrame, keys: Sequence[str], threshold_s: float, ts: str = "ts") -> DataFrame:
+    """Stretches longer than ``threshold_s`` in which a key has no row.
+
+    Returns ``*keys, last_ts, next_ts, seconds``. A key's last silence runs to the latest
+    time of all keys and has a null ``next_ts``. Within a chunk each time's successor is
+    the next row; for a chunk's last time it is the first of the key's next chunk, taken
+    from a table of one row per key and chunk.
+    """
+    times = _with_chunk(readings.select(*keys, F.col(ts).alias("last_ts")).distinct(), "last_ts", HOUR_MS)
+    inside = F.lead("last_ts").over(Window.partitionBy(*keys, "_chunk").orderBy("last_ts"))
+    after = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    chunks = (times.groupBy(*keys, "_chunk").agg(F.min("last_ts").alias("_first"))
+              .select(*keys, "_chunk", after.alias("_after")))
+    end = F.lit(times.agg(F.max("last_ts")).first()[0]).cast("timestamp")
+    seconds = (F.unix_micros(F.coalesce("next_ts", end)) - F.unix_micros("last_ts")) / F.lit(1e6)
+    return (times.withColumn("_next", inside).join(chunks, [*keys, "_chunk"])
+            .withColumn("next_ts", F.coalesce("_next", "_after"))
+            .select(*keys, "last_ts", "next_ts", seconds.alias("seconds"))
+            .filter(F.col("seconds") > F.lit(threshold_s)))

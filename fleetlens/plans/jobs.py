@@ -2,20 +2,22 @@
 
 Every job takes ``(spark, root)`` plus an optional ``out`` folder; without
 one it works in a fresh folder below the cluster's checkpoint root. Inputs
-are replayed from the stored tables as a file stream (``sources.replay``)
-and landed exactly once (``plans.landing``). Window jobs keep their state as
+are the stored tables, read as file streams (``sources.replay``): a later run on
+the same ``out`` reads what was added since. They are landed exactly once
+(``plans.landing``). Window jobs keep their state as
 per-bucket partials that each micro-batch extends with its new readings;
 the other jobs compute their results from the landed tables with the batch
 operators, which are exact whatever the arrival order. Re-running a job on
 the same ``out`` folder resumes from its checkpoint: already landed records
-are skipped and results are published again from the landed state, so
-nothing is lost or repeated.
+are skipped, and of the results only those that no earlier run delivered are
+published.
 
 Each job returns the published rows, read back from its output table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +27,16 @@ from fleetlens.functions.topics import dash_token
 from fleetlens.operators import actuator, calibration, ingest, outputs, relay, samples
 from fleetlens.operators import sequences, windows
 from fleetlens.plans import queries
-from fleetlens.plans.landing import (append, append_new, new_rows, read_batch_deltas,
-                                     read_if_exists, run_batches, write_batch_delta)
+from fleetlens.plans.landing import (append, append_new, latest_version, new_rows,
+                                     read_batch_deltas, read_if_exists, run_batches,
+                                     write_batch_delta, write_version)
 from fleetlens.schemas import COMMANDS, FRAMES, LINES, MESSAGE_KEY, MESSAGES, MQTT_LOG, READINGS, SAMPLES
 from fleetlens.session import new_run_dir
 from fleetlens.sources import broker
-from fleetlens.sources.replay import read_replay, stage_replay
+from fleetlens.sources.replay import stream_table
 from fleetlens.sources.sinks import log_lines, publish_by_topic, with_event_date, write_table
 from fleetlens.sources.tables import read_table
 
-REPLAY_SLICES = 4
-
 
 def _folder(spark: SparkSession, job: str, out: str | None) -> str:
     return out or new_run_dir(spark, job)
@@ -50,15 +51,6 @@ def _fresh(out: str) -> str:
     return f"{out}/runs/{uuid.uuid4().hex}"
 
 
-def _replay(spark: SparkSession, root: str, table: str, schema, out: str) -> DataFrame:
-    """The stored table as a stream; staged once per output folder."""
-    folder = f"{out}/replay/{table}"
-    feed = f"{folder}/feed/*"
-    if read_if_exists(spark, f"{folder}/staged") is None:
-        feed = stage_replay(read_table(spark, root, table), folder, REPLAY_SLICES)
-    return read_replay(spark, feed, schema)
-
-
 def _land_messages(spark: SparkSession, stream: DataFrame, out: str,
                    partials_of=None) -> tuple[DataFrame, DataFrame]:
     """Land readings and quarantined records of a message stream.
@@ -90,13 +82,27 @@ def _land_messages(spark: SparkSession, stream: DataFrame, out: str,
     return readings.select(*ingest.READING_COLUMNS), read_if_exists(spark, quarantine_path)
 
 
+def _undelivered(spark: SparkSession, records: DataFrame, delivered: str) -> DataFrame:
+    """The records that no earlier run delivered.
+
+    Whole rows are compared, as structures, in which nulls are equal.
+    """
+    earlier = read_if_exists(spark, delivered)
+    if earlier is None:
+        return records
+    row = F.struct(*records.columns).alias("_row")
+    return records.withColumn("_row", row).join(earlier.select(row), "_row", "left_anti").drop("_row")
+
+
 def _publish(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
-    """Write the result table, then the per-topic folders from it, in a new folder."""
-    path = _fresh(path)
-    write_table(records, f"{path}/table", mode="errorifexists")
-    result = spark.read.parquet(f"{path}/table")
-    if "payload" in result.columns:
-        publish_by_topic(result.select("topic", "payload"), f"{path}/topics", mode="errorifexists")
+    """Write the current results to a new folder, and deliver to the topics those that are new.
+
+    The topics' folders are also the record of what was delivered, so both are one write.
+    """
+    run = _fresh(path)
+    write_table(records, f"{run}/table", mode="errorifexists")
+    result = spark.read.parquet(f"{run}/table")
+    publish_by_topic(_undelivered(spark, result, f"{path}/topics"), f"{path}/topics")
     return result
 
 
@@ -105,7 +111,7 @@ def _publish(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
 def readings_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land the broker log as a readings table and a quarantine with reasons."""
     out = _folder(spark, "readings_ingest_job", out)
-    readings, _ = _land_messages(spark, _replay(spark, root, "messages", MESSAGES, out), out)
+    readings, _ = _land_messages(spark, stream_table(spark, root, "messages", MESSAGES), out)
     return readings
 
 
@@ -118,7 +124,7 @@ def window_stats_job(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = _folder(spark, "window_stats_job", out)
     keys = ["sensor", "metric"]
-    stream = _replay(spark, root, "messages", MESSAGES, out)
+    stream = stream_table(spark, root, "messages", MESSAGES)
     matched = stream.filter(broker.topic_full_match(F.col("topic"), broker.DEFAULT_TOPIC_PATTERN))
     _land_messages(spark, matched, out, lambda fresh: windows.bucket_partials(fresh, keys))
     partials = read_batch_deltas(spark, f"{out}/partials")
@@ -133,14 +139,17 @@ def window_stats_job(spark: SparkSession, root: str, out: str | None = None) ->
 def occupancy_alert_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pattern subscription, readings, adjacent proximity hits, alert messages."""
     out = _folder(spark, "occupancy_alert_job", out)
-    stream = _replay(spark, root, "messages", MESSAGES, out)
+    stream = stream_table(spark, root, "messages", MESSAGES)
     matched = stream.filter(broker.topic_full_match(F.col("topic"), broker.DEFAULT_TOPIC_PATTERN))
     readings, _ = _land_messages(spark, matched, out)
     alerts = outputs.occupancy_alerts(queries._proximity_matches(readings))
     run = _fresh(out)
     write_table(alerts, f"{run}/alerts", mode="errorifexists")
     result = spark.read.parquet(f"{run}/alerts")
-    log_lines(result)
+    write_table(_undelivered(spark, result, f"{out}/alerts"), f"{run}/new", mode="errorifexists")
+    new = spark.read.parquet(f"{run}/new")
+    log_lines(new)
+    write_table(new, f"{out}/alerts")
     return result
 
 
@@ -164,7 +173,7 @@ def rolling_illumination_job(spark: SparkSession, root: str, out: str | None = N
     readings are landed for the threshold branch of the same consumer.
     """
     out = _folder(spark, "rolling_illumination_job", out)
-    stream = _series_topics(_replay(spark, root, "messages", MESSAGES, out), ILLUMINATION_AND_CO2)
+    stream = _series_topics(stream_table(spark, root, "messages", MESSAGES), ILLUMINATION_AND_CO2)
     readings, _ = _land_messages(spark, stream, out)
     light = queries._series(readings, "BH1750", "illumination")
     records = outputs.average_topic_records(sequences.throttled_mean(light))
@@ -176,7 +185,7 @@ def rolling_illumination_job(spark: SparkSession, root: str, out: str | None = N
 def co2_threshold_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """CO2 flags, their changes per device, fanned out to report and actuator topics."""
     out = _folder(spark, "co2_threshold_job", out)
-    stream = _series_topics(_replay(spark, root, "messages", MESSAGES, out), [("SCD41", "co2")])
+    stream = _series_topics(stream_table(spark, root, "messages", MESSAGES), [("SCD41", "co2")])
     readings, _ = _land_messages(spark, stream, out)
     co2 = sequences.threshold_flag(queries._series(readings, "SCD41", "co2"),
                                    queries.CO2_THRESHOLD)
@@ -204,7 +213,7 @@ def short_window_stats_job(spark: SparkSession, root: str, out: str | None = Non
     a table of 10-second bucket partials grown by each micro-batch's new lines.
     """
     out = _folder(spark, "short_window_stats_job", out)
-    stream = _replay(spark, root, "lines", LINES, out)
+    stream = stream_table(spark, root, "lines", LINES)
     keys = ["sensor", "metric"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -232,27 +241,38 @@ def short_window_stats_job(spark: SparkSession, root: str, out: str | None = Non
 def mqtt_relay_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Forward sensor messages up to broker topics and actuator messages down."""
     out = _folder(spark, "mqtt_relay_job", out)
-    stream = _replay(spark, root, "mqtt_log", MQTT_LOG, out)
     forwarded = f"{out}/forwarded"
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        routed = relay.route_messages(batch.distinct())
-        existing = read_if_exists(spark, forwarded)
-        if existing is not None:
-            routed = routed.join(existing.select("msg_id"), "msg_id", "left_anti")
-        routed = routed.persist()
-        routed.write.mode("append").parquet(forwarded)
-        (routed.filter(F.col("direction") == "up").select("broker_topic", "payload")
-         .write.mode("append").partitionBy("broker_topic").parquet(f"{out}/broker"))
-        (routed.filter(F.col("direction") == "down").select("topic", "payload")
-         .write.mode("append").partitionBy("topic").parquet(f"{out}/mqtt"))
-        routed.unpersist()
-
-    run_batches(stream, handle, f"{out}/checkpoint/forward")
+    # The file sink records which files belong to finished batches, so its one write is both
+    # delivery and proof of it: a batch that is stopped and run again is delivered once.
+    routed = relay.route_messages(stream_table(spark, root, "mqtt_log", MQTT_LOG)).withColumn(
+        "destination", F.when(F.col("direction") == "up", F.col("broker_topic")).otherwise(F.col("topic")))
+    (routed.writeStream.format("parquet").partitionBy("direction", "destination")
+     .option("path", forwarded).option("checkpointLocation", f"{out}/checkpoint/forward")
+     .trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(forwarded).select(
         "msg_id", "direction", "topic", "broker_topic", "payload", "ts")
 
 
+def co2_actuator_mode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each device's mode implied by its CO2 flag changes, sent to its actuator topic.
+
+    Changes that earlier runs sent are not sent again. The table of modes is merged
+    with that of the run before, the later change of a device winning.
+    """
+    out = _folder(spark, "co2_actuator_mode", out)
+    changes = queries.threshold_changes(spark, root)
+    sent = outputs.flag_fanout(changes).filter(F.col("topic").contains("-actuators-"))
+    publish_by_topic(_undelivered(spark, sent, f"{out}/topics"), f"{out}/topics")
+    modes = actuator.flag_mode(changes)
+    before = latest_version(spark, f"{out}/modes")
+    if before is not None:
+        latest = F.max(F.struct("ts", "flag", "mode")).alias("_last")
+        modes = modes.unionByName(before).groupBy("device_id").agg(latest).select("device_id", "_last.*")
+    write_version(modes, f"{out}/modes", time.time_ns())
+    return latest_version(spark, f"{out}/modes").select("device_id", "ts", "flag", "mode")
+
+
 def actuator_command_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-device commanded mode, merged batch by batch into a state table.
 
@@ -262,29 +282,18 @@ def actuator_command_job(spark: SparkSession, root: str, out: str | None = None)
     from the latest recorded one. No version is ever rewritten.
     """
     out = _folder(spark, "actuator_command_job", out)
-    stream = _replay(spark, root, "commands", COMMANDS, out)
+    stream = stream_table(spark, root, "commands", COMMANDS)
     state_root = f"{out}/state"
 
-    def latest_version():
-        versions = read_if_exists(spark, f"{state_root}/_versions")
-        if versions is None:
-            return None
-        last = versions.agg(F.max_by("path", "batch_id")).first()[0]
-        return None if last is None else spark.read.parquet(last)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = latest_version()
+        current = latest_version(spark, state_root)
         incoming = batch.select("device_id", "ts", "seq", "payload")
         if current is not None:
             incoming = incoming.unionByName(current.select("device_id", "ts", "seq", "payload"))
-        merged = actuator.actuator_state(incoming)
-        version = f"{state_root}/v{batch_id:012d}-{uuid.uuid4().hex}"
-        merged.write.parquet(version)
-        (spark.createDataFrame([(batch_id, version)], "batch_id long, path string")
-         .write.mode("append").parquet(f"{state_root}/_versions"))
+        write_version(actuator.actuator_state(incoming), state_root, batch_id)
 
     run_batches(stream, handle, f"{out}/checkpoint/state")
-    state = latest_version()
+    state = latest_version(spark, state_root)
     return state.select("device_id", "ts", "seq", "payload", "mode")
 
 
@@ -308,23 +317,20 @@ def frame_calibration_job(spark: SparkSession, root: str, out: str | None = None
 
 
 def _publish_cycles(spark: SparkSession, stream: DataFrame, to_messages, out: str) -> DataFrame:
-    published = f"{out}/messages"
+    """Deliver the messages of new cycles; the topics' folders tell which cycles were delivered."""
+    published = f"{out}/topics"
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        messages = to_messages(batch)
-        append_new(spark, messages, published, ["seq", "topic"])
+        publish_by_topic(new_rows(spark, to_messages(batch), published, ["seq", "topic"]), published)
 
     run_batches(stream, handle, f"{out}/checkpoint/publish")
-    result = spark.read.parquet(published)
-    publish_by_topic(result.select("topic", "payload"), f"{_fresh(out)}/topics",
-                     mode="errorifexists")
-    return result.select("seq", "topic", "device_id", "ts", "payload")
+    return spark.read.parquet(published).select("seq", "topic", "device_id", "ts", "payload")
 
 
 def sample_publish_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish ready sampling cycles as eight per-series messages."""
     out = _folder(spark, "sample_publish_job", out)
-    stream = _replay(spark, root, "samples", SAMPLES, out)
+    stream = stream_table(spark, root, "samples", SAMPLES)
     return _publish_cycles(spark, stream, samples.samples_to_readings, out)
 
 
@@ -332,7 +338,7 @@ def frame_publish_job(spark: SparkSession, root: str, out: str | None = None,
                       namespace: str = "lab7") -> DataFrame:
     """Calibrate logged frames, gate on readiness, publish per-series messages."""
     out = _folder(spark, "frame_publish_job", out)
-    stream = _replay(spark, root, "frames", FRAMES, out)
+    stream = stream_table(spark, root, "frames", FRAMES)
     cals = read_table(spark, root, "calibrations")
 
     def to_messages(batch: DataFrame) -> DataFrame:

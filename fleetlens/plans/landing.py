@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first rows; a table that can't be read is an error."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def new_rows(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
@@ -38,8 +41,7 @@ def new_rows(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
         return df
     if len(partition_by) == 1 and partition_by[0] in keys:
         column = partition_by[0]
-        present = [r[0] for r in df.select(column).distinct().collect()]
-        existing = existing.filter(F.col(column).isin(present))
+        existing = existing.join(df.select(column).distinct(), column, "left_semi")
     return df.join(existing.select(*keys), list(keys), "left_anti")
 
 
@@ -74,6 +76,21 @@ def read_batch_deltas(spark: SparkSession, path: str) -> DataFrame | None:
     return deltas.join(first, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
+def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The state table as last recorded below ``root``."""
+    versions = read_if_exists(spark, f"{root}/_versions")
+    last = None if versions is None else versions.agg(F.max_by("path", "number")).first()[0]
+    return None if last is None else spark.read.parquet(last)
+
+
+def write_version(state: DataFrame, root: str, number: int) -> None:
+    """Write a whole state table to a new folder, then record it; no version is ever rewritten."""
+    version = f"{root}/v{number:020d}-{uuid.uuid4().hex}"
+    state.write.parquet(version)
+    (state.sparkSession.createDataFrame([(number, version)], "number long, path string")
+     .write.mode("append").parquet(f"{root}/_versions"))
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 once: bool = True):
     """Run ``handle`` on every micro-batch of ``stream``.

@@ -202,6 +202,11 @@ def occupancy_per_hour(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("alerts")))
 
 
+def sensor_gaps(spark: SparkSession, root: str, threshold_s: float = 300.0) -> DataFrame:
+    """Outages: silences of a device's series longer than the threshold, ended or not."""
+    return sequences.silences(_readings(spark, root), ["device_id", "sensor", "metric"], threshold_s)
+
+
 def sink_fanout(spark: SparkSession, root: str) -> DataFrame:
     return outputs.flag_fanout(threshold_changes(spark, root))
 

@@ -1,9 +1,8 @@
-"""Streaming queries over replayed logs, with state in the checkpoint.
+"""Streaming queries over stored logs, with state in the checkpoint.
 
-Each function stages the stored table as a replay folder below a fresh run
-folder (or ``out``), runs the streaming query until the replay is consumed
+Each function reads the stored table as a stream, file by file, until all is consumed
 (``availableNow``), and returns what the sink received. Running again on the
-same ``out`` folder resumes from the checkpoint.
+same ``out`` folder resumes from the checkpoint and reads the files added since.
 """
 
 from __future__ import annotations
@@ -16,21 +15,11 @@ from fleetlens.plans.landing import append_new, read_if_exists, run_batches
 from fleetlens.schemas import LINES, MESSAGE_KEY, MESSAGES
 from fleetlens.session import new_run_dir
 from fleetlens.sources import broker
-from fleetlens.sources.replay import read_replay, stage_replay
+from fleetlens.sources.replay import stream_table
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import ordered
 from fleetlens.streaming.windows import watermarked_stats
 
-REPLAY_SLICES = 4
-
-
-def _staged(spark: SparkSession, root: str, table: str, schema, out: str) -> DataFrame:
-    folder = f"{out}/replay/{table}"
-    feed = f"{folder}/feed/*"
-    if read_if_exists(spark, f"{folder}/staged") is None:
-        feed = stage_replay(read_table(spark, root, table), folder, REPLAY_SLICES)
-    return read_replay(spark, feed, schema)
-
 
 def _sink(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     query = (stream.writeStream.format("parquet")
@@ -43,44 +32,45 @@ def _sink(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{out}/output")
 
 
-def _readings_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
-    return ingest.payload_readings(_staged(spark, root, "messages", MESSAGES, out))
+def _readings_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.payload_readings(stream_table(spark, root, "messages", MESSAGES, 1))
 
 
 def trailing_mean_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "trailing_mean_stream")
-    return _sink(spark, ordered.trailing_mean_stream(_readings_stream(spark, root, out)), out)
+    return _sink(spark, ordered.trailing_mean_stream(_readings_stream(spark, root)), out)
 
 
 def throttled_mean_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "throttled_mean_stream")
-    light = _readings_stream(spark, root, out).filter(
+    light = _readings_stream(spark, root).filter(
         (F.col("sensor") == "BH1750") & (F.col("metric") == "illumination"))
     return _sink(spark, ordered.throttled_mean_stream(light), out)
 
 
 def threshold_changes_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "threshold_changes_stream")
-    co2 = _readings_stream(spark, root, out).filter(
+    co2 = _readings_stream(spark, root).filter(
         (F.col("sensor") == "SCD41") & (F.col("metric") == "co2"))
     return _sink(spark, ordered.flag_changes_stream(co2), out)
 
 
 def consecutive_pattern_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "consecutive_pattern_stream")
-    return _sink(spark, ordered.adjacent_hits_stream(_readings_stream(spark, root, out)), out)
+    return _sink(spark, ordered.adjacent_hits_stream(_readings_stream(spark, root)), out)
 
 
-def _line_readings_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
-    lines = _staged(spark, root, "lines", LINES, out)
+def _line_readings_stream(spark: SparkSession, root: str) -> DataFrame:
+    lines = stream_table(spark, root, "lines", LINES, 1)
     return ingest.good_lines(ingest.classify_lines(lines))
 
 
 def watermarked_stats_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """30-second sliding statistics of relay lines, each window emitted once."""
     out = out or new_run_dir(spark, "watermarked_stats")
-    stats = watermarked_stats(_line_readings_stream(spark, root, out), ["sensor", "metric"],
-                              "30 seconds", "10 seconds", delay="0 seconds")
+    stats = watermarked_stats(_line_readings_stream(spark, root), ["sensor", "metric"],
+                              "30 seconds", "10 seconds", delay="0 seconds",
+                              identity=["source", "line_no"])
     return _sink(spark, stats, out)
 
 
@@ -89,13 +79,14 @@ def late_data_drop(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     The streaming windows close when the watermark passes them and later
     rows are ignored; comparing with the batch windows over every good line
-    shows, per window, how many late readings were dropped.
+    shows, per closed window, how many late readings were dropped.
     """
     out = out or new_run_dir(spark, "late_data_drop")
     streamed = watermarked_stats_stream(spark, root, out)
+    readings = ingest.good_lines(ingest.ingest_lenient(read_table(spark, root, "lines")))
+    closed = F.col("window_end") <= F.lit(readings.agg(F.max("ts")).first()[0])
     everything = windows.sliding_stats(
-        ingest.good_lines(ingest.ingest_lenient(read_table(spark, root, "lines"))),
-        ["sensor", "metric"], "30 seconds", "10 seconds")
+        readings, ["sensor", "metric"], "30 seconds", "10 seconds").filter(closed)
     return (everything.join(streamed.select("sensor", "metric", "window_end",
                                             F.col("n").alias("n_counted")),
                             ["sensor", "metric", "window_end"], "left")
@@ -105,7 +96,7 @@ def late_data_drop(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def _consume(spark: SparkSession, root: str, out: str, selector) -> DataFrame:
-    stream = selector(_staged(spark, root, "messages", MESSAGES, out))
+    stream = selector(stream_table(spark, root, "messages", MESSAGES, 1))
     target = f"{out}/records"
 
     def handle(batch: DataFrame, _batch_id: int) -> None:

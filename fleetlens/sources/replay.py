@@ -1,46 +1,31 @@
-"""Replay a stored log as a stream.
+"""Read a stored log as a stream.
 
-A file stream source reads a folder and turns each new file into input of a
-micro-batch. ``stage_replay`` writes a stored table into such a folder as
-ordered slices, so a streaming job can be run over history exactly as it
-runs over a live feed, micro-batch by micro-batch, with its state in the
-checkpoint.
+A file stream takes each new file of a table as input of a micro-batch, so a job runs over
+history exactly as over a live feed. It remembers in its checkpoint which files it has
+read; files that are added later are the input of the next run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def stage_replay(df: DataFrame, folder: str, slices: int = 8) -> str:
-    """Write ``df`` into ``folder`` as ``slices`` files in arrival order.
-
-    Arrival order is the stored row order. The log is first written once,
-    range-partitioned into slices (the range bounds come from sampling, so no
-    task sees the whole log); the slices are then published one after the
-    other as single files, so a file stream (which takes files in order of
-    modification time) replays them in arrival order. Returns the folder to
-    stream from.
-    """
-    spark = df.sparkSession
-    staged = f"{folder}/staged"
-    (df.withColumn("_arrival", F.monotonically_increasing_id())
-       .repartitionByRange(slices, "_arrival")
-       .withColumn("_slice", F.spark_partition_id())
-       .write.mode("errorifexists").partitionBy("_slice").parquet(staged))
-    feed = f"{folder}/feed"
-    for k in range(slices):
-        part = spark.read.parquet(staged).filter(F.col("_slice") == k)
-        (part.orderBy("_arrival").drop("_arrival", "_slice").coalesce(1)
-         .write.mode("errorifexists").parquet(f"{feed}/slice-{k:05d}"))
-    return f"{feed}/*"
+from fleetlens.sources.tables import table_path
 
 
 def read_replay(spark: SparkSession, folder: str, schema: StructType,
                 files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over a staged replay folder."""
+    """A stream over the files of a folder, oldest first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(folder))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
+                 files_per_trigger: int = 1000) -> DataFrame:
+    """A stored table, one file or a folder of files, as a stream.
+
+    The path is written as a pattern that fits the table alone, because a file stream
+    accepts a single file only as the match of a pattern.
+    """
+    return read_replay(spark, f"{table_path(root, name)[:-1]}[t]", schema, files_per_trigger)

@@ -29,8 +29,12 @@ def with_event_date(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def publish_by_topic(records: DataFrame, path: str, mode: str = "append") -> None:
-    """One folder per distinct ``topic``, all written in one pass."""
-    records.write.mode(mode).partitionBy("topic").parquet(path)
+    """One folder per distinct ``topic``, all written in one pass.
+
+    Records are brought together by topic first, and busy topics split again, so that a
+    topic gets few files however many tasks made its records.
+    """
+    records.hint("rebalance", F.col("topic")).write.mode(mode).partitionBy("topic").parquet(path)
 
 
 def publish_kafka(records: DataFrame, servers: str, payload: str = "payload",

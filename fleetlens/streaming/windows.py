@@ -19,11 +19,17 @@ from fleetlens.operators.windows import _extreme_parts, _final_extremes
 
 def watermarked_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 minutes",
                       slide: str = "30 seconds", delay: str = "0 seconds",
-                      ts: str = "ts", value: str = "value") -> DataFrame:
-    """n, avg, min, max per key and sliding window, each window emitted once."""
-    win = F.window(F.col(ts), size, slide)
-    return (readings.withWatermark(ts, delay)
-            .groupBy(*keys, win.alias("_w"))
+                      ts: str = "ts", value: str = "value",
+                      identity: Sequence[str] = ()) -> DataFrame:
+    """n, avg, min, max per key and sliding window, each window emitted once.
+
+    Rows that are equal in ``identity`` are copies and count once in a window.
+    """
+    windowed = readings.withWatermark(ts, delay).select(
+        *keys, *identity, F.col(value), F.window(F.col(ts), size, slide).alias("_w"))
+    if identity:
+        windowed = windowed.groupBy(*keys, *identity, "_w").agg(F.first(value).alias(value))
+    return (windowed.groupBy(*keys, "_w")
             .agg(*mean_parts(F.col(value)), *_extreme_parts(F.col(value)))
             .select(*keys, F.col("_w.end").alias("window_end"), F.col("_m_n").alias("n"),
                     exact_mean().alias("avg"), *_final_extremes()))

@@ -5,14 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import ingest
 from fleetlens.plans import jobs, queries
-from fleetlens.plans.landing import append_new, run_batches
-from fleetlens.schemas import MESSAGES
+from fleetlens.plans.landing import read_if_exists
 from fleetlens.session import new_run_dir
-from fleetlens.sources.replay import read_replay
 from fleetlens.sources.tables import read_table
 
 
@@ -24,28 +22,60 @@ def test_rerun_on_same_folder_repeats_nothing(spark, sf0001):
     assert os.path.isdir(f"{out}/quarantine")
 
 
-def test_landing_resumes_after_a_stop(spark, sf0001):
-    # Replay the log in two halves with a stop in between, then compare with
-    # landing it whole.
-    out = new_run_dir(spark, "test_resume")
-    messages = read_table(spark, sf0001, "messages").withColumn(
-        "_half", (F.monotonically_increasing_id() % 2).cast("int"))
-    folder = f"{out}/replay"
-    target = f"{out}/records"
-
-    def handle(batch, _batch_id):
-        append_new(spark, ingest.payload_readings(batch.drop("_half")).dropDuplicates(
-            ["topic", "partition", "offset"]), target, ["topic", "partition", "offset"])
-
-    messages.filter("_half = 0").drop("_half").write.parquet(f"{folder}/part=0")
-    run_batches(read_replay(spark, f"{folder}/part=0", MESSAGES), handle, f"{out}/ck")
-    messages.filter("_half = 1").drop("_half").write.parquet(f"{folder}/part=1")
-    # The same checkpoint, now over a folder holding both halves.
-    stream = spark.readStream.schema(MESSAGES).option("recursiveFileLookup", "true").parquet(folder)
-    run_batches(stream, handle, f"{out}/ck2")
-    landed = spark.read.parquet(target)
-    assert landed.count() == queries.ingest_payloads(spark, sf0001).count()
-    assert landed.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
+def _in_parts(spark, sf, name, folder, parts):
+    """Write some tenths of a stored table as files of the same table in another folder."""
+    table = read_table(spark, sf, name)
+    tenth = F.pmod(F.xxhash64(*table.columns[:1], *table.columns[2:3]), F.lit(10))
+    for part in parts:
+        table.filter(tenth == part).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def _delivered(spark, path):
+    return spark.read.parquet(path)
+
+
+def test_input_added_between_runs_is_read(spark, sf0001):
+    out = new_run_dir(spark, "test_added")
+    folder = f"{out}/tables"
+    _in_parts(spark, sf0001, "messages", folder, range(4))
+    first = jobs.readings_ingest_job(spark, folder, f"{out}/job").count()
+    _in_parts(spark, sf0001, "messages", folder, range(4, 10))
+    both = jobs.readings_ingest_job(spark, folder, f"{out}/job")
+    assert first < both.count() == queries.ingest_payloads(spark, sf0001).count()
+    assert both.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
+
+
+def test_relay_delivers_each_message_once(spark, sf0001):
+    out = new_run_dir(spark, "test_relay")
+    folder = f"{out}/tables"
+    want = queries.route_messages(spark, sf0001).groupBy("direction").count().collect()
+    _in_parts(spark, sf0001, "mqtt_log", folder, range(5))
+    jobs.mqtt_relay_job(spark, folder, f"{out}/job")
+    _in_parts(spark, sf0001, "mqtt_log", folder, range(5, 10))
+    for _ in range(2):
+        jobs.mqtt_relay_job(spark, folder, f"{out}/job")
+        got = _delivered(spark, f"{out}/job/forwarded")
+        assert sorted(got.groupBy("direction").count().collect()) == sorted(want)
+        assert got.select("msg_id").distinct().count() == got.count()
+
+
+def test_only_new_results_are_delivered(spark, sf0001):
+    for job, delivered in ((jobs.co2_threshold_job, "published/topics"), (jobs.frame_publish_job, "topics"),
+                           (jobs.co2_actuator_mode, "topics")):
+        out = new_run_dir(spark, "test_new")
+        rows = sorted(map(str, job(spark, sf0001, out).collect()))
+        once = _delivered(spark, f"{out}/{delivered}").count()
+        assert sorted(map(str, job(spark, sf0001, out).collect())) == rows
+        assert once == _delivered(spark, f"{out}/{delivered}").count() > 0
+
+
+def test_unreadable_table_is_an_error(spark):
+    out = new_run_dir(spark, "test_unreadable")
+    assert read_if_exists(spark, f"{out}/none") is None
+    # Made up for the test: a file that is not Parquet.
+    spark.createDataFrame([("x",)], "value string").write.text(f"{out}/bad")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_if_exists(spark, f"{out}/bad")
 
 
 def test_actuator_state_table_matches_batch(spark, sf0001):

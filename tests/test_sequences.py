@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -131,28 +132,38 @@ def test_exact_mean_in_trailing_window(spark):
     assert Decimal(repr(means[1])) == Decimal("20.125")
 
 
-def test_short_chunks_for_dense_keys_change_nothing(spark, sf001):
-    # A tiny row budget forces every busy key onto short chunks.
-    readings = queries._readings(spark, sf001)
-    light = queries._series(readings, "BH1750", "illumination")
-    cols = ["topic", "partition", "offset", "n", "mean"]
+def test_chunk_length_changes_nothing(spark, sf0001):
+    readings = queries._readings(spark, sf0001).cache()
+    order = ["ts", "topic", "partition", "offset"]
 
     def rows(df, columns):
         return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
                       for r in df.select(*columns).collect())
 
-    assert rows(sequences.trailing_mean(readings, max_rows=20), cols) == \
-        rows(sequences.trailing_mean(readings, max_rows=None), cols)
-    assert rows(sequences.throttled_mean(light, max_rows=20), ["offset", "topic", "payload"]) == \
-        rows(sequences.throttled_mean(light, max_rows=None), ["offset", "topic", "payload"])
-    flags = sequences.threshold_flag(queries._series(readings, "SCD41", "co2"))
-    order = ["ts", "topic", "partition", "offset"]
-    assert rows(sequences.value_changes(flags, ["device_id"], order, "flag", max_rows=5),
-                ["offset", "topic", "flag"]) == \
-        rows(sequences.value_changes(flags, ["device_id"], order, "flag", max_rows=None),
-             ["offset", "topic", "flag"])
-    hit = (F.col("metric") == "proximity") & (F.col("value") > 5)
-    pairs = lambda m: sequences.adjacent_pairs(readings, ["device_id"], order, hit, 10_000,
-                                               ["ts"], max_rows=m)
-    assert rows(pairs(20), ["offset", "topic", "next_ts"]) == \
-        rows(pairs(None), ["offset", "topic", "next_ts"])
+    for chunk_ms in (300_000, 7_200_000):
+        assert rows(sequences.trailing_mean(readings, chunk_ms=chunk_ms), [*order, "n", "mean"]) == \
+            rows(sequences.trailing_mean(readings), [*order, "n", "mean"])
+        flags = sequences.threshold_flag(queries._series(readings, "SCD41", "co2"))
+        changes = lambda **c: sequences.value_changes(flags, ["device_id"], order, "flag", **c)
+        assert rows(changes(chunk_ms=chunk_ms), [*order, "flag"]) == rows(changes(), [*order, "flag"])
+
+
+def test_means_of_tiny_and_huge_values(spark):
+    for values in ([1e-12, 3e-12], [1e300, 3e300], [0.1, 1e-12]):
+        df = _series(spark, list(enumerate(values)))
+        last = max(sequences.trailing_mean(df).collect(), key=lambda r: r.ts)
+        assert last.mean == pytest.approx(sum(values) / 2, rel=1e-12)
+
+
+def test_silences(spark):
+    hour = 3600
+    # Repeated times, exactly the threshold, a silence over several hours, and one still open.
+    times = {"a": [0, 0, 300, 601, 5 * hour], "b": [10, 4 * hour]}
+    rows = [(k, dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=t))
+            for k, own in times.items() for t in own]
+    df = spark.createDataFrame(rows, "device_id string, ts timestamp")
+    base = dt.datetime(2026, 5, 4)
+    got = sorted((r.device_id, (r.last_ts - base).total_seconds(), r.next_ts is None, r.seconds)
+                 for r in sequences.silences(df, ["device_id"], 300).collect())
+    assert got == [("a", 300, False, 301.0), ("a", 601, False, 5 * hour - 601.0),
+                   ("b", 10, False, 4 * hour - 10.0), ("b", 4 * hour, True, 1.0 * hour)]

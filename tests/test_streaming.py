@@ -112,3 +112,19 @@ def test_stream_equals_batch_on_an_ordered_feed(spark):
     want_pairs = {r.first_offset for r in queries._proximity_matches(batch_readings).collect()}
     got_pairs = {r.first_offset for r in spark.read.parquet(f"{out}/pairs").collect()}
     assert got_pairs == want_pairs and want_pairs
+
+
+def test_repeated_lines_count_once_and_late_ones_are_dropped(spark):
+    from fleetlens.plans import streams
+
+    out = new_run_dir(spark, "test_late")
+    start = 1_777_852_800_000
+    line = lambda n, s: (f"lab7-sensors-d1-SCD41-co2,{start + 1000 * s},500", "relay.log", n)
+    # Windows that a file's time passes are closed with the next file and gone with the one after.
+    for rows in ([line(1, 5), line(1, 5)], [line(2, 100)], [line(3, 101)], [line(4, 6), line(5, 200)]):
+        spark.createDataFrame(rows, "line string, source string, line_no long").coalesce(1) \
+            .write.mode("append").parquet(f"{out}/lines.parquet")
+    got = streams.late_data_drop(spark, out, f"{out}/job").collect()
+    early = [(r.n_all, r.n_counted, r.n_dropped) for r in got if r.window_end.timestamp() * 1000 < start + 50_000]
+    assert early and all(r == (2, 1, 1) for r in early)
+    assert all(r.n_dropped >= 0 for r in got)
