@@ -127,7 +127,7 @@ def _compare(batches: Iterator[pa.RecordBatch], distance: int, dense: int) -> It
 def _meet(dense: DataFrame, distance: int) -> DataFrame:
     """Links of fingerprints that reach a common value by changing half of ``distance`` bits each."""
     bits = [1 << i for i in range(64)]
-    changes = np.array([sum(c) for n in range((distance + 1) // 2 + 1) for c in combinations(bits, n)], np.uint64).view(np.int64)
+    changes = np.array([sum(c) for n in range(distance // 2 + 1) for c in combinations(bits, n)], np.uint64).view(np.int64)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +140,7 @@ def _meet(dense: DataFrame, distance: int) -> DataFrame:
         key, a = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             key, a = np.append(key[-1:], batch.column("key").to_numpy()), np.append(a[-1:], batch.column("a").to_numpy())
-            # two changes of half an odd distance may add up to one bit more
-            same = (key[1:] == key[:-1]) & (np.bitwise_count((a[1:] ^ a[:-1]).view(np.uint64)) <= distance)
+            same = key[1:] == key[:-1]
             pairs = np.unique(np.column_stack([a[:-1], a[1:]])[same], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -150,7 +149,7 @@ def _meet(dense: DataFrame, distance: int) -> DataFrame:
 
 
 def links(prints: DataFrame, distance: int, dense: int = DENSE) -> DataFrame:
-    """Pairs ``a, b`` of different fingerprints within ``distance`` that connect all that are so connected."""
+    """Pairs ``a, b`` of fingerprints that join all that steps of at most ``distance`` bits connect, and no others."""
     if distance % 2:
         raise ValueError("the distance must be even")
     chosen = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(m - (m >> 63 << 64)).alias("m")) for i, m in enumerate(masks(distance))))
