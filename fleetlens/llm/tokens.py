@@ -46,13 +46,18 @@ class Encoder(dict):
         self.drops_blanks = settings["model"].get("end_of_word_suffix") is not None
         self.lower = "Lowercase" in json.dumps(settings["normalizer"])
         self.letters = _byte_letters()
+        self.split = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
         self.other = re.compile(f"[\0{OTHER_BLANKS}]")
 
     def _word(self, word: str) -> bytes:
         if (ids := self.words.get(word)) is None:
-            text = (word.lower() if self.lower else word).encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+            text = word.lower() if self.lower else word
+            if text.isascii():  # letters stand for themselves, and only the first may be a blank
+                text = self.letters[32] + text[1:] if text[0] == " " else text
+            else:
+                text = text.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.split(text)]).tobytes()
             self.words[word] = ids
         return ids
 
