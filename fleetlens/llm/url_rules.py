@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Keys that are sampled to find even bounds.
+#: Keys that are sampled to find even bounds, about.
 SAMPLED_KEYS = 20_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,7 +38,8 @@ def host_key(host: Column) -> Column:
 
 
 def _bounds(keys: DataFrame, ranges: int) -> list[str]:
-    sample = sorted(r[0] for r in keys.orderBy(F.rand(1)).limit(SAMPLED_KEYS).collect())
+    share = min(1.0, SAMPLED_KEYS / max(1, keys.count()))
+    sample = sorted(r[0] for r in keys.sample(share, seed=1).collect())
     return [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
 
 
