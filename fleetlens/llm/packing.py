@@ -39,27 +39,35 @@ def padding(size: int, length: int) -> int:
 def cut(text_ends: np.ndarray, sentence_ends: np.ndarray, length: int) -> list[int]:
     """The ends of windows over ids up to the last text's end, at the least cost."""
     total = int(text_ends[-1])
-    cost = dict.fromkeys(sentence_ends.tolist(), SENTENCE) | dict.fromkeys(text_ends.tolist(), 0)
-    known = np.array(sorted({0, *cost}))
+    cost = np.full(total + 1, -1)
+    cost[0], cost[sentence_ends], cost[text_ends] = 0, SENTENCE, 0
+    known = np.flatnonzero(cost >= 0)
     step = min(LONGEST, length)
     for i in np.flatnonzero(np.diff(known) > step).tolist():
-        cost |= dict.fromkeys(range(int(known[i]) + step, int(known[i + 1]), step), ANYWHERE)
-    places = [0, *sorted(cost)]
+        cost[known[i] + step : known[i + 1] : step] = ANYWHERE
+    places = np.flatnonzero(cost >= 0)[1:]
+    shorter = [1 << b for b in range(8, length.bit_length()) if 1 << b < length]
+    # few places have another one exactly a power of two before them
+    unpadded = np.zeros(len(places), bool)
+    for size in shorter:
+        unpadded |= (places >= size) & (cost[places - size] >= 0)
     best, start = {0: 0}, {}
     queue = deque([(0, 0)])  # value and place; values rise
-    shorter = [1 << b for b in range(8, length.bit_length()) if 1 << b < length]
-    for at in places[1:]:
+    for at, price, has_shorter in zip(places.tolist(), (cost[places] + WINDOW).tolist(), unpadded.tolist()):
         while queue[0][1] < at - length:
             queue.popleft()
         value, begin = queue[0]
         value += length - at
-        for size in shorter:
-            if (other := best.get(at - size, value)) < value:
-                value, begin = other, at - size
-        best[at], start[at] = (value := value + cost[at] + WINDOW), begin
-        while queue and queue[-1][0] >= value + at:
+        if has_shorter:
+            for size in shorter:
+                if (other := best.get(at - size, value)) < value:
+                    value, begin = other, at - size
+        value += price
+        best[at], start[at] = value, begin
+        value += at
+        while queue and queue[-1][0] >= value:
             queue.pop()
-        queue.append((value + at, at))
+        queue.append((value, at))
     ends = [total]
     while start[ends[-1]]:
         ends.append(start[ends[-1]])
