@@ -18,8 +18,9 @@ from functools import lru_cache
 
 #: Characters with the Unicode property White_Space, but for blank and line end.
 OTHER_BLANKS = "\t\v-\r\x85\xa0  -     　"
-#: Cuts that a worker keeps; then it starts anew. At about 200 bytes each.
-KEPT = 700_000
+#: Cuts that a worker keeps, and as many older ones; of these, only cuts that come again
+#: stay when newer ones need their place. At about 200 bytes each.
+KEPT = 250_000
 #: One word of plain letters, which a tokenizer's pre-splitting leaves whole.
 WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: The same with the marks around it, as most cuts are.
@@ -48,6 +49,7 @@ class Encoder(dict):
         self.letters = _byte_letters()
         self.split = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.other = re.compile(f"[\0{OTHER_BLANKS}]")
 
     def _word(self, word: str) -> bytes:
@@ -67,9 +69,12 @@ class Encoder(dict):
 
     def __missing__(self, cut: str) -> bytes:
         if len(self) >= KEPT:
+            self.older = dict(self)
             self.clear()
             self.words.clear()
-        if (m := MARKED.fullmatch(cut)) is not None:
+        if (ids := self.older.get(cut)) is not None:
+            pass
+        elif (m := MARKED.fullmatch(cut)) is not None:
             ids = self._word(m[1]) + (self[m[2]] if m[2] else b"")
         else:
             ids = self.whole(cut)
