@@ -9,11 +9,12 @@ over time chunks of each key:
 1. For every ``(key, chunk)``, in a pandas function on executors, summarise
    how the chunk maps an incoming anchor time to an outgoing one. The
    incoming anchor lies before the chunk, so only the rows in the first
-   ``gap`` of the chunk can be the first emission: the summary holds one
-   breakpoint per distinct time there, with the emission chain that follows.
-2. Per key, fold the small summaries in chunk order to find where each
-   chunk's chain starts. This touches one row per chunk, not per reading.
-3. For every ``(key, chunk)``, walk the chain from its start and return the
+   ``gap`` of the chunk can be the first emission. Chains from neighbouring
+   rows soon meet, so the summary needs only the few times where the outgoing
+   anchor changes.
+2. Per key, fold the small summaries in chunk order to find each chunk's
+   incoming anchor. This touches one row per chunk, not per reading.
+3. For every ``(key, chunk)``, walk the chain from its anchor and return the
    emitted rows.
 
 Steps 1 and 3 run on the same ``(key, chunk)`` partitioning of the same
@@ -22,21 +23,20 @@ plan, so the rows are shuffled once; step 2 shuffles only the summaries.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The outgoing anchor of a key's first chunk, and for later chunks the outgoing
+# anchors (null: the incoming one stays) with the times between them.
 _SUMMARY = T.StructType([
-    T.StructField("_n", T.LongType()),
-    T.StructField("_init_start", T.LongType()),
-    T.StructField("_init_exit", T.LongType()),
+    T.StructField("_first_exit", T.LongType()),
     T.StructField("_bounds", T.ArrayType(T.LongType())),
-    T.StructField("_starts", T.ArrayType(T.LongType())),
     T.StructField("_exits", T.ArrayType(T.LongType())),
 ])
 
@@ -63,15 +63,14 @@ def _summary_fn(keys: Sequence[str], order: Sequence[str], gap: int):
         n = len(t)
         _, ends = _chain_ends(t, gap)
         first = int(np.searchsorted(t, t[0] + gap, side="right"))
-        init_exit = int(ends[first]) if first < n else int(t[0])
-        chunk_start = int(pdf["_chunk"].iloc[0])
-        bounds = np.unique(t[t < chunk_start + gap])
-        starts = np.concatenate([[0], np.searchsorted(t, bounds, side="right")]).astype(np.int64)
+        bounds = np.unique(t[t < int(pdf["_chunk"].iloc[0]) + gap])
+        starts = np.append(0, np.searchsorted(t, bounds, side="right"))
         exits = [int(ends[s]) if s < n else None for s in starts]
+        kept = [i for i in range(1, len(exits)) if exits[i] != exits[i - 1]]
         row = {k: [pdf[k].iloc[0]] for k in [*keys, "_chunk"]}
-        row.update({"_n": [n], "_init_start": [first if first < n else -1],
-                    "_init_exit": [init_exit], "_bounds": [bounds.tolist()],
-                    "_starts": [starts.tolist()], "_exits": [exits]})
+        row.update({"_first_exit": [int(ends[first]) if first < n else int(t[0])],
+                    "_bounds": [[int(bounds[i - 1]) for i in kept]],
+                    "_exits": [[exits[i] for i in [0, *kept]]]})
         return pd.DataFrame(row)
     return summarise
 
@@ -79,36 +78,27 @@ def _summary_fn(keys: Sequence[str], order: Sequence[str], gap: int):
 def _fold_fn(keys: Sequence[str], gap: int):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_chunk", kind="mergesort").reset_index(drop=True)
-        ref = None
-        starts = []
-        for i in range(len(pdf)):
-            n = int(pdf["_n"].iat[i])
-            if ref is None:
-                start, ref = int(pdf["_init_start"].iat[i]), int(pdf["_init_exit"].iat[i])
+        anchor, anchors = None, []
+        for first_exit, bounds, exits in zip(pdf["_first_exit"], pdf["_bounds"], pdf["_exits"]):
+            anchors.append(anchor)
+            if anchor is None:
+                anchor = int(first_exit)
             else:
-                bounds = np.asarray(pdf["_bounds"].iat[i], dtype=np.int64)
-                k = int(np.searchsorted(bounds, ref + gap, side="right"))
-                start = int(pdf["_starts"].iat[i][k])
-                if start >= n:
-                    start = -1
-                else:
-                    ref = int(pdf["_exits"].iat[i][k])
-            starts.append(start)
-        out = pdf[[*keys, "_chunk"]].copy()
-        out["_start"] = np.asarray(starts, dtype=np.int64)
-        return out
+                leaving = list(exits)[bisect_right(bounds, anchor + gap)]
+                anchor = anchor if pd.isna(leaving) else int(leaving)
+        return pdf[[*keys, "_chunk"]].assign(_anchor=pd.array(anchors, dtype="Int64"))
     return fold
 
 
 def _emit_fn(order: Sequence[str], gap: int, columns: Sequence[str]):
-    def emit(pdf: pd.DataFrame, start_pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or start_pdf.empty:
+    def emit(pdf: pd.DataFrame, anchor_pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or anchor_pdf.empty:
             return pdf.iloc[0:0][list(columns)]
         pdf, t = _sorted_times(pdf, order)
-        start = int(start_pdf["_start"].iloc[0])
+        anchor = anchor_pdf["_anchor"].iloc[0]
         nxt, _ = _chain_ends(t, gap)
         chosen = []
-        i, n = start, len(t)
+        i, n = int(np.searchsorted(t, (t[0] if pd.isna(anchor) else int(anchor)) + gap, side="right")), len(t)
         while i < n:
             chosen.append(i)
             i = int(nxt[i])
@@ -131,11 +121,9 @@ def throttle(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_ms:
     # Both passes read the same plan of ``rows``, so its shuffle is reused.
     summaries = (rows.groupBy(*group)
                  .applyInPandas(_summary_fn(keys, order, gap_ms), summary_schema))
-    start_schema = T.StructType(key_fields + [T.StructField("_start", T.LongType())])
-    starts = (summaries.groupBy(*keys)
-              .applyInPandas(_fold_fn(keys, gap_ms), start_schema)
-              .filter(F.col("_start") >= 0))
+    anchor_schema = T.StructType(key_fields + [T.StructField("_anchor", T.LongType())])
+    anchors = summaries.groupBy(*keys).applyInPandas(_fold_fn(keys, gap_ms), anchor_schema)
     # Co-grouping keeps the rows on their (key, chunk) partitioning; only the
-    # small table of chain starts is shuffled to meet them.
-    return (rows.groupBy(*group).cogroup(starts.groupBy(*group))
+    # small table of anchors is shuffled to meet them.
+    return (rows.groupBy(*group).cogroup(anchors.groupBy(*group))
             .applyInPandas(_emit_fn(order, gap_ms, rows.columns), rows.schema))
