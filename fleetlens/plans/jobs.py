@@ -200,7 +200,7 @@ def message_dedup(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = _folder(spark, "message_dedup", out)
     distinct = broker.dedup_messages(read_table(spark, root, "messages"))
     run = _fresh(out)
-    distinct.write.partitionBy("topic").parquet(f"{run}/messages")
+    publish_by_topic(distinct, f"{run}/messages")
     return spark.read.parquet(f"{run}/messages").select(*MESSAGES.fieldNames())
 
 
@@ -247,7 +247,7 @@ def mqtt_relay_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     # delivery and proof of it: a batch that is stopped and run again is delivered once.
     routed = relay.route_messages(stream_table(spark, root, "mqtt_log", MQTT_LOG)).withColumn(
         "destination", F.when(F.col("direction") == "up", F.col("broker_topic")).otherwise(F.col("topic")))
-    (routed.writeStream.format("parquet").partitionBy("direction", "destination")
+    (routed.hint("rebalance", F.col("destination")).writeStream.format("parquet").partitionBy("direction", "destination")
      .option("path", forwarded).option("checkpointLocation", f"{out}/checkpoint/forward")
      .trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(forwarded).select(
@@ -302,7 +302,8 @@ def actuator_command_job(spark: SparkSession, root: str, out: str | None = None)
 def frame_calibration_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Calibrated readings of ready frames, with quarantines, by event date."""
     out = _fresh(_folder(spark, "frame_calibration_job", out))
-    frames = calibration.distinct_frames(read_table(spark, root, "frames"))
+    calibration.distinct_frames(read_table(spark, root, "frames")).write.parquet(f"{out}/frames")
+    frames = spark.read.parquet(f"{out}/frames")
     cals = read_table(spark, root, "calibrations")
     ready = calibration.ready_flag(F.col("polls"))
     frames.filter(~ready).write.parquet(f"{out}/quarantine/not_ready")
@@ -365,7 +366,7 @@ def sink_dynamic_topic(spark: SparkSession, root: str, out: str | None = None) -
     """Analytics payloads written to one folder per topic, in one pass."""
     out = _fresh(_folder(spark, "sink_dynamic_topic", out))
     records = outputs.dynamic_topic_records(queries.stats_to_topics(spark, root))
-    records.write.partitionBy("topic").parquet(f"{out}/topics")
+    publish_by_topic(records, f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select("topic", "window_end", "payload")
 
 
@@ -373,7 +374,7 @@ def sink_fixed_topic(spark: SparkSession, root: str, out: str | None = None) ->
     """Summary lines written to the one fixed output topic folder."""
     out = _fresh(_folder(spark, "sink_fixed_topic", out))
     records = queries.sink_fixed_topic(spark, root)
-    records.write.partitionBy("topic").parquet(f"{out}/topics")
+    publish_by_topic(records, f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select(
         "topic", "sensor", "metric", "window_end", "payload")
 
@@ -382,7 +383,7 @@ def sink_fanout(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """Both records of every CO2 flag change, written in the same commit."""
     out = _fresh(_folder(spark, "sink_fanout", out))
     records = queries.sink_fanout(spark, root)
-    records.write.partitionBy("topic").parquet(f"{out}/topics")
+    publish_by_topic(records, f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select(
         "topic", "source_topic", "source_partition", "source_offset", "ts", "payload")
 
