@@ -172,14 +172,23 @@ def attach_calibration(frames: DataFrame, calibrations: DataFrame) -> DataFrame:
     return frames.join(cal, cond, "left")
 
 
-def _compensated() -> tuple[Column, Column]:
+def _scaled() -> tuple[Column, Column]:
+    """Pressure and temperature words over the scale factors of their oversampling."""
     p_raw = signed(uint_be(F.hex(F.col("prs")), 0, 3), 24)
     t_raw = signed(uint_be(F.hex(F.col("tmp")), 0, 3), 24)
-    p = p_raw / _scale(PRESSURE_SCALES, F.col("osr_p"))
-    t = t_raw / _scale(TEMPERATURE_SCALES, F.col("osr_t"))
+    return (p_raw / _scale(PRESSURE_SCALES, F.col("osr_p")),
+            t_raw / _scale(TEMPERATURE_SCALES, F.col("osr_t")))
+
+
+def _pressure(c: dict[str, Column], p: Column, t: Column) -> Column:
+    return (c["c00"] + p * (c["c10"] + p * (c["c20"] + p * c["c30"]))
+            + t * c["c01"] + t * p * (c["c11"] + p * c["c21"]))
+
+
+def _compensated() -> tuple[Column, Column]:
+    p, t = _scaled()
     c = {name: F.col(name) for name, _ in COEFFICIENT_LAYOUT}
-    pressure = (c["c00"] + p * (c["c10"] + p * (c["c20"] + p * c["c30"]))
-                + t * c["c01"] + t * p * (c["c11"] + p * c["c21"]))
+    pressure = _pressure(c, p, t)
     temperature = c["c0"] / F.lit(2.0) + c["c1"] * t
     has_cal = F.col("_cal_device").isNotNull()
     t_ok = has_cal & _sized(F.col("tmp"), 3)
@@ -195,6 +204,35 @@ def calibrate_pressure(frames: DataFrame, calibrations: DataFrame) -> DataFrame:
                          temperature.alias("temperature_c"))
 
 
+def calibration_drift(frames: DataFrame, calibrations: DataFrame, limit: float = 100.0) -> DataFrame:
+    """How much each recalibration changes its device's pressures.
+
+    Pressure is linear in the coefficients, so a frame's change is the pressure by the differences
+    of new and previous coefficients. All frames of the device count, whatever their time. A mean
+    change of over ``limit`` Pa either way is suspicious. Only recalibrations are joined to
+    frames, and a device has few.
+    """
+    names = [name for name, _ in COEFFICIENT_LAYOUT]
+    w = Window.partitionBy("device_id").orderBy("ts")
+    steps = (calibration_table(calibrations)
+             .select("device_id", "ts", F.lag("ts").over(w).alias("previous_ts"),
+                     *[(F.col(n) - F.lag(n).over(w)).alias(n) for n in names])
+             .filter(F.col("previous_ts").isNotNull()))
+    p, t = _scaled()
+    measured = (attach_calibration(frames.select(*FRAME_ID, "prs", "tmp"), calibrations)
+                .filter(_sized(F.col("prs"), 3) & _sized(F.col("tmp"), 3))
+                .select("device_id", p.alias("_p"), t.alias("_t"))
+                .filter(F.col("_p").isNotNull() & F.col("_t").isNotNull()))
+    change = _pressure({n: F.col(n) for n in names}, F.col("_p"), F.col("_t"))
+    changes = (measured.join(steps, "device_id").withColumn("_change", change)
+               .groupBy("device_id", "ts")
+               .agg(F.count(F.lit(1)).alias("frames"), F.avg("_change").alias("mean_change_pa"),
+                    F.max(F.abs("_change")).alias("max_change_pa")))
+    return steps.join(changes, ["device_id", "ts"], "left").select(
+        "device_id", "ts", "previous_ts", F.coalesce("frames", F.lit(0)).cast("long").alias("frames"),
+        "mean_change_pa", "max_change_pa", (F.abs("mean_change_pa") > F.lit(limit)).alias("suspicious"))
+
+
 # (column, sensor, metric) of every reading a frame yields.
 FRAME_SERIES = [
     ("bh_lux", "BH1750", "illumination"),

@@ -193,3 +193,24 @@ def silences(readings: DataFrame, keys: Sequence[str], threshold_s: float, ts: s
             .withColumn("next_ts", F.coalesce("_next", "_after"))
             .select(*keys, "last_ts", "next_ts", seconds.alias("seconds"))
             .filter(F.col("seconds") > F.lit(threshold_s)))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], at: Column, value: Column, step: int,
+                name: str) -> DataFrame:
+    """Adds ``name``: the largest ``value`` of the key's rows whose ``at`` is not greater than the row's.
+
+    With a structure that starts with a time as ``value``, null where a row has none, this is the
+    latest one so far. ``at`` is a whole number. Rows are partitioned by key and stretches of
+    ``step``; what earlier stretches reached comes from a table of one row per key and stretch.
+    """
+    base = (df.withColumn("_at", at).withColumn("_chunk", F.col("_at") - F.pmod("_at", F.lit(step)))
+            .withColumn("_value", value))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy("_at")
+    before = (Window.partitionBy(*keys).orderBy("_chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (base.groupBy(*keys, "_chunk").agg(F.max("_value").alias("_most"))
+               .select(*keys, "_chunk", F.max("_most").over(before).alias("_carried")))
+    return (base.withColumn("_inside", F.max("_value").over(inside))
+            .join(carried, [*keys, "_chunk"], "left")
+            .withColumn(name, F.greatest("_inside", "_carried"))
+            .drop("_at", "_chunk", "_value", "_inside", "_carried"))

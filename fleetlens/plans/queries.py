@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import actuator, calibration, ingest, outputs, relay, samples
+from fleetlens.operators import actuator, calibration, fleet_checks, ingest, outputs, relay, samples
 from fleetlens.operators import sequences, windows
 from fleetlens.schemas import MESSAGE_KEY
 from fleetlens.sources import broker
@@ -207,6 +207,22 @@ def sensor_gaps(spark: SparkSession, root: str, threshold_s: float = 300.0) -> D
     return sequences.silences(_readings(spark, root), ["device_id", "sensor", "metric"], threshold_s)
 
 
+def late_readings_report(spark: SparkSession, root: str,
+                         delays: tuple[int, ...] = (0, 10, 30, 60, 300, 3600)) -> DataFrame:
+    """Readings that each watermark delay would lose, to choose the delay of streaming jobs."""
+    return fleet_checks.late_readings(_readings(spark, root), delays)
+
+
+def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily difference and correlation of sensors that measure the same, to find faulty ones."""
+    return fleet_checks.sensor_agreement(_readings(spark, root))
+
+
+def co2_feedback_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether and how soon each CO2 flag change reached the device as a command."""
+    return fleet_checks.feedback_audit(threshold_changes(spark, root), read_table(spark, root, "commands"))
+
+
 def sink_fanout(spark: SparkSession, root: str) -> DataFrame:
     return outputs.flag_fanout(threshold_changes(spark, root))
 
@@ -273,6 +289,12 @@ def calibrate_pressure(spark: SparkSession, root: str) -> DataFrame:
                                           read_table(spark, root, "calibrations"))
 
 
+def calibration_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Pressure change by each recalibration, to flag suspicious coefficients."""
+    return calibration.calibration_drift(_frames(spark, root, "prs", "tmp"),
+                                         read_table(spark, root, "calibrations"))
+
+
 def ready_gate(spark: SparkSession, root: str) -> DataFrame:
     return calibration.ready_gate(_frames(spark, root, "polls")).select("seq", "device_id", "ts")
 

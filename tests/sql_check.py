@@ -25,6 +25,8 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(pdf)))
     for c in pdf.columns:
         s = pdf[c].reset_index(drop=True)
+        if pd.api.types.infer_dtype(s) == "date":
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
