@@ -19,7 +19,8 @@ Operators:
 from __future__ import annotations
 
 import json
-from decimal import Decimal
+from collections import deque
+from decimal import Context, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,15 +48,21 @@ OUTPUT_SCHEMAS = {
 }
 
 
-def _mean(window: list) -> float:
-    return float(sum(Decimal(repr(v)) for _, v in window) / len(window))
+# Digits that hold any sum of doubles whole, so that values can be taken out of a sum again.
+WHOLE = Context(prec=700)
+
+
+def _exact(value: float) -> Decimal:
+    return Decimal(repr(value))
 
 
 def _release(kind: str, rows: list[dict], st: dict, params: dict) -> list[dict]:
     out = []
     if kind in ("trailing_mean", "throttled_mean"):
         span = params["span_ms"]
-        window = st.setdefault("window", [])
+        window, total = deque(st.get("window", ())), Decimal(0)
+        for _, value in window:
+            total = WHOLE.add(total, _exact(value))
         i = 0
         while i < len(rows):
             j = i
@@ -63,9 +70,12 @@ def _release(kind: str, rows: list[dict], st: dict, params: dict) -> list[dict]:
                 j += 1
             peers = rows[i:j]
             now = peers[0]["_ms"]
-            window.extend([r["_ms"], r["value"]] for r in peers)
-            window[:] = [w for w in window if w[0] >= now - span]
-            mean, n = _mean(window), len(window)
+            for r in peers:
+                window.append([r["_ms"], r["value"]])
+                total = WHOLE.add(total, _exact(r["value"]))
+            while window[0][0] < now - span:
+                total = WHOLE.subtract(total, _exact(window.popleft()[1]))
+            mean, n = float(total / len(window)), len(window)
             for r in peers:
                 if kind == "trailing_mean":
                     out.append({**r, "n": n, "mean": mean})
@@ -77,6 +87,7 @@ def _release(kind: str, rows: list[dict], st: dict, params: dict) -> list[dict]:
                         st["ref"] = r["_ms"]
                         out.append({**r, "mean": mean})
             i = j
+        st["window"] = list(window)
     elif kind == "flag_changes":
         for r in rows:
             flag = "yes" if r["value"] > params["threshold"] else "no"

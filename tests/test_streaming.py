@@ -128,3 +128,10 @@ def test_repeated_lines_count_once_and_late_ones_are_dropped(spark):
     early = [(r.n_all, r.n_counted, r.n_dropped) for r in got if r.window_end.timestamp() * 1000 < start + 50_000]
     assert early and all(r == (2, 1, 1) for r in early)
     assert all(r.n_dropped >= 0 for r in got)
+
+
+def test_streamed_mean_is_exact_once_a_huge_value_has_left():
+    state = {}
+    rows = [{"_ms": t, "value": v} for t, v in [(0, 1e300), (5, 20.12), (14, 20.13)]]
+    got = ordered._release("trailing_mean", rows, state, {"span_ms": 10})
+    assert [(r["n"], r["mean"]) for r in got] == [(1, 1e300), (2, 5e299), (2, 20.125)]
