@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 
 from fleetlens.llm.word_hashes import grams, hash_words
 
-#: Characters of benchmark items that are sent to the tasks at once.
-BLOCK_CHARS = 1 << 24
+#: Characters of benchmark items that are sent to the tasks at once; each may be a word.
+BLOCK_CHARS = 1 << 22
 #: Places in the table that tells most runs of no item apart from the others.
 FILTER = 1 << 22
 
@@ -108,7 +108,8 @@ def find_contaminated(
 ) -> DataFrame:
     """Id, ``item``, ``coverage`` and ``tiles`` for each text and benchmark item it holds.
 
-    Letters' case and all marks between words are ignored. Items with fewer than ``words``
+    Letters' case and all marks between words are ignored. In scripts written without
+    blanks, such as Chinese, each character counts as a word. Items with fewer than ``words``
     words are passed over, since chance alone would find them. Null texts hold nothing.
     Rows that repeat, in texts or benchmark, give repeated results.
     """

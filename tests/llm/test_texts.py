@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (decontamination, language_id, packing, pii, repeated_text, simhash, token_files, tokens)
+from fleetlens.llm import (decontamination, language_id, packing, pii, repeated_text, simhash, token_files, tokens, word_hashes)
 from fleetlens.session import new_run_dir
 from tests.llm.helpers import ODD, SCHEMA, documents, words
 
@@ -111,6 +111,24 @@ def test_contaminated_documents(spark):
     assert decontamination.find_contaminated(documents(spark, texts), benchmark.limit(0)).isEmpty()
 
 
+def test_items_without_blanks_or_with_other_marks_are_found(spark):
+    chinese = "水在标准大气压下的沸点是多少摄氏度？"
+    thai = "เมืองหลวงของประเทศไทยคือที่ใด"
+    plain = """He said: "it's a well-known fact" - isn't it, that all of Zoë's co-workers left"""
+    typeset = "He said:\u00a0“it’s a well‑known fact”—isn’t it…that all of Zoë’s co‐wor\u00adkers left"
+    benchmark = spark.createDataFrame([("zh", chinese), ("th", thai), ("en", plain)], "item_id string, text string")
+    texts = [f"问题如下，{chinese}答案是一百。", f"คำถาม{thai}ครับ", f"«{typeset}»", "北京是中国的首都，也是一座有三千多年历史的城市。"]
+    found = decontamination.find_contaminated(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item, r.coverage, r.tiles) for r in found} == {(1, "zh", 1.0, 1), (2, "th", 1.0, 1), (3, "en", 1.0, 1)}
+
+
+def test_long_texts_are_cut_between_words():
+    for text in ("水的沸点" * 300_000, "naïve words, " * 100_000):
+        whole = np.concatenate([h for part in (text[:520_000], text[520_000:]) for h, _ in word_hashes.hash_words([part])])
+        (hashes, counts), = word_hashes.hash_words([text])
+        assert counts.tolist() == [len(hashes)] and (hashes == whole).all()
+
+
 # ------------------------------------------------------------------ personal data
 
 #: Made up for the test; none belongs to anyone.
