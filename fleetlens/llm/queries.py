@@ -88,10 +88,10 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches, by inner product in steps of 1/64, of each twentieth vector."""
     embeddings = table(spark, folder, "embeddings")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 1 << 22))
-    vectors = embeddings.where(usable).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int")).alias("vector")
-    )
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    too_large = F.raise_error(F.lit("a component in steps of 1/64 does not fit a long")).cast("long")
+    steps = lambda x: F.when(F.abs(x) < float(1 << 57), F.floor(x.cast("double") * 64)).otherwise(too_large)
+    vectors = embeddings.where(usable).select("vec_id", F.transform("embedding", steps).alias("vector"))
     return top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20, "vec_id", "vector")
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import top_k, url_rules, warc
+from fleetlens.llm import queries, top_k, url_rules, warc
 from fleetlens.llm.binary_files import read_files
 from fleetlens.session import new_run_dir
 
@@ -81,3 +81,20 @@ def test_top_k(spark, size):
     few = frame.where(F.col("vec_id") < 3)
     assert top_k.top_k(few, few, 7, "vec_id", "vector").count() == 6
     assert top_k.top_k(frame.limit(0), frame.limit(0), 7, "vec_id", "vector").isEmpty()
+
+
+def test_large_components_take_part(spark):
+    folder = new_run_dir(spark, "vectors")
+    rows = [(0, [1.0, 0.5]), (1, [2.0**22, 0.0]), (2, [-(2.0**40), 1.0]), (3, [3.0, 0.0]), (4, [float("inf"), 0.0]), (5, [None, 1.0]),
+            (6, [float("nan"), 1.0]), (20, [2.0**10, -1.0])]
+    write = lambda more, name: spark.createDataFrame(rows + more, "vec_id long, embedding array<float>").write.parquet(f"{folder}/{name}/embeddings.parquet")
+    write([], "fit")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in queries.nearest_vectors(spark, f"{folder}/fit").collect()}
+    assert got == {
+        (0, 1): (1, 2**34), (0, 2): (20, 2**22 - 2**11), (0, 3): (3, 3 * 2**12), (0, 4): (2, 2**11 - 2**52),
+        (20, 1): (1, 2**44), (20, 2): (3, 3 * 2**22), (20, 3): (0, 2**22 - 2**11), (20, 4): (2, -(2**62) - 2**12),
+    }
+    for name, large in (("score", 2.0**50), ("component", 2.0**60)):
+        write([(40, [large, 0.0])], name)
+        with pytest.raises(Exception, match="does not fit a long"):
+            queries.nearest_vectors(spark, f"{folder}/{name}").collect()
