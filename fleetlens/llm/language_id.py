@@ -1,8 +1,9 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
-Letters count, in lower case; all else is a gap between words. The model is a matrix of
-log-probabilities, languages by buckets, whose size does not depend on the data. It is
-broadcast, and each task scores its texts in blocks with numpy.
+Letters count, in lower case; all else is a gap between words. The model holds
+log-probabilities of the buckets that each language was seen to use, and one for all its
+others. It is broadcast, and each task scores its texts in blocks with numpy, one
+language after the other.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 BUCKETS = 1 << 16
 #: Texts of each language that the model is learned from, about; chosen by hash.
 TEXTS_PER_LANGUAGE = 3_000
-#: Languages that are told apart: the most frequent ones.
+#: Languages whose n-grams a task counts at once.
 LANGUAGES = 200
+#: Scores, of texts by languages, that are held at once.
+SCORES = 1 << 22
 #: Characters that are scored at once.
 BLOCK = 1 << 20
 #: Given where a text has no letter.
@@ -30,9 +33,21 @@ UNKNOWN = "und"
 @dataclass(frozen=True)
 class Model:
     languages: list[str]
-    #: Languages by buckets.
-    log_probability: np.ndarray
     log_prior: np.ndarray
+    #: Where the buckets of each language start and the last one's end.
+    starts: np.ndarray
+    buckets: np.ndarray
+    log_probability: np.ndarray
+    #: Log-probability of each other bucket, by language.
+    unseen: np.ndarray
+
+    def weights(self, language: int) -> np.ndarray:
+        """Log-probabilities of all buckets."""
+        own = slice(self.starts[language], self.starts[language + 1])
+        weights = np.full(BUCKETS, self.unseen[language])
+        weights[self.buckets[own]] = self.log_probability[own]
+        weights[0] = 0
+        return weights
 
 
 @lru_cache(maxsize=1)
@@ -74,37 +89,54 @@ def _buckets(codes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> Model:
-    """Learn from the rows that have a text and a language, at most about ``TEXTS_PER_LANGUAGE`` of each."""
+    """Learn every language that occurs with a text, from at most about ``TEXTS_PER_LANGUAGE`` texts of each."""
     rows = labelled.select(
         labelled[lang_column].alias("lang"), labelled[text_column].alias("text"), labelled[id_column].alias("id")
     ).where("lang is not null and text is not null")
-    seen = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    seen = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(seen)
     if not languages:
-        return Model([], np.zeros((0, BUCKETS)), np.zeros(0))
-    share = F.element_at(F.create_map(*(F.lit(x) for k, n in seen.items() for x in (k, min(1.0, TEXTS_PER_LANGUAGE / n)))), F.col("lang"))
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+        return Model([], *[np.zeros(0)] * 5)
+    shares = labelled.sparkSession.createDataFrame(
+        [(i, x, min(1.0, TEXTS_PER_LANGUAGE / seen[x])) for i, x in enumerate(languages)], "language int, lang string, share double"
+    )
+    chosen = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), BUCKETS), np.int64)
+        counts: dict[int, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for language, own in counts.items():
+                bucket = np.flatnonzero(own[1:]) + 1
+                columns = [np.full(len(bucket), language, np.int32), bucket.astype(np.int32), own[bucket]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["language", "bucket", "n"])
+            counts.clear()
+
         for batch in batches:
-            lang = [languages.index(x) for x in batch.column("lang").to_pylist()]
-            for numbers, starts, codes in _blocks(batch.column("text").to_pylist()):
-                owner = np.repeat([lang[i] for i in numbers], np.diff(np.append(starts, len(codes))))
-                for buckets in _buckets(codes):
-                    counts += np.bincount(owner * BUCKETS + buckets, minlength=counts.size).reshape(counts.shape)
-        counts[:, 0] = 0
-        lang, bucket = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(bucket), pa.array(counts[lang, bucket])], ["lang", "bucket", "n"])
-
-    total = chosen.mapInArrow(count, "lang long, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), BUCKETS))
-    counts[total["lang"].to_numpy(), total["bucket"].to_numpy()] = total["n"].to_numpy()
-    smooth = counts[:, 1:] + 0.5
-    log_probability = np.zeros((len(languages), BUCKETS), np.float32)
-    log_probability[:, 1:] = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+            texts: dict[int, list[str]] = {}
+            for language, text in zip(batch.column("language").to_pylist(), batch.column("text").to_pylist()):
+                texts.setdefault(language, []).append(text)
+            for language, own in texts.items():
+                if language not in counts and len(counts) == LANGUAGES:
+                    yield from counted()
+                total = counts.setdefault(language, np.zeros(BUCKETS, np.int64))
+                for _, _, codes in _blocks(own):
+                    for buckets in _buckets(codes):
+                        total += np.bincount(buckets, minlength=BUCKETS)
+        yield from counted()
+
+    found = chosen.select("language", "text").mapInArrow(count, "language int, bucket int, n long")
+    total = found.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    language, bucket, n = (total[c].to_numpy() for c in ("language", "bucket", "n"))
+    order = np.argsort(language, kind="stable")
+    language, bucket, n = language[order], bucket[order].astype(np.uint16), n[order]
+    # half an n-gram more in each bucket
+    size = np.bincount(language, n, len(languages)) + 0.5 * (BUCKETS - 1)
     prior = np.array([seen[x] for x in languages], float)
-    return Model(languages, log_probability, np.log(prior / prior.sum()))
+    return Model(
+        languages, np.log(prior / prior.sum()), np.searchsorted(language, np.arange(len(languages) + 1)), bucket,
+        np.log((n + 0.5) / size[language]).astype(np.float32), np.log(0.5 / size).astype(np.float32),
+    )
 
 
 def _predict(texts: list[str], model: Model) -> tuple[list[str], np.ndarray]:
@@ -112,8 +144,10 @@ def _predict(texts: list[str], model: Model) -> tuple[list[str], np.ndarray]:
     letters = np.zeros(len(texts), np.int64)
     for numbers, starts, codes in _blocks(texts):
         np.add.at(letters, numbers, np.add.reduceat(codes > 0, starts, dtype=np.int64))
-        for buckets in _buckets(codes):
-            for k, weights in enumerate(model.log_probability):
+        grams = list(_buckets(codes))
+        for k in range(len(model.languages)):
+            weights = model.weights(k)
+            for buckets in grams:
                 np.add.at(scores[:, k], numbers, np.add.reduceat(weights[buckets], starts, dtype=np.float64))
     if not model.languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -134,7 +168,8 @@ def identify(texts: DataFrame, model: Model, keep: list[Column], text_column: st
     kept = rows.columns[:-1]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        rows_at_once = max(1, SCORES // max(1, len(shared.value.languages)))
+        for batch in (b.slice(i, rows_at_once) for b in batches for i in range(0, b.num_rows, rows_at_once)):
             languages, scores = _predict([x or "" for x in batch.column(len(kept)).to_pylist()], shared.value)
             columns = [batch.column(i) for i in range(len(kept))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(languages, pa.string()), pa.array(scores)], [*kept, "lang_pred", "score"])

@@ -91,6 +91,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 and r.own == 0.5 for r in got)
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SCORES", 1000)
+    # invented languages, each with a letter of its own; the last ones are the rarest
+    text = lambda i: f"word {chr(0x4E00 + i) * 9} other"
+    rows = [(i, text(i), f"l{i:03}", "x", 1, "y", 0.5) for i in range(230) for _ in range(1 + (i < 200))]
+    model = language_id.learn(spark.createDataFrame(rows, SCHEMA))
+    got = language_id.identify(documents(spark, [text(i) for i in range(230)]), model, [F.col("doc_id")]).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == [f"l{i:03}" for i in range(230)]
+
+
 def test_no_text_to_learn_from(spark):
     model = language_id.learn(documents(spark, [None, None]))
     assert {r.lang_pred for r in language_id.identify(documents(spark, ["text", None]), model, []).collect()} == {"und"}
