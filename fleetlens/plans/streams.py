@@ -1,7 +1,7 @@
 """Streaming queries over stored logs, with state in the checkpoint.
 
-Each function reads the stored table as a stream, file by file, until all is consumed
-(``availableNow``), and returns what the sink received. Running again on the
+Each function but ``late_data_drop`` reads the stored table as a stream, file by file, until
+all is consumed (``availableNow``), and returns what the sink received. Running again on the
 same ``out`` folder resumes from the checkpoint and reads the files added since.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import ingest, windows
+from fleetlens.operators import ingest
+from fleetlens.operators.fleet_checks import late_drops
 from fleetlens.plans.landing import append_new, read_if_exists, run_batches
 from fleetlens.schemas import LINES, MESSAGE_KEY, MESSAGES
 from fleetlens.session import new_run_dir
@@ -75,24 +76,14 @@ def watermarked_stats_stream(spark: SparkSession, root: str, out: str | None = N
 
 
 def late_data_drop(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """What the watermark ignored: per window, readings counted versus all readings.
+    """What a watermark without delay ignores: per closed window, readings counted versus all readings.
 
-    The streaming windows close when the watermark passes them and later
-    rows are ignored; comparing with the batch windows over every good line
-    shows, per closed window, how many late readings were dropped.
+    A line comes too late for the windows that ended by the latest time that its source had
+    reached before it. The order of arrival is that of the line numbers, however the table is
+    split into files, so the stored lines are read at once and nothing is written to ``out``.
     """
-    out = out or new_run_dir(spark, "late_data_drop")
-    streamed = watermarked_stats_stream(spark, root, out)
     readings = ingest.good_lines(ingest.ingest_lenient(read_table(spark, root, "lines")))
-    closed = F.col("window_end") <= F.lit(readings.agg(F.max("ts")).first()[0])
-    everything = windows.sliding_stats(
-        readings, ["sensor", "metric"], "30 seconds", "10 seconds").filter(closed)
-    return (everything.join(streamed.select("sensor", "metric", "window_end",
-                                            F.col("n").alias("n_counted")),
-                            ["sensor", "metric", "window_end"], "left")
-            .select("sensor", "metric", "window_end", F.col("n").alias("n_all"),
-                    F.coalesce("n_counted", F.lit(0)).alias("n_counted"),
-                    (F.col("n") - F.coalesce("n_counted", F.lit(0))).alias("n_dropped")))
+    return late_drops(readings, ["sensor", "metric"], "30 seconds", "10 seconds")
 
 
 def _consume(spark: SparkSession, root: str, out: str, selector) -> DataFrame:

@@ -130,6 +130,30 @@ def test_repeated_lines_count_once_and_late_ones_are_dropped(spark):
     assert all(r.n_dropped >= 0 for r in got)
 
 
+def test_late_lines_are_dropped_however_the_table_is_split(spark):
+    from fleetlens.plans import streams
+
+    start = 1_777_852_800_000
+    seconds = {"a.log": [5, 100, 6, 95, 200], "b.log": [7, 300]}
+    rows = [(f"lab7-sensors-d1-SCD41-co2,{start + 1000 * s},500", source, n)
+            for source, own in seconds.items() for n, s in enumerate(own, 1)]
+    want = {}
+    for source, own in seconds.items():
+        for n, s in enumerate(own):
+            for end in range(s - s % 10 + 10, s - s % 10 + 40, 10):
+                if end <= 300:
+                    total = want.setdefault(end, [0, 0])
+                    total[0] += 1
+                    total[1] += end > max(own[:n], default=0)
+    for files in (1, 4):
+        out = new_run_dir(spark, "test_late_split")
+        spark.createDataFrame(rows[::-1], "line string, source string, line_no long").repartition(files) \
+            .write.parquet(f"{out}/lines.parquet")
+        got = streams.late_data_drop(spark, out).collect()
+        assert {int(r.window_end.timestamp()) - start // 1000: [r.n_all, r.n_counted] for r in got} == want
+        assert sum(r.n_dropped for r in got) == 4
+
+
 def test_streamed_mean_is_exact_once_a_huge_value_has_left():
     state = {}
     rows = [{"_ms": t, "value": v} for t, v in [(0, 1e300), (5, 20.12), (14, 20.13)]]
