@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlens.llm import decontamination, language_id, packing, pii, repeated_text, simhash, token_files, top_k, url_rules, warc
+from fleetlens.llm import copied_passages, decontamination, language_id, packing, pii, repeated_text, simhash, token_files, top_k, url_rules, warc
 from fleetlens.session import new_run_dir
 
 #: Host, start of path, verdict.
@@ -106,3 +106,10 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_text.remove_repeats(table(spark, folder, "documents"), 400, with_kept=False).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
     )
+
+
+def uncopied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from each document what windows of 50 words cover that an earlier document holds, and report what is left."""
+    return copied_passages.remove_copies(table(spark, folder, "documents"), 50).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256", "text"
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -127,3 +127,29 @@ def string_hashes(data: bytes, n: int) -> np.ndarray:
     powers = _powers_to(len(data) + 1)
     sums = np.append(np.uint64(0), np.cumsum((np.frombuffer(data, "u1") + np.uint64(1)) * powers[0, : len(data)]))
     return mixed((sums[n:] - sums[:-n]) * powers[1, : len(data) - n + 1])
+
+
+def range_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from begins and ends to hashes of the stretches of ``values`` between them."""
+    powers = _powers_to(len(values) + 1)
+    sums = np.append(np.uint64(0), np.cumsum((values + np.uint64(1)) * powers[0, : len(values)]))
+    return lambda begins, ends: mixed((sums[ends] - sums[begins]) * powers[1, begins])
+
+
+def spaced_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of each stretch of bytes without ASCII white space."""
+    own = np.frombuffer(data, "u1")
+    blank = np.ones(len(own) + 2, bool)
+    blank[1:-1] = (own == 32) | (own - 9 < 5)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2]
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        done += step
+    return values
