@@ -61,21 +61,18 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         found = [phrases(_word_hashes(data.as_py()), length) for data in batch.column("data")]
         own = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
         anchor, phrase, first, windows = np.concatenate(found).T
-        columns = [batch.column("id").take(own), batch.column("text_key").take(own), pa.array(anchor), pa.array(phrase)]
-        columns += [pa.array(first.astype(np.int32)), pa.array(windows.astype(np.int32))]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "anchor", "phrase", "first", "windows"])
+        columns = [pa.array(anchor), pa.array(phrase), pa.array(first.astype(np.int32)), pa.array(windows.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([batch.column("row").take(own), *columns], ["row", "anchor", "phrase", "first", "windows"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Hash and place of each window of the phrases listed."""
     for batch in batches:
-        for i, (data, listed) in enumerate(zip(batch.column("data"), batch.column("listed"))):
-            spans = np.array([[p["first"], p["windows"]] for p in listed.as_py()])
-            at = np.concatenate([np.arange(a, a + n) for a, n in spans.tolist()])
-            hashes = range_hashes(_word_hashes(data.as_py()))(at, at + length)
-            own = pa.array(np.full(len(at), i))
-            columns = [batch.column("id").take(own), batch.column("text_key").take(own), pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "window", "first"])
+        for i in np.flatnonzero(batch.column("places").is_valid()):
+            at = np.concatenate([np.arange(p["first"], p["first"] + p["windows"]) for p in batch.column("places")[i].as_py()])
+            hashes = range_hashes(_word_hashes(batch.column("data")[i].as_py()))(at, at + length)
+            own = batch.column("row").take(pa.array(np.full(len(at), i)))
+            yield pa.RecordBatch.from_arrays([own, pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32))], ["row", "window", "first"])
 
 
 def _without(data: bytes, factors: list[dict], length: int) -> tuple[int, int, int, str, bytes]:
@@ -96,10 +93,10 @@ def _without(data: bytes, factors: list[dict], length: int) -> tuple[int, int, i
 
 def _clean(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_without(d.as_py(), f.as_py() or [], length) for d, f in zip(batch.column("data"), batch.column("factors"))]
+        rows = [_without(d.as_py(), f.as_py() or [], length) for d, f in zip(batch.column("data"), batch.column("places"))]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_words", "n_removed", "n_spans", "kept_sha256", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column("row").field("id"), *columns], ["id", "n_words", "n_removed", "n_spans", "kept_sha256", "text"])
 
 
 def remove_copies(texts: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -111,32 +108,26 @@ def remove_copies(texts: DataFrame, length: int = 50, id_column: str = "doc_id",
     take words from each other; a row without an id stays whole and takes none from others.
     A long text needs about 50 times its size in memory.
     """
-    of_id = texts.select(texts[id_column].alias("id")).schema["id"].dataType.simpleString()
     text = F.coalesce(texts[text_column], F.lit(""))
-    rows = texts.select(texts[id_column].alias("id"), F.xxhash64(text).alias("text_key"), text.cast("binary").alias("data"))
-    own, places = f"id {of_id}, text_key long", F.struct("first", "windows")
-
-    found = cut(rows.mapInArrow(lambda b: _phrase_rows(b, length), f"{own}, anchor long, phrase long, first int, windows int"))
-    index = found.groupBy("anchor", "phrase").agg(F.min("id").alias("earliest"))
-    shared = index.groupBy("anchor").agg(F.min("earliest").alias("a"), F.max("earliest").alias("b")).where("a < b")
-    index = index.join(shared.select("anchor", F.lit(True).alias("shared")), "anchor", "left")
-    looked_up = cut(
-        found.join(index, ["anchor", "phrase"])
-        .withColumn("whole", F.col("earliest") < F.col("id"))
-        .where("whole or shared")
-        .select("id", "text_key", "first", "windows", "whole")
-    )
-
-    listed = looked_up.where("not whole").groupBy("id", "text_key").agg(F.collect_set(places).alias("listed"))
-    windows = cut(
-        rows.join(listed, ["id", "text_key"])
-        .select("id", "text_key", "data", "listed")
-        .mapInArrow(lambda b: _window_rows(b, length), f"{own}, window long, first int")
-    )
-    earliest = windows.groupBy("window").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    single = windows.join(earliest, "window").where("a < id").select("id", "text_key", "first", F.lit(1).alias("windows"))
-
-    factors = looked_up.where("whole").drop("whole").union(single).groupBy("id", "text_key").agg(F.collect_set(places).alias("factors"))
-    clean = rows.join(factors, ["id", "text_key"], "left").select("id", "data", "factors")
+    # nulls are equal within a structure, so every row has a key
+    rows = texts.select(F.struct(texts[id_column].alias("id"), F.xxhash64(text).alias("text")).alias("row"), text.cast("binary").alias("data"))
+    row = f"row {rows.schema['row'].dataType.simpleString()}"
+    own, places = F.col("row.id"), F.struct("first", "windows")
+
+    found = cut(rows.mapInArrow(lambda b: _phrase_rows(b, length), f"{row}, anchor long, phrase long, first int, windows int"))
+    shared = found.groupBy("anchor").agg(F.min(own).alias("a"), F.max(own).alias("b"), (F.min("phrase") != F.max("phrase")).alias("differ"))
+    found = cut(found.join(shared.where("a < b").drop("a", "b"), "anchor"))
+    index = found.groupBy("anchor", "phrase").agg(F.min(own).alias("earliest"))
+    found = cut(found.join(index, ["anchor", "phrase"]).select("row", "first", "windows", "differ", (F.col("earliest") < own).alias("whole")))
+
+    # The texts are dealt out by the same key both times, so they are shuffled once.
+    listed = found.where("differ and whole is not true").groupBy("row").agg(F.collect_set(places).alias("places"))
+    windows = rows.join(listed, "row", "left").mapInArrow(lambda b: _window_rows(b, length), f"{row}, window long, first int")
+    earliest = windows.groupBy("window").agg(F.min(own).alias("a"), F.max(own).alias("b")).where("a < b").select("window", "a")
+    single = windows.join(earliest, "window").where(F.col("a") < own).select("row", "first", F.lit(1).alias("windows"))
+    factors = found.where("whole").select("row", "first", "windows").union(single).groupBy("row").agg(F.collect_set(places).alias("places"))
+
+    of_id = rows.schema["row"].dataType["id"].dataType.simpleString()
     result = f"id {of_id}, n_words long, n_removed long, n_spans long, kept_sha256 string, text string"
-    return clean.mapInArrow(lambda b: _clean(b, length), result).withColumnRenamed("id", id_column)
+    clean = rows.join(factors, "row", "left").mapInArrow(lambda b: _clean(b, length), result)
+    return clean.withColumnRenamed("id", id_column)
