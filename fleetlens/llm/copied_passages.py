@@ -116,8 +116,9 @@ def remove_copies(texts: DataFrame, length: int = 50, id_column: str = "doc_id",
 
     found = cut(rows.mapInArrow(lambda b: _phrase_rows(b, length), f"{row}, anchor long, phrase long, first int, windows int"))
     shared = found.groupBy("anchor").agg(F.min(own).alias("a"), F.max(own).alias("b"), (F.min("phrase") != F.max("phrase")).alias("differ"))
-    found = cut(found.join(shared.where("a < b").drop("a", "b"), "anchor"))
-    index = found.groupBy("anchor", "phrase").agg(F.min(own).alias("earliest"))
+    # Tables that are read anew, not computed in the join, let Spark split a common anchor over several tasks.
+    found = cut(found.join(cut(shared.where("a < b").drop("a", "b")), "anchor"))
+    index = cut(found.groupBy("anchor", "phrase").agg(F.min(own).alias("earliest")))
     found = cut(found.join(index, ["anchor", "phrase"]).select("row", "first", "windows", "differ", (F.col("earliest") < own).alias("whole")))
 
     # The texts are dealt out by the same key both times, so they are shuffled once.
