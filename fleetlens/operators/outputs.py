@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import fixed2
@@ -69,12 +69,16 @@ def dynamic_topic_records(messages: DataFrame) -> DataFrame:
                            F.encode(F.col("value"), "UTF-8").alias("payload"))
 
 
+def alert_message() -> Column:
+    """Text of the alert of a proximity match, naming device and first time."""
+    return F.concat(F.lit(ALERT_PREFIX), F.col("device_id"), F.lit(ALERT_MIDDLE),
+                    epoch_ms(F.col("first_ts")).cast("string"))
+
+
 def occupancy_alerts(matches: DataFrame) -> DataFrame:
-    """One alert message per proximity match, naming device and first time."""
-    message = F.concat(F.lit(ALERT_PREFIX), F.col("device_id"), F.lit(ALERT_MIDDLE),
-                       epoch_ms(F.col("first_ts")).cast("string"))
+    """One alert message per proximity match."""
     return matches.select("device_id", "first_topic", "first_partition", "first_offset",
-                          message.alias("message"))
+                          alert_message().alias("message"))
 
 
 def flag_fanout(changes: DataFrame) -> DataFrame:

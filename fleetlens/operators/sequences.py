@@ -96,7 +96,8 @@ def trailing_mean(readings: DataFrame, keys: Sequence[str] = ("device_id", "sens
 def throttled_mean(readings: DataFrame, keys: Sequence[str] = ("device_id",),
                    tie_order: Sequence[str] = ("topic", "partition", "offset"),
                    gap_ms: int = 30_000, span_ms: int = 300_000, ts: str = "ts",
-                   value: str = "value", chunk_ms: int = HOUR_MS) -> DataFrame:
+                   value: str = "value", chunk_ms: int = HOUR_MS,
+                   context: str | None = None) -> DataFrame:
     """Trailing mean emitted at most once per ``gap_ms`` per key.
 
     ``readings`` should hold one series per key. Per key, in order of time
@@ -105,10 +106,15 @@ def throttled_mean(readings: DataFrame, keys: Sequence[str] = ("device_id",),
     emitted with its trailing mean and becomes the anchor. Nothing is
     emitted during silence. Adds ``n``, ``mean`` and ``payload`` (the mean with
     exactly two decimals).
+
+    To go on from an earlier emission, give the readings from that one on, and those of the span
+    before it marked in the boolean column ``context``: they only count in means.
     """
     if gap_ms > span_ms:
         raise ValueError("gap_ms must not exceed span_ms (chunks are at least span_ms long)")
     rows = _trailing(readings, keys, span_ms, ts, value, chunk_ms)
+    if context is not None:
+        rows = rows.filter(~F.col(context)).drop(context)
     emitted = throttle(rows, keys, ["_ms", *tie_order], gap_ms)
     return emitted.withColumn("payload", fixed2(F.col("mean"))).drop("_ms", "_chunk")
 

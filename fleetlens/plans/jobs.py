@@ -4,20 +4,18 @@ Every job takes ``(spark, root)`` plus an optional ``out`` folder; without
 one it works in a fresh folder below the cluster's checkpoint root. Inputs
 are the stored tables, read as file streams (``sources.replay``): a later run on
 the same ``out`` reads what was added since. They are landed exactly once
-(``plans.landing``). Window jobs keep their state as
-per-bucket partials that each micro-batch extends with its new readings;
-the other jobs compute their results from the landed tables with the batch
-operators, which are exact whatever the arrival order. Re-running a job on
-the same ``out`` folder resumes from its checkpoint: already landed records
-are skipped, and of the results only those that no earlier run delivered are
-published.
+(``plans.landing``). Jobs that compute results from them go on from where the
+run before stopped: of each device they look only at readings from the earliest
+new one on, and at the result before it; window jobs look only at windows with
+new readings, through per-bucket partials. What they deliver is a log of marked
+records (``plans.ledger``), in which a late reading shows as a correction or a
+withdrawal, never as an unmarked repeat.
 
 Each job returns the published rows, read back from its output table.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +25,9 @@ from fleetlens.functions.topics import dash_token
 from fleetlens.operators import actuator, calibration, ingest, outputs, relay, samples
 from fleetlens.operators import sequences, windows
 from fleetlens.plans import queries
-from fleetlens.plans.landing import (append, append_new, latest_version, new_rows,
-                                     read_batch_deltas, read_if_exists, run_batches,
-                                     write_batch_delta, write_version)
+from fleetlens.plans.landing import (append, append_new, latest_version, new_rows, read_if_exists,
+                                     read_versions, recorded, run_batches, write_version)
+from fleetlens.plans.ledger import FIRST, deliver, differences, in_force
 from fleetlens.schemas import COMMANDS, FRAMES, LINES, MESSAGE_KEY, MESSAGES, MQTT_LOG, READINGS, SAMPLES
 from fleetlens.session import new_run_dir
 from fleetlens.sources import broker
@@ -38,6 +36,14 @@ from fleetlens.sources.sinks import log_lines, publish_by_topic, with_event_date
 from fleetlens.sources.tables import read_table
 
 
+SERIES = ["sensor", "metric"]
+SOURCE_KEY = [f"source_{c}" for c in MESSAGE_KEY]
+# Per micro-batch and device, the earliest new reading.
+NEWS = "device_id string, since timestamp"
+# Folder of the occupancy alerts beside those of the broker's topics.
+ALERT_TOPIC = "occupancy-alerts"
+
+
 def _folder(spark: SparkSession, job: str, out: str | None) -> str:
     return out or new_run_dir(spark, job)
 
@@ -52,13 +58,12 @@ def _fresh(out: str) -> str:
 
 
 def _land_messages(spark: SparkSession, stream: DataFrame, out: str,
-                   partials_of=None) -> tuple[DataFrame, DataFrame]:
+                   news_of=None) -> tuple[DataFrame, DataFrame]:
     """Land readings and quarantined records of a message stream.
 
-    With ``partials_of``, each micro-batch also writes ``partials_of(new
-    readings)`` as a batch delta under ``partials``, before landing the
-    readings, so that window state grows incrementally and a re-executed
-    batch neither loses nor double counts it.
+    With ``news_of``, each micro-batch also records ``news_of(new readings)``
+    under ``news``, before landing the readings, so that a re-executed batch
+    neither loses nor double counts it.
     """
     readings_path, quarantine_path = f"{out}/readings", f"{out}/quarantine"
     keys = [*MESSAGE_KEY, "event_date"]
@@ -67,8 +72,8 @@ def _land_messages(spark: SparkSession, stream: DataFrame, out: str,
         classified = ingest.classify_messages(broker.dedup_messages(batch)).persist()
         good, bad = ingest.split_readings(classified)
         fresh = new_rows(spark, with_event_date(good), readings_path, keys, ["event_date"]).persist()
-        if partials_of is not None:
-            write_batch_delta(partials_of(fresh), f"{out}/partials", batch_id)
+        if news_of is not None:
+            write_version(news_of(fresh), f"{out}/news", batch_id)
         append(fresh, readings_path, ["event_date"])
         append_new(spark, with_event_date(bad, "timestamp"), quarantine_path, keys,
                    ["event_date"])
@@ -82,28 +87,50 @@ def _land_messages(spark: SparkSession, stream: DataFrame, out: str,
     return readings.select(*ingest.READING_COLUMNS), read_if_exists(spark, quarantine_path)
 
 
-def _undelivered(spark: SparkSession, records: DataFrame, delivered: str) -> DataFrame:
-    """The records that no earlier run delivered.
-
-    Whole rows are compared, as structures, in which nulls are equal.
-    """
-    earlier = read_if_exists(spark, delivered)
-    if earlier is None:
-        return records
-    row = F.struct(*records.columns).alias("_row")
-    return records.withColumn("_row", row).join(earlier.select(row), "_row", "left_anti").drop("_row")
+def _earliest(readings: DataFrame) -> DataFrame:
+    """Per device the time of its earliest reading here."""
+    return readings.groupBy("device_id").agg(F.min("ts").alias("since"))
 
 
-def _publish(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
-    """Write the current results to a new folder, and deliver to the topics those that are new.
+def _follow_devices(spark: SparkSession, out: str, schema: str, keys: list[str], results, reach_s: int = 0) -> DataFrame:
+    """Deliver what new readings of devices change, and return all records in force.
 
-    The topics' folders are also the record of what was delivered, so both are one write.
+    ``results(since, before)`` gives the records with ``ts`` from ``reach_s`` before each device's
+    ``since`` on, which is its earliest new reading; ``before`` holds the records in force earlier.
     """
-    run = _fresh(path)
-    write_table(records, f"{run}/table", mode="errorifexists")
-    result = spark.read.parquet(f"{run}/table")
-    publish_by_topic(_undelivered(spark, result, f"{path}/topics"), f"{path}/topics")
-    return result
+    log = f"{out}/published/topics"
+    news, done = recorded(spark, f"{out}/news"), recorded(spark, log)
+    if news and max(news) > max(done, default=-1):
+        since = _earliest(read_versions(spark, f"{out}/news", NEWS, max(done, default=None))
+                          .withColumnRenamed("since", "ts"))
+        known = in_force(spark, log, schema, keys).join(since, "device_id")
+        is_later = F.col("ts") >= F.col("since") - F.make_dt_interval(secs=F.lit(reach_s))
+        changes = differences(results(since, known.filter(~is_later)), known.filter(is_later).drop("since"), keys)
+        deliver(changes, log, max(news))
+    return in_force(spark, log, schema, keys)
+
+
+def _follow_windows(spark: SparkSession, out: str, schema: str, keys: list[str], size: str, slide: str,
+                    records_of) -> DataFrame:
+    """Deliver what new readings change in pooled windows, and return all records in force.
+
+    The window state is the table of bucket partials that each micro-batch extends. Only windows
+    that hold new readings are merged from it again.
+    """
+    log = f"{out}/published/topics"
+    news, done = recorded(spark, f"{out}/news"), recorded(spark, log)
+    if news and max(news) > max(done, default=-1):
+        fresh = windows.windows_from_partials(
+            read_versions(spark, f"{out}/news", after=max(done, default=None)), SERIES, size, slide)
+        touched = fresh.select(*SERIES, "window_end")
+        first = touched.agg(F.unix_micros(F.min("window_end"))).first()[0]
+        near = read_versions(spark, f"{out}/news").filter(
+            F.col("_bucket") >= F.lit((first or 0) - windows.duration_us(size)))
+        stats = (windows.windows_from_partials(near, SERIES, size, slide)
+                 .join(touched, [*SERIES, "window_end"], "left_semi"))
+        known = in_force(spark, log, schema, keys).join(touched, [*SERIES, "window_end"], "left_semi")
+        deliver(differences(records_of(stats), known, keys), log, max(news))
+    return in_force(spark, log, schema, keys)
 
 
 # ------------------------------------------------------------ broker jobs
@@ -118,39 +145,51 @@ def readings_ingest_job(spark: SparkSession, root: str, out: str | None = None)
 def window_stats_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pattern subscription, readings, pooled 5-minute statistics, per-topic publishing.
 
-    The window state is a table of per-bucket partials: every micro-batch
-    adds the partials of its new readings only, and the published windows
-    are merged from those partials, never from the readings themselves.
+    A window is delivered with the readings known when the job ran; those that come later
+    make a marked correction.
     """
     out = _folder(spark, "window_stats_job", out)
-    keys = ["sensor", "metric"]
     stream = stream_table(spark, root, "messages", MESSAGES)
     matched = stream.filter(broker.topic_full_match(F.col("topic"), broker.DEFAULT_TOPIC_PATTERN))
-    _land_messages(spark, matched, out, lambda fresh: windows.bucket_partials(fresh, keys))
-    partials = read_batch_deltas(spark, f"{out}/partials")
-    if partials is None:
-        partials = windows.bucket_partials(spark.createDataFrame([], READINGS), keys)
-    rows = outputs.stats_to_topics(windows.windows_from_partials(partials, keys))
-    result = _publish(spark, rows.withColumn("payload", F.encode(F.col("value"), "UTF-8")),
-                      f"{out}/published")
-    return result.select("topic", "window_end", "stat", "sensor", "metric", "value")
+    _land_messages(spark, matched, out, lambda fresh: windows.bucket_partials(fresh, SERIES))
+
+    def records(stats: DataFrame) -> DataFrame:
+        rows = outputs.stats_to_topics(stats)
+        return rows.withColumn("payload", F.encode(F.col("value"), "UTF-8"))
+
+    schema = ("topic string, window_end timestamp, stat string, sensor string, metric string, "
+              "value string, payload binary")
+    return _follow_windows(spark, out, schema, ["topic", "window_end"], "5 minutes", "30 seconds",
+                           records).drop("payload")
 
 
 def occupancy_alert_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Pattern subscription, readings, adjacent proximity hits, alert messages."""
+    """Pattern subscription, readings, adjacent proximity hits, alert messages.
+
+    A reading that comes late may lie between two hits, which withdraws their alert.
+    """
     out = _folder(spark, "occupancy_alert_job", out)
     stream = stream_table(spark, root, "messages", MESSAGES)
     matched = stream.filter(broker.topic_full_match(F.col("topic"), broker.DEFAULT_TOPIC_PATTERN))
-    readings, _ = _land_messages(spark, matched, out)
-    alerts = outputs.occupancy_alerts(queries._proximity_matches(readings))
-    run = _fresh(out)
-    write_table(alerts, f"{run}/alerts", mode="errorifexists")
-    result = spark.read.parquet(f"{run}/alerts")
-    write_table(_undelivered(spark, result, f"{out}/alerts"), f"{run}/new", mode="errorifexists")
-    new = spark.read.parquet(f"{run}/new")
-    log_lines(new)
-    write_table(new, f"{out}/alerts")
-    return result
+    readings, _ = _land_messages(spark, matched, out, _earliest)
+    horizon = queries.OCCUPANCY_HORIZON_MS // 1000
+    keys = ["first_topic", "first_partition", "first_offset"]
+
+    def alerts(since: DataFrame, _before: DataFrame) -> DataFrame:
+        near = readings.join(since, "device_id").filter(
+            F.col("ts") >= F.col("since") - F.make_dt_interval(secs=F.lit(horizon))).drop("since")
+        return queries._proximity_matches(near).select(
+            F.lit(ALERT_TOPIC).alias("topic"), "device_id", *keys, F.col("first_ts").alias("ts"),
+            outputs.alert_message().alias("message"))
+
+    schema = ("topic string, device_id string, first_topic string, first_partition int, "
+              "first_offset long, ts timestamp, message string")
+    told = recorded(spark, f"{out}/published/topics")
+    result = _follow_devices(spark, out, schema, keys, alerts, horizon)
+    new = read_versions(spark, f"{out}/published/topics", f"{schema}, kind string", max(told, default=None))
+    if new is not None:
+        log_lines(new.filter(F.col("kind") == FIRST))
+    return result.select("device_id", *keys, "message")
 
 
 def _series_topics(stream: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
@@ -170,29 +209,61 @@ def rolling_illumination_job(spark: SparkSession, root: str, out: str | None = N
     """Illumination and CO2 consumer: throttled trailing mean per device.
 
     One subscription covers the illumination and CO2 topics; the CO2
-    readings are landed for the threshold branch of the same consumer.
+    readings are landed for the threshold branch of the same consumer. A device's
+    throttle goes on from its last emission before the earliest new reading.
     """
     out = _folder(spark, "rolling_illumination_job", out)
     stream = _series_topics(stream_table(spark, root, "messages", MESSAGES), ILLUMINATION_AND_CO2)
-    readings, _ = _land_messages(spark, stream, out)
-    light = queries._series(readings, "BH1750", "illumination")
-    records = outputs.average_topic_records(sequences.throttled_mean(light))
-    return _publish(spark, records, f"{out}/published").select(
-        "topic", "device_id", "ts", "payload", "source_topic", "source_partition",
-        "source_offset")
+    light = lambda rows: queries._series(rows, "BH1750", "illumination")
+    readings, _ = _land_messages(spark, stream, out, lambda fresh: _earliest(light(fresh)))
+
+    def means(since: DataFrame, before: DataFrame) -> DataFrame:
+        last = before.groupBy("device_id").agg(F.max("ts").alias("_last"))
+        start = F.col("_last") - F.make_dt_interval(mins=F.lit(5))
+        rows = (light(readings).join(since.join(last, "device_id", "left"), "device_id")
+                .filter(F.col("_last").isNull() | (F.col("ts") >= start))
+                .withColumn("_context", F.coalesce(F.col("ts") < F.col("_last"), F.lit(False)))
+                .drop("since", "_last"))
+        return outputs.average_topic_records(sequences.throttled_mean(rows, context="_context"))
+
+    schema = ("topic string, device_id string, ts timestamp, payload binary, source_topic string, "
+              "source_partition int, source_offset long")
+    return _follow_devices(spark, out, schema, SOURCE_KEY, means).select(
+        "topic", "device_id", "ts", "payload", *SOURCE_KEY)
+
+
+def _deliver_flags(spark: SparkSession, root: str, out: str, to_actuators_only: bool = False) -> DataFrame:
+    """Land CO2 readings and deliver changes of their flags; returns the records in force.
+
+    A device's last change before its earliest new reading tells the flag that held there.
+    """
+    stream = _series_topics(stream_table(spark, root, "messages", MESSAGES), [("SCD41", "co2")])
+    co2 = lambda rows: queries._series(rows, "SCD41", "co2")
+    readings, _ = _land_messages(spark, stream, out, lambda fresh: _earliest(co2(fresh)))
+    order = ["ts", *MESSAGE_KEY]
+
+    def changes(since: DataFrame, before: DataFrame) -> DataFrame:
+        source = [F.col(f"source_{c}").alias(c) for c in MESSAGE_KEY]
+        state = F.struct("ts", *source, F.decode("payload", "UTF-8").alias("flag"))
+        held = before.groupBy("device_id").agg(F.max(state).alias("_held")).select("device_id", "_held.*")
+        rows = co2(readings).join(since, "device_id").filter(F.col("ts") >= F.col("since"))
+        flags = sequences.threshold_flag(rows, queries.CO2_THRESHOLD).select("device_id", *order, "flag")
+        found = sequences.value_changes(flags.unionByName(held), ["device_id"], order, "flag")
+        records = outputs.flag_fanout(found.join(since, "device_id").filter(F.col("ts") >= F.col("since")))
+        if to_actuators_only:
+            records = records.filter(F.col("topic").contains("-actuators-"))
+        return records.withColumn("device_id", dash_token(F.col("source_topic"), 2))
+
+    schema = ("topic string, source_topic string, source_partition int, source_offset long, "
+              "ts timestamp, payload binary, device_id string")
+    # Both records of a change are rows of one write, so they count together.
+    return _follow_devices(spark, out, schema, ["topic", *SOURCE_KEY], changes)
 
 
 def co2_threshold_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """CO2 flags, their changes per device, fanned out to report and actuator topics."""
     out = _folder(spark, "co2_threshold_job", out)
-    stream = _series_topics(stream_table(spark, root, "messages", MESSAGES), [("SCD41", "co2")])
-    readings, _ = _land_messages(spark, stream, out)
-    co2 = sequences.threshold_flag(queries._series(readings, "SCD41", "co2"),
-                                   queries.CO2_THRESHOLD)
-    changes = sequences.value_changes(co2, ["device_id"], ["ts", *MESSAGE_KEY], "flag")
-    # Both records of a change are rows of one write, so they commit together.
-    return _publish(spark, outputs.flag_fanout(changes), f"{out}/published").select(
-        "topic", "source_topic", "source_partition", "source_offset", "ts", "payload")
+    return _deliver_flags(spark, root, out).drop("device_id")
 
 
 def message_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -209,19 +280,17 @@ def message_dedup(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def short_window_stats_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Relay lines to 30-second summary lines on one output topic.
 
-    Rejected lines go to a reject table with their error; the window state is
-    a table of 10-second bucket partials grown by each micro-batch's new lines.
+    Rejected lines go to a reject table with their error. Lines that come after their window
+    was delivered make a marked correction.
     """
     out = _folder(spark, "short_window_stats_job", out)
     stream = stream_table(spark, root, "lines", LINES)
-    keys = ["sensor", "metric"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ingest.classify_lines(batch.distinct()).persist()
         fresh = new_rows(spark, ingest.good_lines(classified), f"{out}/readings",
                          ["source", "line_no"]).persist()
-        write_batch_delta(windows.bucket_partials(fresh, keys, "10 seconds"), f"{out}/partials",
-                          batch_id)
+        write_version(windows.bucket_partials(fresh, SERIES, "10 seconds"), f"{out}/news", batch_id)
         append(fresh, f"{out}/readings")
         append_new(spark, ingest.rejected_lines(classified), f"{out}/rejects",
                    ["source", "line_no"])
@@ -229,11 +298,9 @@ def short_window_stats_job(spark: SparkSession, root: str, out: str | None = Non
         classified.unpersist()
 
     run_batches(stream, handle, f"{out}/checkpoint/land")
-    partials = read_batch_deltas(spark, f"{out}/partials")
-    stats = windows.windows_from_partials(partials, keys, "30 seconds", "10 seconds")
-    records = outputs.fixed_topic_records(outputs.stats_summary_line(stats))
-    return _publish(spark, records, f"{out}/published").select(
-        "topic", "sensor", "metric", "window_end", "payload")
+    schema = "topic string, sensor string, metric string, window_end timestamp, payload binary"
+    return _follow_windows(spark, out, schema, [*SERIES, "window_end"], "30 seconds", "10 seconds",
+                           lambda stats: outputs.fixed_topic_records(outputs.stats_summary_line(stats)))
 
 
 # ------------------------------------------------------------- relay jobs
@@ -257,19 +324,21 @@ def mqtt_relay_job(spark: SparkSession, root: str, out: str | None = None) -> Da
 def co2_actuator_mode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each device's mode implied by its CO2 flag changes, sent to its actuator topic.
 
-    Changes that earlier runs sent are not sent again. The table of modes is merged
-    with that of the run before, the later change of a device winning.
+    The table of modes is merged device by device: those with new readings take the mode of
+    their last change in force, also where a late reading made an earlier one void.
     """
     out = _folder(spark, "co2_actuator_mode", out)
-    changes = queries.threshold_changes(spark, root)
-    sent = outputs.flag_fanout(changes).filter(F.col("topic").contains("-actuators-"))
-    publish_by_topic(_undelivered(spark, sent, f"{out}/topics"), f"{out}/topics")
-    modes = actuator.flag_mode(changes)
-    before = latest_version(spark, f"{out}/modes")
-    if before is not None:
-        latest = F.max(F.struct("ts", "flag", "mode")).alias("_last")
-        modes = modes.unionByName(before).groupBy("device_id").agg(latest).select("device_id", "_last.*")
-    write_version(modes, f"{out}/modes", time.time_ns())
+    sent = _deliver_flags(spark, root, out, to_actuators_only=True)
+    news, done = recorded(spark, f"{out}/news"), recorded(spark, f"{out}/modes")
+    if news and max(news) > max(done, default=-1):
+        touched = read_versions(spark, f"{out}/news", NEWS, max(done, default=None)).select("device_id").distinct()
+        changes = sent.join(touched, "device_id", "left_semi").select(
+            "device_id", "ts", F.decode("payload", "UTF-8").alias("flag"),
+            *[F.col(f"source_{c}").alias(c) for c in MESSAGE_KEY])
+        modes, before = actuator.flag_mode(changes), latest_version(spark, f"{out}/modes")
+        if before is not None:
+            modes = modes.unionByName(before.join(touched, "device_id", "left_anti"))
+        write_version(modes, f"{out}/modes", max(news))
     return latest_version(spark, f"{out}/modes").select("device_id", "ts", "flag", "mode")
 
 

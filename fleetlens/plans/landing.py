@@ -11,12 +11,14 @@ batch (a handful of values), so its cost follows the batch, not the table.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -58,37 +60,51 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
-def write_batch_delta(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's derived rows as a new attempt folder of that batch.
+def write_version(df: DataFrame, root: str, number: int, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to a folder of its own below ``root``, then record it under ``number``.
 
-    A re-executed batch writes another attempt; ``read_batch_deltas`` keeps
-    one attempt per batch, so derived state is counted once.
+    Only recorded folders count, so a stop during the write leaves nothing that anyone reads.
+    No folder is ever rewritten.
     """
-    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    path = f"{root}/version={number}/attempt=a{uuid.uuid4().hex}"
+    append(df, path, partition_by)
+    (df.sparkSession.createDataFrame([(number, path, time.time_ns())], "number long, path string, at long")
+     .coalesce(1).write.mode("append").parquet(f"{root}/_versions"))
 
 
-def read_batch_deltas(spark: SparkSession, path: str) -> DataFrame | None:
-    """All batch deltas under ``path``, one attempt per batch."""
-    deltas = read_if_exists(spark, path)
-    if deltas is None:
+def recorded(spark: SparkSession, root: str, after: int | None = None) -> dict[int, str]:
+    """Number and folder of the writes recorded below ``root``, in order.
+
+    A batch that was stopped and run again may have several. The first finished one counts:
+    a later one may miss rows that had already landed when it ran.
+    """
+    versions = read_if_exists(spark, f"{root}/_versions")
+    if versions is None:
+        return {}
+    first = versions.groupBy("number").agg(F.min_by("path", "at").alias("path"))
+    return {r.number: r.path for r in sorted(first.collect()) if after is None or r.number > after}
+
+
+def read_versions(spark: SparkSession, root: str, schema: StructType | str | None = None,
+                  after: int | None = None) -> DataFrame | None:
+    """Rows of all writes recorded below ``root`` with their ``version``; None if there are none.
+
+    With ``after`` only those of later numbers. A ``schema`` is needed where all may be empty.
+    """
+    paths = list(recorded(spark, root, after).values())
+    if not paths:
         return None
-    first = deltas.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return deltas.join(first, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        whole = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        reader = reader.schema(StructType([*whole.fields, StructField("version", LongType())]))
+    return reader.parquet(*paths).drop("attempt")
 
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The state table as last recorded below ``root``."""
-    versions = read_if_exists(spark, f"{root}/_versions")
-    last = None if versions is None else versions.agg(F.max_by("path", "number")).first()[0]
-    return None if last is None else spark.read.parquet(last)
-
-
-def write_version(state: DataFrame, root: str, number: int) -> None:
-    """Write a whole state table to a new folder, then record it; no version is ever rewritten."""
-    version = f"{root}/v{number:020d}-{uuid.uuid4().hex}"
-    state.write.parquet(version)
-    (state.sparkSession.createDataFrame([(number, version)], "number long, path string")
-     .write.mode("append").parquet(f"{root}/_versions"))
+    versions = recorded(spark, root)
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

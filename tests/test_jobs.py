@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import jobs, queries
-from fleetlens.plans.landing import read_if_exists
+from fleetlens.plans.landing import read_if_exists, read_versions, recorded
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import read_table
 
@@ -59,14 +59,60 @@ def test_relay_delivers_each_message_once(spark, sf0001):
         assert got.select("msg_id").distinct().count() == got.count()
 
 
-def test_only_new_results_are_delivered(spark, sf0001):
-    for job, delivered in ((jobs.co2_threshold_job, "published/topics"), (jobs.frame_publish_job, "topics"),
-                           (jobs.co2_actuator_mode, "topics")):
-        out = new_run_dir(spark, "test_new")
-        rows = sorted(map(str, job(spark, sf0001, out).collect()))
-        once = _delivered(spark, f"{out}/{delivered}").count()
-        assert sorted(map(str, job(spark, sf0001, out).collect())) == rows
-        assert once == _delivered(spark, f"{out}/{delivered}").count() > 0
+FOLLOWING = {
+    "rolling_illumination_job": ("messages", ["source_topic", "source_partition", "source_offset"]),
+    "co2_threshold_job": ("messages", ["topic", "source_topic", "source_partition", "source_offset"]),
+    "co2_actuator_mode": ("messages", ["topic", "source_topic", "source_partition", "source_offset"]),
+    "occupancy_alert_job": ("messages", ["first_topic", "first_partition", "first_offset"]),
+    "window_stats_job": ("messages", ["topic", "window_end"]),
+    "short_window_stats_job": ("lines", ["sensor", "metric", "window_end"]),
+}
+
+
+@pytest.mark.parametrize("name", FOLLOWING)
+def test_late_input_is_delivered_as_marked_changes(spark, sf0001, name):
+    """Input arrives in halves drawn at random, so the second run brings readings from before."""
+    table, keys = FOLLOWING[name]
+    job = getattr(jobs, name)
+    out = new_run_dir(spark, "test_late")
+    whole = sorted(map(str, job(spark, sf0001).collect()))
+    for part in (range(5), range(5, 10)):
+        _in_parts(spark, sf0001, table, f"{out}/tables", part)
+        found = sorted(map(str, job(spark, f"{out}/tables", f"{out}/job").collect()))
+    assert found == whole
+    log = read_versions(spark, f"{out}/job/published/topics")
+    kinds = {r.kind: r.n for r in log.groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    assert kinds.get("correction", 0) + kinds.get("withdrawn", 0) > 0 or name == "occupancy_alert_job"
+    # A key is first delivered once, or again after it was withdrawn.
+    steps = log.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("version", "kind"))).alias("s")).collect()
+    for row in steps:
+        kinds = [s.kind for s in row.s]
+        assert all((k == "first") == (i == 0 or kinds[i - 1] == "withdrawn") for i, k in enumerate(kinds)), kinds
+    again = log.count()
+    assert sorted(map(str, job(spark, f"{out}/tables", f"{out}/job").collect())) == whole
+    assert read_versions(spark, f"{out}/job/published/topics").count() == again
+
+
+def test_stopped_writes_do_not_count(spark, sf0001):
+    """What a stop leaves behind: state and deliveries that were written, in part, but not recorded."""
+    out = new_run_dir(spark, "test_stopped")
+    _in_parts(spark, sf0001, "messages", f"{out}/tables", range(6))
+    jobs.window_stats_job(spark, f"{out}/tables", f"{out}/job")
+    for root in ("news", "published/topics"):
+        for path in recorded(spark, f"{out}/job/{root}").values():
+            part = spark.read.parquet(path).limit(3)
+            part.write.parquet(f"{path.rsplit('/', 1)[0]}/attempt=a0")
+    _in_parts(spark, sf0001, "messages", f"{out}/tables", range(6, 10))
+    found = jobs.window_stats_job(spark, f"{out}/tables", f"{out}/job")
+    assert sorted(map(str, found.collect())) == sorted(map(str, jobs.window_stats_job(spark, sf0001).collect()))
+
+
+def test_only_new_messages_are_delivered(spark, sf0001):
+    out = new_run_dir(spark, "test_new")
+    rows = sorted(map(str, jobs.frame_publish_job(spark, sf0001, out).collect()))
+    once = _delivered(spark, f"{out}/topics").count()
+    assert sorted(map(str, jobs.frame_publish_job(spark, sf0001, out).collect())) == rows
+    assert once == _delivered(spark, f"{out}/topics").count() > 0
 
 
 def test_unreadable_table_is_an_error(spark):
