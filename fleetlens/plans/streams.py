@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import ingest
 from fleetlens.operators.fleet_checks import late_drops
-from fleetlens.plans.landing import append_new, read_if_exists, run_batches
-from fleetlens.schemas import LINES, MESSAGE_KEY, MESSAGES
+from fleetlens.plans.consumer_groups import consume
+from fleetlens.schemas import LINES, MESSAGES
 from fleetlens.session import new_run_dir
 from fleetlens.sources import broker
 from fleetlens.sources.replay import stream_table
@@ -86,27 +86,20 @@ def late_data_drop(spark: SparkSession, root: str, out: str | None = None) -> Da
     return late_drops(readings, ["sensor", "metric"], "30 seconds", "10 seconds")
 
 
-def _consume(spark: SparkSession, root: str, out: str, selector) -> DataFrame:
-    stream = selector(stream_table(spark, root, "messages", MESSAGES, 1))
-    target = f"{out}/records"
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        append_new(spark, broker.dedup_messages(batch), target, MESSAGE_KEY)
-
-    run_batches(stream, handle, f"{out}/checkpoint/consumer")
-    return spark.read.schema(MESSAGES).parquet(target)
-
-
 def source_topics(spark: SparkSession, root: str, out: str | None = None,
-                  topics=tuple(broker.DEFAULT_TOPICS)) -> DataFrame:
-    """Records of the named topics, consumed as a stream under one checkpoint."""
+                  topics=tuple(broker.DEFAULT_TOPICS), group: str = "illumination-and-co2") -> DataFrame:
+    """Records of the named topics, read as a stream by a consumer group.
+
+    Each group on the same ``out`` reads all records once and keeps its own position.
+    """
     out = out or new_run_dir(spark, "source_topics")
-    return _consume(spark, root, out, lambda s: s.filter(F.col("topic").isin(list(topics))))
+    return consume(stream_table(spark, root, "messages", MESSAGES),
+                   lambda s: s.filter(F.col("topic").isin(list(topics))), out, group)
 
 
 def source_topic_pattern(spark: SparkSession, root: str, out: str | None = None,
-                         pattern: str = broker.DEFAULT_TOPIC_PATTERN) -> DataFrame:
-    """Records of topics matching the pattern, consumed as a stream from the start."""
+                         pattern: str = broker.DEFAULT_TOPIC_PATTERN, group: str = "window-stats") -> DataFrame:
+    """Records of topics matching the pattern, read as a stream from the start by a consumer group."""
     out = out or new_run_dir(spark, "source_topic_pattern")
-    return _consume(spark, root, out,
-                    lambda s: s.filter(broker.topic_full_match(F.col("topic"), pattern)))
+    return consume(stream_table(spark, root, "messages", MESSAGES),
+                   lambda s: s.filter(broker.topic_full_match(F.col("topic"), pattern)), out, group)

@@ -11,9 +11,13 @@ from fleetlens.functions.time import epoch_ms
 from fleetlens.schemas import MESSAGE_KEY
 from fleetlens.sources.tables import distinct_records
 
-# Default subscriptions of the illumination and CO2 consumer.
+# Default subscriptions of the illumination and CO2 consumer, in each spelling that devices use.
 DEFAULT_TOPICS = ["lab7-sensors-d0000000-BH1750-illumination",
-                  "lab7-sensors-d0000000-SCD41-co2"]
+                  "lab7-sensors-d0000000-Bh1750-illumination",
+                  "lab7-sensors-d0000000-bh1750-illumination",
+                  "lab7-sensors-d0000000-SCD41-co2",
+                  "lab7-sensors-d0000000-Scd41-co2",
+                  "lab7-sensors-d0000000-scd41-co2"]
 
 # Default subscription pattern: lab7 series and flag topics, not analytics outputs.
 DEFAULT_TOPIC_PATTERN = "lab7-sensors-[^-]+-(?!analytics-).*"
