@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 GRAM = 3
+#: Rows whose results are returned together.
+AT_ONCE = 256
 RUN = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
 
@@ -173,14 +175,18 @@ def find_runs(texts: DataFrame, exponent: int = 4, shortest: int = 6, id_column:
     if exponent < 3 or shortest < 4:
         raise ValueError("exponent must be at least 3 and shortest at least 4")
 
+    def one(text: bytes) -> tuple[list[dict], bytes]:
+        words = text.split()
+        found = runs(words, exponent, shortest)
+        return [dict(zip(("start", "length", "period"), r)) for r in found], collapsed(words, found)
+
+    kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "period")]))
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [data.as_py().split() for data in batch.column("data")]
-            found = [runs(words, exponent, shortest) for words in own]
-            texts = [collapsed(words, f) for words, f in zip(own, found)]
-            listed = [[dict(zip(("start", "length", "period"), r)) for r in f] for f in found]
-            kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "period")]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(listed, kind), pa.array(texts, pa.string())], ["id", "runs", "collapsed"])
+        # the words of one text at a time are in memory, and the results of a few
+        for part in (batch.slice(i, AT_ONCE) for batch in batches for i in range(0, batch.num_rows, AT_ONCE)):
+            found, left = zip(*(one(data.as_py()) for data in part.column("data")))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, kind), pa.array(left, pa.string())], ["id", "runs", "collapsed"])
 
     rows = texts.select(texts[id_column].alias("id"), F.coalesce(texts[text_column], F.lit("")).cast("binary").alias("data"))
     of_id = rows.schema["id"].dataType.simpleString()
