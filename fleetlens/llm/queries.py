@@ -103,8 +103,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from all documents what strings of 400 bytes that occur twice cover, and report what is left."""
-    return repeated_text.remove_repeats(table(spark, folder, "documents"), 400, with_kept=False).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    return repeated_text.remove_repeats(table(spark, folder, "documents"), 400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
     )
 
 

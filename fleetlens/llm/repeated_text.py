@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from fleetlens.llm.components import cut
-from fleetlens.llm.word_hashes import string_hashes
+from fleetlens.llm.word_hashes import smallest, string_hashes
 
 GRAM = 24
 #: Windows of a text that are looked at together.
 BLOCK = 1 << 20
 #: An anchor with more occurrences is handled by aggregation.
-COMMON = 100_000
+COMMON = 20_000
 #: Bytes around anchors that a task sorts at once, if no anchor has more.
 AT_ONCE = 1 << 22
 
@@ -43,16 +43,6 @@ def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return count[number] > 1, is_first
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` values in a row."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[: len(values) - step], values[step:])
-        done += step
-    return values
-
-
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places and hashes of a text's anchors, and starts of windows that a block of it holds twice.
 
@@ -63,7 +53,7 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     for begin in range(0, len(data) - length + 1, BLOCK):
         part = data[begin : begin + BLOCK + length - 1]
         grams = string_hashes(part, GRAM)
-        least = _smallest(grams, length - GRAM + 1)
+        least = smallest(grams, length - GRAM + 1)
         is_anchor = np.zeros(len(grams), bool)
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         candidates = np.flatnonzero(grams <= least.max())
@@ -210,7 +200,8 @@ def remove_repeats(
     on what is left. Repeated rows repeat each other's text.
     """
     data = F.coalesce(texts[text_column], F.lit("")).cast("binary")
-    rows = texts.select(texts[id_column].alias("id"), F.unhex(F.md5(data)).alias("text_key"), data.alias("data"))
+    key = F.coalesce(F.unhex(F.md5(data)), F.lit(b""))  # never null, so that both joins read one shuffle of the texts
+    rows = texts.select(texts[id_column].alias("id"), key.alias("text_key"), data.alias("data"))
     once = rows.groupBy("text_key").agg(F.any_value("data").alias("data"), F.count("*").alias("copies"))
 
     marks = cut(rows.select("text_key", "data").mapInArrow(lambda b: _anchor_rows(b, length), "text_key binary, at long, anchor long"))
@@ -218,7 +209,7 @@ def remove_repeats(
     again = marks.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count("*").alias("n")).where("a != b")
     again = cut(again.select("anchor", (F.col("n") > common).alias("common")))
     by_text = marks.join(again, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("at", "anchor", "common")).alias("marks"))
-    parts = once.join(by_text, "text_key").select("text_key", "data", "marks").mapInArrow(
+    parts = once.join(by_text, "text_key").select("text_key", "data", "copies", "marks").mapInArrow(
         lambda b: _surroundings(b, length), "anchor long, common boolean, text_key binary, begin long, part binary"
     )
     near = parts.where("not common").repartition("anchor").sortWithinPartitions("anchor")
