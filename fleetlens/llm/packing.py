@@ -50,7 +50,7 @@ def cut(text_ends: np.ndarray, sentence_ends: np.ndarray, length: int) -> list[i
     # few places have another one exactly a power of two before them
     unpadded = np.zeros(len(places), bool)
     for size in shorter:
-        unpadded |= (places >= size) & (cost[places - size] >= 0)
+        unpadded |= (places >= size) & (cost[np.maximum(places - size, 0)] >= 0)
     best, start = {0: 0}, {}
     queue = deque([(0, 0)])  # value and place; values rise
     for at, price, has_shorter in zip(places.tolist(), (cost[places] + WINDOW).tolist(), unpadded.tolist()):
