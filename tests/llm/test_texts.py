@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -110,17 +111,55 @@ def test_no_text_to_learn_from(spark):
 
 def test_contaminated_documents(spark):
     item = words(60, 3).split()
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (7, None), (8, "too short"), (9, words(40, 4))], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (7, None), (8, "three short words"), (10, " - "), (9, words(40, 4))], "item_id long, text string")
     reordered = " ".join([*item[30:], words(20, 5), *item[:30]])
     changed = " ".join("changed" if i % 20 == 10 else w for i, w in enumerate(item))
     marks = ", ".join(item).upper()
     clean = [words(400, 6), " ".join(item[:20]) + words(50, 7), *ODD]
-    texts = [f"{words(50, 8)} {t} {words(50, 9)}" for t in (" ".join(item), reordered, changed, marks)] + clean
+    texts = [f"{words(50, 8)} {t} {words(50, 9)}" for t in (" ".join(item), reordered, changed, marks, "Three short words!")] + clean
     found = decontamination.find_contaminated(documents(spark, texts), benchmark).collect()
-    assert {r.doc_id: (r.item, r.tiles) for r in found} == {1: ("7", 1), 2: ("7", 2), 3: ("7", 4), 4: ("7", 1)}
+    assert {r.doc_id: (r.item, r.tiles) for r in found} == {1: ("7", 1), 2: ("7", 2), 3: ("7", 4), 4: ("7", 1), 5: ("8", 1)}
     assert decontamination.find_contaminated(documents(spark, texts), benchmark.limit(0)).isEmpty()
 
 
+def plain_tiles(text: list[str], item: list[str], words: int) -> tuple[int, int]:
+    """Tiles and words covered when every pair of places is compared for each tile."""
+    in_text, in_item, tiles = [False] * len(text), [False] * len(item), 0
+    while True:
+        best = (words - 1, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n] and not in_text[a + n] and not in_item[b + n]:
+                    n += 1
+                if n > best[0]:
+                    best = (n, a, b)
+        n, a, b = best
+        if n < words:
+            return tiles, sum(in_item)
+        in_text[a : a + n] = in_item[b : b + n] = [True] * n
+        tiles += 1
+
+
+def test_tiles_agree_with_a_plain_search(monkeypatch):
+    rng = random.Random(11)
+    for pairs in (7, 1 << 21):
+        monkeypatch.setattr(decontamination, "PAIRS", pairs)
+        for _ in range(150):
+            letters = rng.choice(["ab", "abcd", "abcdefghijkl"])
+            item, text = (rng.choices(letters, k=rng.randint(3, n)) for n in (25, 60))
+            text[5:5] = item[rng.randint(0, 10) :] + item[:12]
+            [index] = decontamination.index_items(["x"], [" ".join(item)], 3).values()
+            found = [decontamination.tile(m[:, 2:], 3, len(item)) for m in decontamination.shared_runs([" ".join(text)], index, 3)]
+            assert [f[1] for f in found or [(0, 0)]] == [plain_tiles(text, item, 3)[1]]
+
+
+def test_a_very_long_text_of_one_word(spark):
+    item = "same " * 60
+    found = decontamination.find_contaminated(documents(spark, ["same " * 1_800_000]), spark.createDataFrame([("x", item)], "item_id string, text string"))
+    assert [(r.item, r.coverage, r.tiles) for r in found.collect()] == [("x", 1.0, 1)]
+
+
 def test_items_without_blanks_or_with_other_marks_are_found(spark):
     chinese = "水在标准大气压下的沸点是多少摄氏度？"
     thai = "เมืองหลวงของประเทศไทยคือที่ใด"
