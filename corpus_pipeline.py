@@ -21,9 +21,10 @@ LEAST_SURE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents without a letter or a sure language; the others get the identified one as ``lang``."""
     model = language_id.learn(docs)
-    found = language_id.identify(docs, model, [F.col(c) for c in docs.columns])
+    # the document stays in one column, so that its own columns may have any name
+    found = language_id.identify(docs, model, [F.struct(*docs.columns).alias("document")])
     sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SURE))
-    return sure.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return sure.select(F.col("document").withField("lang", F.col("lang_pred")).alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +41,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The kind of data stands in place of each piece of personal data; ``n_chars`` follows the text."""
-    found = docs.withColumn("_spans", pii.all_spans(F.coalesce("text", F.lit(""))))
-    clean = found.withColumn("text", pii.redacted(F.col("text"), F.col("_spans")))
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("document"), pii.all_spans(F.coalesce("text", F.lit(""))).alias("spans"))
+    clean = found.select(F.col("document").withField("text", pii.redacted(F.col("document.text"), F.col("spans"))).alias("document"))
+    return clean.select("document.*").withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
