@@ -89,12 +89,20 @@ def windows_from_partials(partials: DataFrame, keys: Sequence[str], size: str =
     Each bucket partial is expanded into the ``size / slide`` windows that
     contain it and merged; returns ``*keys, window_end, n, avg, min, max``.
     """
+    return _merged(_into_windows(partials, keys, size, slide), keys)
+
+
+def _into_windows(partials: DataFrame, keys: Sequence[str], size: str, slide: str) -> DataFrame:
+    """Each bucket partial once for each window that contains it; ``_end`` is the window's end."""
     size_us, slide_us = duration_us(size), duration_us(slide)
     per_window = size_us // slide_us
     ends = F.sequence(F.col("_bucket") + F.lit(slide_us),
                       F.col("_bucket") + F.lit(per_window * slide_us), F.lit(slide_us))
-    expanded = partials.select(*keys, F.explode(ends).alias("_end"), "_m_sx", "_m_nx", "_m_sd",
-                               "_m_n", "_lo", "_hi", "_nz", "_pz")
+    return partials.select(*keys, F.explode(ends).alias("_end"), "_m_sx", "_m_nx", "_m_sd",
+                           "_m_n", "_lo", "_hi", "_nz", "_pz")
+
+
+def _merged(expanded: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (expanded.groupBy(*keys, "_end")
             .agg(*merge_mean_parts(), *_merge_extreme_parts())
             .select(*keys, F.timestamp_micros(F.col("_end")).alias("window_end"),
@@ -102,6 +110,28 @@ def windows_from_partials(partials: DataFrame, keys: Sequence[str], size: str =
                     exact_mean().alias("avg"), *_final_extremes()))
 
 
+def stats_with_corrections(readings: DataFrame, reached: str, keys: Sequence[str], size: str = "5 minutes",
+                           slide: str = "30 seconds") -> DataFrame:
+    """Sliding statistics as known when each window closed, and again where readings came later.
+
+    ``reached`` is the latest time that a reading's source had sent before it. The reading is late
+    for windows that ended by then. ``kind`` is 'first' for statistics over readings that are not
+    late, if there are any, and 'correction' for those over all, if any is late.
+    """
+    slide_us = duration_us(slide)
+    micros = F.unix_micros(reached)
+    # Where nothing ended between the reading and what was reached, all readings of a bucket are alike.
+    closed = F.when(micros - F.pmod(micros, F.lit(slide_us)) > F.unix_micros("ts"),
+                    F.least(micros - F.pmod(micros, F.lit(slide_us)), F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(slide_us)) + duration_us(size)))
+    partials = bucket_partials(readings.withColumn("_closed", closed), [*keys, "_closed"], slide)
+    windows = _into_windows(partials, [*keys, "_closed"], size, slide)
+    is_late = F.coalesce(F.col("_end") <= F.col("_closed"), F.lit(False))
+    corrected = windows.filter(is_late).select(*keys, "_end").distinct()
+    first = _merged(windows.filter(~is_late), keys).withColumn("kind", F.lit("first"))
+    again = _merged(windows.join(corrected, [*keys, "_end"], "left_semi"), keys).withColumn("kind", F.lit("correction"))
+    return first.unionByName(again).select(*keys, "window_end", "kind", "n", "avg", "min", "max")
+
+
 def sliding_stats(readings: DataFrame, keys: Sequence[str], size: str = "5 minutes",
                   slide: str = "30 seconds", ts: str = "ts",
                   value: str = "value") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.topics import dash_token
-from fleetlens.operators import actuator, calibration, ingest, outputs, relay, samples
+from fleetlens.operators import actuator, calibration, fleet_checks, ingest, outputs, relay, samples
 from fleetlens.operators import sequences, windows
 from fleetlens.plans import queries
 from fleetlens.plans.landing import (append, append_new, latest_version, new_rows, read_if_exists,
@@ -163,6 +163,25 @@ def window_stats_job(spark: SparkSession, root: str, out: str | None = None) ->
                            records).drop("payload")
 
 
+def window_corrections_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Five-minute statistics as known when each window closed, and corrections by late readings.
+
+    A reading is late for a window if its topic's partition had already sent one from after the
+    window's end. New input may change what counts as late, so each run with new input writes
+    the whole table as a new version, which replaces the one before once it is finished.
+    """
+    out = _folder(spark, "window_corrections_job", out)
+    readings, _ = _land_messages(spark, stream_table(spark, root, "messages", MESSAGES), out,
+                                 lambda fresh: fresh.groupBy().agg(F.count("*").alias("n")))
+    news, done = recorded(spark, f"{out}/news"), recorded(spark, f"{out}/stats")
+    if not done or max(news, default=-1) > max(done):
+        reached = sequences.running_max(readings, ["topic", "partition"], F.col("offset"), F.col("ts"),
+                                        fleet_checks.OFFSETS, "_reached")
+        stats = windows.stats_with_corrections(reached, "_reached", SERIES)
+        write_version(stats, f"{out}/stats", max(news, default=0))
+    return latest_version(spark, f"{out}/stats")
+
+
 def occupancy_alert_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pattern subscription, readings, adjacent proximity hits, alert messages.
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import jobs, queries
+from fleetlens.plans import history, jobs, queries
 from fleetlens.plans.landing import read_if_exists, read_versions, recorded
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import read_table
@@ -93,6 +93,27 @@ def test_late_input_is_delivered_as_marked_changes(spark, sf0001, name):
     assert read_versions(spark, f"{out}/job/published/topics").count() == again
 
 
+def test_corrections_are_those_of_one_run(spark, sf0001):
+    out = new_run_dir(spark, "test_corrections")
+    for part in (range(5), range(5, 10)):
+        _in_parts(spark, sf0001, "messages", f"{out}/tables", part)
+        found = jobs.window_corrections_job(spark, f"{out}/tables", f"{out}/job")
+    assert sorted(map(str, found.collect())) == sorted(map(str, jobs.window_corrections_job(spark, sf0001).collect()))
+
+
+def test_history_takes_in_new_input_of_every_feed(spark, sf0001):
+    out = new_run_dir(spark, "test_history")
+    whole = sorted(map(str, history.readings_history_job(spark, sf0001).collect()))
+    for part in (range(5), range(4, 10)):  # some rows come twice
+        for table in ("messages", "lines", "mqtt_log"):
+            _in_parts(spark, sf0001, table, f"{out}/tables", part)
+        found = history.readings_history_job(spark, f"{out}/tables", f"{out}/job")
+    assert sorted(map(str, found.collect())) == whole
+    again = history.readings_history_job(spark, f"{out}/tables", f"{out}/job")
+    assert sorted(map(str, again.collect())) == whole
+    assert all(r.in_broker or r.in_file or r.in_relay for r in again.collect())
+
+
 def test_stopped_writes_do_not_count(spark, sf0001):
     """What a stop leaves behind: state and deliveries that were written, in part, but not recorded."""
     out = new_run_dir(spark, "test_stopped")
