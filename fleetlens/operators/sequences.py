@@ -59,8 +59,9 @@ def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, v
     grows with the density of a series. Instead two running frames are
     evaluated incrementally, everything up to the row (peers included) and
     everything older than the span, and subtracted. Counts and decimal sums
-    are exact, so the difference is exact too; the double sum is only the
-    fallback for values beyond the decimal range.
+    are exact, so the difference is exact too. Values beyond the decimal range
+    are not subtracted, since a huge one would take smaller ones with it: they are
+    rare and kept in a list, from which each row adds up those within its span.
     """
     if chunk_ms < span_ms:
         raise ValueError("chunk_ms must be at least span_ms")
@@ -72,14 +73,18 @@ def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, v
     older = ordered.rangeBetween(Window.unboundedPreceding, -(span_ms + 1))
     v = F.col(value)
     exact = exact_value(v)
-    parts = {"sx": F.sum(exact), "nx": F.count(exact), "sd": F.sum(v), "n": F.count(v)}
+    parts = {"sx": F.sum(exact), "nx": F.count(exact), "n": F.count(v)}
     spans = [(agg.over(upto) - F.coalesce(agg.over(older), F.lit(0))).alias(f"_m_{name}")
              for name, agg in parts.items()]
-    return (both.select("*", *spans)
+    beyond = F.when(exact.isNull() & v.isNotNull(), F.struct("_ms", v.alias("v")))
+    inside = F.filter("_beyond", lambda x: x["_ms"] >= F.col("_ms") - F.lit(span_ms))
+    total = F.aggregate(inside, F.coalesce(F.col("_m_sx").cast("double"), F.lit(0.0)), lambda s, x: s + x["v"])
+    return (both.select("*", *spans, F.collect_list(beyond).over(upto).alias("_beyond"))
+            .withColumn("_m_sd", total)
             .withColumn("n", F.col("_m_n"))
             .withColumn("mean", exact_mean())
             .filter(F.col("_own"))
-            .drop("_own", "_m_sx", "_m_nx", "_m_sd", "_m_n"))
+            .drop("_own", "_m_sx", "_m_nx", "_m_sd", "_m_n", "_beyond"))
 
 
 def trailing_mean(readings: DataFrame, keys: Sequence[str] = ("device_id", "sensor", "metric"),

@@ -43,6 +43,17 @@ def uncommitted(records: DataFrame, committed: DataFrame | None) -> DataFrame:
             .select(*records.columns))
 
 
+def offsets_of(records: DataFrame) -> DataFrame:
+    """The bitmaps of the records' offsets."""
+    return _with_place(records).groupBy(*_PLACE).agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+
+
+def committed_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The bitmaps recorded below ``root`` by batches before this one."""
+    committed = read_versions(spark, root, _COMMITTED)
+    return None if committed is None else committed.filter(F.col("version") < batch_id).drop("version")
+
+
 def consume(stream: DataFrame, select: Callable[[DataFrame], DataFrame], out: str, group: str) -> DataFrame:
     """Read what is new to ``group``; returns all records that it has read so far.
 
@@ -53,13 +64,10 @@ def consume(stream: DataFrame, select: Callable[[DataFrame], DataFrame], out: st
     home = f"{out}/groups/{group}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        committed = read_versions(spark, f"{home}/offsets", _COMMITTED)
-        if committed is not None:
-            committed = committed.filter(F.col("version") < batch_id)
+        committed = committed_before(spark, f"{home}/offsets", batch_id)
         new = uncommitted(broker.dedup_messages(batch), committed).persist()
         write_version(new, f"{home}/records", batch_id)
-        bits = _with_place(new).groupBy(*_PLACE).agg(F.bitmap_construct_agg("_bit").alias("_bits"))
-        write_version(bits, f"{home}/offsets", batch_id)
+        write_version(offsets_of(new), f"{home}/offsets", batch_id)
         new.unpersist()
 
     run_batches(select(stream), handle, f"{home}/checkpoint")

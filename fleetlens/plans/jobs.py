@@ -16,6 +16,7 @@ Each job returns the published rows, read back from its output table.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from fleetlens.functions.topics import dash_token
 from fleetlens.operators import actuator, calibration, fleet_checks, ingest, outputs, relay, samples
 from fleetlens.operators import sequences, windows
 from fleetlens.plans import queries
+from fleetlens.plans.consumer_groups import committed_before, offsets_of, uncommitted
 from fleetlens.plans.landing import (append, append_new, latest_version, new_rows, read_if_exists,
                                      read_versions, recorded, run_batches, write_version)
 from fleetlens.plans.ledger import FIRST, deliver, differences, in_force
@@ -406,14 +408,25 @@ def frame_calibration_job(spark: SparkSession, root: str, out: str | None = None
 
 
 def _publish_cycles(spark: SparkSession, stream: DataFrame, to_messages, out: str) -> DataFrame:
-    """Deliver the messages of new cycles; the topics' folders tell which cycles were delivered."""
-    published = f"{out}/topics"
+    """Deliver the messages of new cycles, each batch as one recorded write.
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        publish_by_topic(new_rows(spark, to_messages(batch), published, ["seq", "topic"]), published)
+    The numbers of delivered cycles are kept as bitmaps, so a batch is never compared with all
+    messages that were published.
+    """
+    published, cycles = f"{out}/topics", f"{out}/cycles"
+    columns = stream.columns
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumns({"topic": F.lit("cycles"), "partition": F.lit(0), "offset": F.col("seq")})
+        new = uncommitted(numbered, committed_before(spark, cycles, batch_id)).persist()
+        deliver(to_messages(new.select(*columns)), published, batch_id)
+        write_version(offsets_of(new), cycles, batch_id)
+        new.unpersist()
 
     run_batches(stream, handle, f"{out}/checkpoint/publish")
-    return spark.read.parquet(published).select("seq", "topic", "device_id", "ts", "payload")
+    schema = "seq long, topic string, device_id string, ts timestamp, payload string"
+    messages = read_versions(spark, published, schema)
+    return spark.createDataFrame([], schema) if messages is None else messages.drop("version")
 
 
 def sample_publish_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -450,35 +463,33 @@ def stats_split(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return outputs.stats_stream_column(written).select("topic", "window_end", "stream", "value")
 
 
+def _publish_whole(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
+    """Write records to one folder per topic, all or nothing, and read back what counts."""
+    deliver(records, f"{out}/topics", time.time_ns())
+    return latest_version(spark, f"{out}/topics", records.schema).select(*records.columns)
+
+
 def sink_dynamic_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Analytics payloads written to one folder per topic, in one pass."""
-    out = _fresh(_folder(spark, "sink_dynamic_topic", out))
-    records = outputs.dynamic_topic_records(queries.stats_to_topics(spark, root))
-    publish_by_topic(records, f"{out}/topics")
-    return spark.read.parquet(f"{out}/topics").select("topic", "window_end", "payload")
+    out = _folder(spark, "sink_dynamic_topic", out)
+    return _publish_whole(spark, outputs.dynamic_topic_records(queries.stats_to_topics(spark, root)), out)
 
 
 def sink_fixed_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Summary lines written to the one fixed output topic folder."""
-    out = _fresh(_folder(spark, "sink_fixed_topic", out))
-    records = queries.sink_fixed_topic(spark, root)
-    publish_by_topic(records, f"{out}/topics")
-    return spark.read.parquet(f"{out}/topics").select(
-        "topic", "sensor", "metric", "window_end", "payload")
+    return _publish_whole(spark, queries.sink_fixed_topic(spark, root), _folder(spark, "sink_fixed_topic", out))
 
 
 def sink_fanout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Both records of every CO2 flag change, written in the same commit."""
-    out = _fresh(_folder(spark, "sink_fanout", out))
-    records = queries.sink_fanout(spark, root)
-    publish_by_topic(records, f"{out}/topics")
-    return spark.read.parquet(f"{out}/topics").select(
-        "topic", "source_topic", "source_partition", "source_offset", "ts", "payload")
+    return _publish_whole(spark, queries.sink_fanout(spark, root), _folder(spark, "sink_fanout", out))
 
 
 def sink_console(spark: SparkSession, root: str) -> DataFrame:
     """Occupancy alert lines, printed on the executors."""
-    lines = queries.sink_console(spark, root)
+    out = new_run_dir(spark, "sink_console")
+    write_table(queries.sink_console(spark, root), f"{out}/lines", mode="errorifexists")
+    lines = spark.read.parquet(f"{out}/lines")
     log_lines(lines)
     return lines
 

@@ -101,10 +101,11 @@ def read_versions(spark: SparkSession, root: str, schema: StructType | str | Non
     return reader.parquet(*paths).drop("attempt")
 
 
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The state table as last recorded below ``root``."""
+def latest_version(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """The state table as last recorded below ``root``; a ``schema`` is needed where it may be empty."""
     versions = recorded(spark, root)
-    return spark.read.parquet(versions[max(versions)]) if versions else None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(versions[max(versions)]) if versions else None
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

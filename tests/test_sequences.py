@@ -167,3 +167,10 @@ def test_silences(spark):
                  for r in sequences.silences(df, ["device_id"], 300).collect())
     assert got == [("a", 300, False, 301.0), ("a", 601, False, 5 * hour - 601.0),
                    ("b", 10, False, 4 * hour - 10.0), ("b", 4 * hour, True, 1.0 * hour)]
+
+
+def test_a_huge_value_leaves_no_trace_once_it_has_left(spark):
+    rows = [("d1", "S", "m", at(0), 1e25), ("d1", "S", "m", at(250), 3.0), ("d1", "S", "m", at(400), 1e-12), ("d1", "S", "m", at(800), 1e-12)]
+    df = spark.createDataFrame(rows, "device_id string, sensor string, metric string, ts timestamp, value double")
+    means = {r.ts.timestamp() - at(0).timestamp(): r.mean for r in sequences.trailing_mean(df).collect()}
+    assert means == {0: 1e25, 250: (1e25 + 3) / 2, 400: (3 + 1e-12) / 2, 800: 1e-12}
