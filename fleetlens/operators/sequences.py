@@ -51,6 +51,24 @@ def _copy_into_neighbour(df: DataFrame, is_copied: Column, shift_ms: int) -> Dat
             .drop("_copy"))
 
 
+def with_surroundings(df: DataFrame, ts: str = "ts", back_ms: int = 0, ahead_ms: int = 0,
+                      chunk_ms: int = HOUR_MS) -> DataFrame:
+    """Rows with their time ``_ms`` and ``_chunk``; each chunk also gets the rows around it.
+
+    Those reach ``back_ms`` before and ``ahead_ms`` after the chunk, and ``_own`` is false for them,
+    so that frames of that reach are whole within ``(key, _chunk)``.
+    """
+    if chunk_ms < max(back_ms, ahead_ms):
+        raise ValueError("chunk_ms must be at least as long as the reach")
+    base = _with_chunk(df, ts, chunk_ms)
+    into_next = F.when(F.col("_ms") >= F.col("_chunk") + F.lit(chunk_ms - back_ms), F.lit(1))
+    into_previous = F.when(F.col("_ms") < F.col("_chunk") + F.lit(ahead_ms), F.lit(-1))
+    return (base.withColumn("_shift", F.explode(F.array_compact(F.array(F.lit(0), into_next, into_previous))))
+            .withColumn("_own", F.col("_shift") == 0)
+            .withColumn("_chunk", F.col("_chunk") + F.col("_shift") * F.lit(chunk_ms))
+            .drop("_shift"))
+
+
 def _trailing(readings: DataFrame, keys: Sequence[str], span_ms: int, ts: str, value: str,
               chunk_ms: int) -> DataFrame:
     """Rows with ``n`` and ``mean`` over ``[ts - span, ts]``, keeping ``_ms``/``_chunk``.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.topics import is_reading_topic
 from fleetlens.operators import ingest, relay
-from fleetlens.plans.landing import read_versions, run_batches, write_version
+from fleetlens.plans.landing import read_dates, run_batches, write_dates
 from fleetlens.schemas import LINES, MESSAGES, MQTT_LOG
 from fleetlens.session import new_run_dir
 from fleetlens.sources.replay import stream_table
@@ -46,27 +46,14 @@ def merged(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*READING).agg(*[F.bool_or(f).alias(f) for f in FEEDS])
 
 
-def _stored(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows of each date's last version. Versions of a date are folders, so older ones are not read."""
-    versions = read_versions(spark, root, _SCHEMA)
-    dates = read_versions(spark, f"{root}/_dates", "event_date date")
-    if versions is None or dates is None:
-        return None
-    last = dates.groupBy("event_date").agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(last), ["event_date", "version"]).drop("version")
-
-
 def take_in(spark: SparkSession, sightings: DataFrame, root: str) -> None:
     """Merge sightings into the history below ``root``."""
     new = with_event_date(sightings).persist()
     dates = new.select("event_date").distinct().persist()
-    stored, both = _stored(spark, root), new
+    stored, both = read_dates(spark, root, _SCHEMA), new
     if stored is not None:
         both = new.unionByName(stored.join(F.broadcast(dates), "event_date", "left_semi"))
-    number = time.time_ns()
-    write_version(with_event_date(merged(both)).repartition("event_date", F.col("device_id")), root, number, ["event_date"])
-    # Until its dates are recorded here, a version does not count.
-    write_version(dates.coalesce(1), f"{root}/_dates", number)
+    write_dates(with_event_date(merged(both)).repartition("event_date", F.col("device_id")), dates, root, time.time_ns())
     new.unpersist()
     dates.unpersist()
 
@@ -88,5 +75,5 @@ def readings_history_job(spark: SparkSession, root: str, out: str | None = None)
             take_in(spark, merged(_sightings(readings_of(batch), feed)), history)
 
         run_batches(stream_table(spark, root, name, schema), handle, f"{out}/checkpoint/{name}")
-    stored = _stored(spark, history)
+    stored = read_dates(spark, history, _SCHEMA)
     return (spark.createDataFrame([], _SCHEMA) if stored is None else stored).select(*READING, *FEEDS)

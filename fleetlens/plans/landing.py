@@ -108,6 +108,26 @@ def latest_version(spark: SparkSession, root: str, schema: StructType | None = N
     return reader.parquet(versions[max(versions)]) if versions else None
 
 
+def write_dates(df: DataFrame, dates: DataFrame, root: str, number: int, partition_by: Sequence[str] = ()) -> None:
+    """Replace all rows of the given ``event_date`` values in the table below ``root`` by ``df``.
+
+    A date without rows in ``df`` becomes empty.
+    """
+    write_version(df, root, number, [*partition_by, "event_date"])
+    # Until its dates are recorded here, a version does not count.
+    write_version(dates.coalesce(1), f"{root}/_dates", number)
+
+
+def read_dates(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """Rows of each date's last version. Versions of a date are folders, so older ones are not read."""
+    versions = read_versions(spark, root, schema)
+    dates = read_versions(spark, f"{root}/_dates", "event_date date")
+    if versions is None or dates is None:
+        return None
+    last = dates.groupBy("event_date").agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(last), ["event_date", "version"]).drop("version")
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 once: bool = True):
     """Run ``handle`` on every micro-batch of ``stream``.

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from fleetlens.sources.tables import read_table
+
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 5, 4, 0, 0, 0, tzinfo=UTC)
 
@@ -20,3 +24,11 @@ def message_rows(rows):
 
 
 MESSAGE_DDL = "topic string, timestamp timestamp, value binary, partition int, offset long"
+
+
+def in_parts(spark, sf, name, folder, parts):
+    """Write some tenths of a stored table as files of the same table in another folder."""
+    table = read_table(spark, sf, name)
+    tenth = F.pmod(F.xxhash64(*table.columns[:1], *table.columns[2:3]), F.lit(10))
+    for part in parts:
+        table.filter(tenth == part).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from fleetlens.plans import history, jobs, queries, streams
+from fleetlens.plans import datasets, history, jobs, queries, streams
 from tests.sql_check import assert_same, run_sql
 
 SQL_FOLDER = Path(__file__).resolve().parent.parent / "fleetlens" / "plans" / "sql"
@@ -17,7 +17,7 @@ JOB_LIKE = {n for n in NAMES if n.endswith("_job")} | {"stats_split", "sink_dyna
 
 
 def _query(name):
-    for module in (jobs, history, streams, queries):
+    for module in (jobs, history, datasets, streams, queries):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -12,6 +12,7 @@ from fleetlens.plans import history, jobs, queries
 from fleetlens.plans.landing import read_if_exists, read_versions, recorded
 from fleetlens.session import new_run_dir
 from fleetlens.sources.tables import read_table
+from tests.helpers import in_parts
 
 
 def test_rerun_on_same_folder_repeats_nothing(spark, sf0001):
@@ -22,14 +23,6 @@ def test_rerun_on_same_folder_repeats_nothing(spark, sf0001):
     assert os.path.isdir(f"{out}/quarantine")
 
 
-def _in_parts(spark, sf, name, folder, parts):
-    """Write some tenths of a stored table as files of the same table in another folder."""
-    table = read_table(spark, sf, name)
-    tenth = F.pmod(F.xxhash64(*table.columns[:1], *table.columns[2:3]), F.lit(10))
-    for part in parts:
-        table.filter(tenth == part).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
-
-
 def _delivered(spark, path):
     return spark.read.parquet(path)
 
@@ -37,9 +30,9 @@ def _delivered(spark, path):
 def test_input_added_between_runs_is_read(spark, sf0001):
     out = new_run_dir(spark, "test_added")
     folder = f"{out}/tables"
-    _in_parts(spark, sf0001, "messages", folder, range(4))
+    in_parts(spark, sf0001, "messages", folder, range(4))
     first = jobs.readings_ingest_job(spark, folder, f"{out}/job").count()
-    _in_parts(spark, sf0001, "messages", folder, range(4, 10))
+    in_parts(spark, sf0001, "messages", folder, range(4, 10))
     both = jobs.readings_ingest_job(spark, folder, f"{out}/job")
     assert first < both.count() == queries.ingest_payloads(spark, sf0001).count()
     assert both.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
@@ -49,9 +42,9 @@ def test_relay_delivers_each_message_once(spark, sf0001):
     out = new_run_dir(spark, "test_relay")
     folder = f"{out}/tables"
     want = queries.route_messages(spark, sf0001).groupBy("direction").count().collect()
-    _in_parts(spark, sf0001, "mqtt_log", folder, range(5))
+    in_parts(spark, sf0001, "mqtt_log", folder, range(5))
     jobs.mqtt_relay_job(spark, folder, f"{out}/job")
-    _in_parts(spark, sf0001, "mqtt_log", folder, range(5, 10))
+    in_parts(spark, sf0001, "mqtt_log", folder, range(5, 10))
     for _ in range(2):
         jobs.mqtt_relay_job(spark, folder, f"{out}/job")
         got = _delivered(spark, f"{out}/job/forwarded")
@@ -77,7 +70,7 @@ def test_late_input_is_delivered_as_marked_changes(spark, sf0001, name):
     out = new_run_dir(spark, "test_late")
     whole = sorted(map(str, job(spark, sf0001).collect()))
     for part in (range(5), range(5, 10)):
-        _in_parts(spark, sf0001, table, f"{out}/tables", part)
+        in_parts(spark, sf0001, table, f"{out}/tables", part)
         found = sorted(map(str, job(spark, f"{out}/tables", f"{out}/job").collect()))
     assert found == whole
     log = read_versions(spark, f"{out}/job/published/topics")
@@ -96,7 +89,7 @@ def test_late_input_is_delivered_as_marked_changes(spark, sf0001, name):
 def test_corrections_are_those_of_one_run(spark, sf0001):
     out = new_run_dir(spark, "test_corrections")
     for part in (range(5), range(5, 10)):
-        _in_parts(spark, sf0001, "messages", f"{out}/tables", part)
+        in_parts(spark, sf0001, "messages", f"{out}/tables", part)
         found = jobs.window_corrections_job(spark, f"{out}/tables", f"{out}/job")
     assert sorted(map(str, found.collect())) == sorted(map(str, jobs.window_corrections_job(spark, sf0001).collect()))
 
@@ -106,7 +99,7 @@ def test_history_takes_in_new_input_of_every_feed(spark, sf0001):
     whole = sorted(map(str, history.readings_history_job(spark, sf0001).collect()))
     for part in (range(5), range(4, 10)):  # some rows come twice
         for table in ("messages", "lines", "mqtt_log"):
-            _in_parts(spark, sf0001, table, f"{out}/tables", part)
+            in_parts(spark, sf0001, table, f"{out}/tables", part)
         found = history.readings_history_job(spark, f"{out}/tables", f"{out}/job")
     assert sorted(map(str, found.collect())) == whole
     again = history.readings_history_job(spark, f"{out}/tables", f"{out}/job")
@@ -117,13 +110,13 @@ def test_history_takes_in_new_input_of_every_feed(spark, sf0001):
 def test_stopped_writes_do_not_count(spark, sf0001):
     """What a stop leaves behind: state and deliveries that were written, in part, but not recorded."""
     out = new_run_dir(spark, "test_stopped")
-    _in_parts(spark, sf0001, "messages", f"{out}/tables", range(6))
+    in_parts(spark, sf0001, "messages", f"{out}/tables", range(6))
     jobs.window_stats_job(spark, f"{out}/tables", f"{out}/job")
     for root in ("news", "published/topics"):
         for path in recorded(spark, f"{out}/job/{root}").values():
             part = spark.read.parquet(path).limit(3)
             part.write.parquet(f"{path.rsplit('/', 1)[0]}/attempt=a0")
-    _in_parts(spark, sf0001, "messages", f"{out}/tables", range(6, 10))
+    in_parts(spark, sf0001, "messages", f"{out}/tables", range(6, 10))
     found = jobs.window_stats_job(spark, f"{out}/tables", f"{out}/job")
     assert sorted(map(str, found.collect())) == sorted(map(str, jobs.window_stats_job(spark, sf0001).collect()))
 
