@@ -101,9 +101,13 @@ def read_versions(spark: SparkSession, root: str, schema: StructType | str | Non
     return reader.parquet(*paths).drop("attempt")
 
 
-def latest_version(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
-    """The state table as last recorded below ``root``; a ``schema`` is needed where it may be empty."""
-    versions = recorded(spark, root)
+def latest_version(spark: SparkSession, root: str, schema: StructType | None = None,
+                   before: int | None = None) -> DataFrame | None:
+    """The state table as last recorded below ``root``; a ``schema`` is needed where it may be empty.
+
+    With ``before`` it is the state that the batch of this number starts from.
+    """
+    versions = {n: path for n, path in recorded(spark, root).items() if before is None or n < before}
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(versions[max(versions)]) if versions else None
 

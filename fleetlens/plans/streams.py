@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from fleetlens.operators import ingest
 from fleetlens.operators.fleet_checks import late_drops
 from fleetlens.plans.consumer_groups import consume
+from fleetlens.plans.source_watermarks import close_windows
 from fleetlens.schemas import LINES, MESSAGES
 from fleetlens.session import new_run_dir
 from fleetlens.sources import broker
 from fleetlens.sources.replay import stream_table
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import ordered
-from fleetlens.streaming.windows import watermarked_stats
 
 
 def _sink(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
@@ -67,12 +67,10 @@ def _line_readings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watermarked_stats_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """30-second sliding statistics of relay lines, each window emitted once."""
+    """30-second sliding statistics of relay lines, each window emitted once all sources have passed it."""
     out = out or new_run_dir(spark, "watermarked_stats")
-    stats = watermarked_stats(_line_readings_stream(spark, root), ["sensor", "metric"],
-                              "30 seconds", "10 seconds", delay="0 seconds",
-                              identity=["source", "line_no"])
-    return _sink(spark, stats, out)
+    readings = _line_readings_stream(spark, root).select("source", "line_no", "sensor", "metric", "ts", "value")
+    return close_windows(readings, ["sensor", "metric"], "source", "30 seconds", "10 seconds", out)
 
 
 def late_data_drop(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
