@@ -23,13 +23,14 @@ from fleetlens.streaming import ordered
 
 
 def _sink(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    query = (stream.writeStream.format("parquet")
-             .option("path", f"{out}/output")
-             .option("checkpointLocation", f"{out}/checkpoint/output")
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    with ordered.typed_state(spark):
+        query = (stream.writeStream.format("parquet")
+                 .option("path", f"{out}/output")
+                 .option("checkpointLocation", f"{out}/checkpoint/output")
+                 .outputMode("append")
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{out}/output")
 
 

@@ -1,187 +1,249 @@
-"""Ordered per-key operators over a stream, with state in the checkpoint.
-
-Rows reach a stateful function unsorted and spread over micro-batches. Each
-key keeps a reorder buffer: rows wait until the event-time watermark passes
-them and are then released in ``(ts, topic, partition, offset)`` order, so
-the operators see the same sequence as their batch forms. Rows older than
-what a key has already released are late and dropped; copies of a record
-are released once. An event-time timeout wakes a key whose buffer still
-holds rows once the watermark has passed them.
-
-Operators:
-
-* ``trailing_mean``   mean of the key over the trailing span, per reading
-* ``throttled_mean``  that mean, emitted at most once per gap
-* ``flag_changes``    CO2 flag emitted only when it changes
-* ``adjacent_hits``   two adjacent proximity hits within the horizon
+"""Ordered per-key operators over a stream, with typed state in the checkpoint.
+
+Rows reach a stateful operator unsorted and spread over micro-batches. Each key therefore
+keeps its rows in a map from minute to the rows of that minute. A timer wakes the key once
+the event-time watermark has passed its earliest minute; only the minutes that are due are
+then read, handed to the operator in ``(ts, topic, partition, offset)`` order and removed.
+So the operators see the same sequence as their batch forms, and rows that still wait are
+not touched. Copies of a record count once. Rows older than the watermark are late and dropped,
+as are rows without a time or value.
+
+What an operator remembers from the rows before (a window, a flag, the last emission) is a
+second, small state with columns of its own. The state needs the RocksDB store; ``typed_state``
+selects it for the queries started inside it.
 """
 
 from __future__ import annotations
 
-import json
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Context, Decimal
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from fleetlens.functions.numbers import fixed2
+from fleetlens.functions.time import epoch_ms
+from fleetlens.session import RECOMMENDED_CONF
 
+#: Rows wait in slices of this length, and are released a slice at a time.
+SLICE_MS = 60_000
 
-STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
+# Digits that hold any sum of doubles whole, so that values can be taken out of a sum again.
+WHOLE = Context(prec=700)
 
-_RECORD = ["_ms", "topic", "partition", "offset"]
 
-OUTPUT_SCHEMAS = {
-    "trailing_mean": "topic string, partition int, offset long, device_id string, sensor string, "
-                     "metric string, ts timestamp, value double, n long, mean double",
-    "throttled_mean": "device_id string, ts timestamp, topic string, partition int, offset long, "
-                      "mean double",
-    "flag_changes": "topic string, partition int, offset long, device_id string, ts timestamp, "
-                    "value double, flag string",
-    "adjacent_hits": "device_id string, first_topic string, first_partition int, "
-                     "first_offset long, first_ts timestamp, second_ts timestamp, "
-                     "first_value double, second_value double",
-}
+class Reading(NamedTuple):
+    ms: int
+    topic: str
+    partition: int
+    offset: int
+    device_id: str
+    sensor: str
+    metric: str
+    value: float
+
+
+_READING = "ms long, topic string, partition int, offset long, device_id string, sensor string, metric string, value double"
+_WINDOW = "window array<struct<ms: long, value: double>>"
+
+
+class OrderedOperator(StatefulProcessor):
+    """Hands each key's readings to ``release`` in order, once the watermark has passed them."""
+
+    #: Columns of the result, and of what is kept between two calls of ``release``.
+    output: str
+    memory: str
+
+    def release(self, rows: list[Reading], memory: tuple | None) -> tuple[list[tuple], tuple]:
+        """Result rows (times in milliseconds) and the new memory; at first it is null."""
+        raise NotImplementedError
+
+    def init(self, handle) -> None:
+        self._handle = handle
+        self._waiting = handle.getMapState("waiting", "slice long", f"rows array<struct<{_READING}>>")
+        self._memory = handle.getValueState("memory", self.memory)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        slices: dict[int, list[tuple]] = {}
+        for frame in rows:
+            for row in frame[list(Reading._fields)].itertuples(index=False, name=None):
+                slices.setdefault(row[0] - row[0] % SLICE_MS, []).append(row)
+        for start, own in slices.items():
+            before = self._waiting.getValue((start,))
+            self._waiting.updateValue((start,), ([*map(tuple, before[0] if before else ()), *own],))
+        wake = min(slices) + SLICE_MS
+        timers = list(self._handle.listTimers())  # at most one, at the end of the earliest slice
+        if not timers or wake < timers[0]:
+            for timer in timers:
+                self._handle.deleteTimer(timer)
+            self._handle.registerTimer(wake)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        slices = sorted(start for start, in self._waiting.keys())
+        due = [start for start in slices if start + SLICE_MS <= timerValues.getCurrentWatermarkInMs()]
+        rows = []
+        for start in due:
+            records = {}
+            for row in self._waiting.getValue((start,))[0]:
+                records.setdefault(tuple(row[:4]), Reading(*row))
+            rows += [records[record] for record in sorted(records)]
+            self._waiting.removeKey((start,))
+        if len(due) < len(slices):
+            self._handle.registerTimer(slices[len(due)] + SLICE_MS)
+        if rows:
+            found, memory = self.release(rows, self._memory.get())
+            self._memory.update(memory)
+            if found:
+                yield self._frame(found)
+
+    def _frame(self, found: list[tuple]) -> pd.DataFrame:
+        columns = dict(column.split() for column in self.output.split(", "))
+        frame = pd.DataFrame(found, columns=list(columns))
+        return frame.assign(**{name: pd.to_datetime(frame[name], unit="ms", utc=True)
+                               for name, kind in columns.items() if kind == "timestamp"})
+
+
+def _means(rows: list[Reading], window: deque, span_ms: int) -> Iterator[tuple[Reading, int, float]]:
+    """Each row with number and mean of the readings in the span up to it; ``window`` moves along."""
+    exact = lambda value: Decimal(repr(value))
+    total = Decimal(0)
+    for _, value in window:
+        total = WHOLE.add(total, exact(value))
+    i = 0
+    while i < len(rows):
+        now, first = rows[i].ms, i
+        while i < len(rows) and rows[i].ms == now:
+            window.append((now, rows[i].value))
+            total = WHOLE.add(total, exact(rows[i].value))
+            i += 1
+        while window[0][0] < now - span_ms:
+            total = WHOLE.subtract(total, exact(window.popleft()[1]))
+        mean = float(total / len(window))
+        yield from ((row, len(window), mean) for row in rows[first:i])
+
+
+class TrailingMean(OrderedOperator):
+    """The mean over the trailing span, for each reading."""
+
+    output = ("topic string, partition int, offset long, device_id string, sensor string, metric string, "
+              "ts timestamp, value double, n long, mean double")
+    memory = _WINDOW
+
+    def __init__(self, span_ms: int):
+        self.span_ms = span_ms
+
+    def release(self, rows, memory):
+        window = deque(map(tuple, memory[0] if memory else ()))
+        found = [(*r[1:7], r.ms, r.value, n, mean) for r, n, mean in _means(rows, window, self.span_ms)]
+        return found, (list(window),)
+
+
+class ThrottledMean(OrderedOperator):
+    """That mean, more than a gap after the last one; the first reading only starts the clock."""
+
+    output = "device_id string, ts timestamp, topic string, partition int, offset long, mean double"
+    memory = f"{_WINDOW}, emitted long"
+
+    def __init__(self, span_ms: int, gap_ms: int):
+        self.span_ms, self.gap_ms = span_ms, gap_ms
+
+    def release(self, rows, memory):
+        window = deque(map(tuple, memory[0] if memory else ()))
+        emitted = memory[1] if memory else rows[0].ms
+        found = []
+        for r, _, mean in _means(rows, window, self.span_ms):
+            if r.ms > emitted + self.gap_ms:
+                emitted = r.ms
+                found.append((r.device_id, r.ms, r.topic, r.partition, r.offset, mean))
+        return found, (list(window), emitted)
+
+
+class FlagChanges(OrderedOperator):
+    """Readings at which the flag "above the threshold" changes, and the first one."""
+
+    output = ("topic string, partition int, offset long, device_id string, ts timestamp, value double, "
+              "flag string")
+    memory = "flag string"
+
+    def __init__(self, threshold: float):
+        self.threshold = threshold
+
+    def release(self, rows, memory):
+        last, found = memory[0] if memory else None, []
+        for r in rows:
+            flag = "yes" if r.value > self.threshold else "no"
+            if flag != last:
+                found.append((r.topic, r.partition, r.offset, r.device_id, r.ms, r.value, flag))
+            last = flag
+        return found, (last,)
 
 
-# Digits that hold any sum of doubles whole, so that values can be taken out of a sum again.
-WHOLE = Context(prec=700)
+class AdjacentHits(OrderedOperator):
+    """Two proximity readings above a value that follow each other within the horizon."""
 
+    output = ("device_id string, first_topic string, first_partition int, first_offset long, "
+              "first_ts timestamp, second_ts timestamp, first_value double, second_value double")
+    memory = _READING
 
-def _exact(value: float) -> Decimal:
-    return Decimal(repr(value))
-
-
-def _release(kind: str, rows: list[dict], st: dict, params: dict) -> list[dict]:
-    out = []
-    if kind in ("trailing_mean", "throttled_mean"):
-        span = params["span_ms"]
-        window, total = deque(st.get("window", ())), Decimal(0)
-        for _, value in window:
-            total = WHOLE.add(total, _exact(value))
-        i = 0
-        while i < len(rows):
-            j = i
-            while j < len(rows) and rows[j]["_ms"] == rows[i]["_ms"]:
-                j += 1
-            peers = rows[i:j]
-            now = peers[0]["_ms"]
-            for r in peers:
-                window.append([r["_ms"], r["value"]])
-                total = WHOLE.add(total, _exact(r["value"]))
-            while window[0][0] < now - span:
-                total = WHOLE.subtract(total, _exact(window.popleft()[1]))
-            mean, n = float(total / len(window)), len(window)
-            for r in peers:
-                if kind == "trailing_mean":
-                    out.append({**r, "n": n, "mean": mean})
-                else:
-                    ref = st.get("ref")
-                    if ref is None:
-                        st["ref"] = r["_ms"]
-                    elif r["_ms"] > ref + params["gap_ms"]:
-                        st["ref"] = r["_ms"]
-                        out.append({**r, "mean": mean})
-            i = j
-        st["window"] = list(window)
-    elif kind == "flag_changes":
-        for r in rows:
-            flag = "yes" if r["value"] > params["threshold"] else "no"
-            if st.get("flag") != flag:
-                out.append({**r, "flag": flag})
-            st["flag"] = flag
-    elif kind == "adjacent_hits":
-        for r in rows:
-            hit = r["metric"] == "proximity" and r["value"] > params["min_value"]
-            prev = st.get("prev")
-            if prev and prev["hit"] and hit and r["_ms"] - prev["_ms"] < params["horizon_ms"]:
-                out.append({"device_id": r["device_id"], "first_topic": prev["topic"],
-                            "first_partition": prev["partition"], "first_offset": prev["offset"],
-                            "first_ms": prev["_ms"], "second_ms": r["_ms"],
-                            "first_value": prev["value"], "second_value": r["value"]})
-            st["prev"] = {**r, "hit": hit}
-    return out
-
-
-def _state_fn(kind: str, params: dict, columns: list[str]):
-    schema = T.StructType.fromDDL(OUTPUT_SCHEMAS[kind])
-    out_cols = [f.name for f in schema.fields]
-
-    def fn(key, pdfs, state):
-        st = json.loads(state.get[0]) if state.exists else {"pending": [], "released": None}
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                pdf = pdf.assign(_ms=pdf["ts"].astype("datetime64[us]").astype("int64") // 1000)
-                st["pending"].extend(
-                    {c: (None if pd.isna(v) else v.item() if hasattr(v, "item") else v)
-                     for c, v in zip(["_ms", *columns], vals)}
-                    for vals in pdf[["_ms", *columns]].itertuples(index=False, name=None))
-        watermark = state.getCurrentWatermarkMs()
-        released = st["released"]
-        fresh = [r for r in st["pending"] if released is None or r["_ms"] > released]
-        ready = sorted((r for r in fresh if r["_ms"] <= watermark), key=lambda r: [r[c] for c in _RECORD])
-        waiting = [r for r in fresh if r["_ms"] > watermark]
-        unique, seen = [], set()
-        for r in ready:
-            k = (r["topic"], r["partition"], r["offset"])
-            if k not in seen:
-                seen.add(k)
-                unique.append(r)
-        out = _release(kind, unique, st, params)
-        if unique:
-            st["released"] = unique[-1]["_ms"]
-        st["pending"] = waiting
-        state.update((json.dumps(st),))
-        if waiting:
-            state.setTimeoutTimestamp(min(r["_ms"] for r in waiting) + 1)
-        if out:
-            frame = pd.DataFrame(out)
-            for src, dst in (("_ms", "ts"), ("first_ms", "first_ts"), ("second_ms", "second_ts")):
-                if src in frame:
-                    frame[dst] = pd.to_datetime(frame[src], unit="ms", utc=True)
-            yield frame[out_cols]
-    return fn, schema
-
-
-def ordered_stream(readings: DataFrame, kind: str, keys: list[str], params: dict,
+    def __init__(self, min_value: float, horizon_ms: int):
+        self.min_value, self.horizon_ms = min_value, horizon_ms
+
+    def release(self, rows, memory):
+        hit = lambda r: r.metric == "proximity" and r.value > self.min_value
+        rows = [*([Reading(*memory)] if memory else ()), *rows]
+        found = [(a.device_id, a.topic, a.partition, a.offset, a.ms, b.ms, a.value, b.value)
+                 for a, b in zip(rows, rows[1:]) if hit(a) and hit(b) and b.ms - a.ms < self.horizon_ms]
+        return found, tuple(rows[-1])
+
+
+@contextmanager
+def typed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in the RocksDB store, whatever the session's default."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
+def ordered_stream(readings: DataFrame, operator: OrderedOperator, keys: list[str],
                    delay: str = "1 minute") -> DataFrame:
     """Apply an ordered operator to a streaming DataFrame of readings.
 
     ``readings`` has the columns of ``ingest_payloads``; ``delay`` is how
     long rows may arrive out of order before they count as late.
     """
-    columns = ["topic", "partition", "offset", "device_id", "sensor", "metric", "value"]
-    fn, schema = _state_fn(kind, params, columns)
-    return (readings.select(*columns, "ts")
+    return (readings.filter(F.col("ts").isNotNull() & F.col("value").isNotNull())
             .withWatermark("ts", delay)
+            .select("ts", epoch_ms(F.col("ts")).alias("ms"), *Reading._fields[1:])
             .groupBy(*keys)
-            .applyInPandasWithState(fn, schema, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .transformWithStateInPandas(operator, operator.output, "append", "eventTime"))
 
 
 def trailing_mean_stream(readings: DataFrame, span_ms: int = 300_000,
                          delay: str = "1 minute") -> DataFrame:
-    return ordered_stream(readings, "trailing_mean", ["device_id", "sensor", "metric"],
-                          {"span_ms": span_ms}, delay)
+    return ordered_stream(readings, TrailingMean(span_ms), ["device_id", "sensor", "metric"], delay)
 
 
 def throttled_mean_stream(light: DataFrame, span_ms: int = 300_000, gap_ms: int = 30_000,
                           delay: str = "1 minute") -> DataFrame:
-    out = ordered_stream(light, "throttled_mean", ["device_id"],
-                         {"span_ms": span_ms, "gap_ms": gap_ms}, delay)
+    out = ordered_stream(light, ThrottledMean(span_ms, gap_ms), ["device_id"], delay)
     return out.withColumn("payload", fixed2(F.col("mean")))
 
 
 def flag_changes_stream(co2: DataFrame, threshold: float = 700.0,
                         delay: str = "1 minute") -> DataFrame:
-    return ordered_stream(co2, "flag_changes", ["device_id"], {"threshold": threshold}, delay)
+    return ordered_stream(co2, FlagChanges(threshold), ["device_id"], delay)
 
 
 def adjacent_hits_stream(readings: DataFrame, min_value: float = 5.0, horizon_ms: int = 10_000,
                          delay: str = "1 minute") -> DataFrame:
-    return ordered_stream(readings, "adjacent_hits", ["device_id"],
-                          {"min_value": min_value, "horizon_ms": horizon_ms}, delay)
+    return ordered_stream(readings, AdjacentHits(min_value, horizon_ms), ["device_id"], delay)

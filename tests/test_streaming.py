@@ -155,7 +155,51 @@ def test_late_lines_are_dropped_however_the_table_is_split(spark):
 
 
 def test_streamed_mean_is_exact_once_a_huge_value_has_left():
-    state = {}
-    rows = [{"_ms": t, "value": v} for t, v in [(0, 1e300), (5, 20.12), (14, 20.13)]]
-    got = ordered._release("trailing_mean", rows, state, {"span_ms": 10})
-    assert [(r["n"], r["mean"]) for r in got] == [(1, 1e300), (2, 5e299), (2, 20.125)]
+    rows = [ordered.Reading(t, "t", 0, t, "d1", "s", "m", v) for t, v in [(0, 1e300), (5, 20.12), (14, 20.13)]]
+    want = [(1, 1e300), (2, 5e299), (2, 20.125)]
+    operator = ordered.TrailingMean(10)
+    assert [r[-2:] for r in operator.release(rows, None)[0]] == want
+    memory, got = None, []
+    for row in rows:  # what is kept between calls makes no difference
+        found, memory = operator.release([row], memory)
+        got += [r[-2:] for r in found]
+    assert got == want
+
+
+def test_only_rows_that_are_due_leave_the_state(spark):
+    out = new_run_dir(spark, "test_due")
+    feed, topic = f"{out}/feed", "lab7-sensors-d1-SCD41-co2"
+
+    def run(name, rows):
+        _write_batch(spark, feed, name, [_msg(topic, s, v, o) for o, s, v in rows])
+        readings = ingest.payload_readings(read_replay(spark, f"{feed}/*", MESSAGES))
+        _run(ordered.flag_changes_stream(readings, delay="2 minutes"), out, "changes")
+        return sorted((r.offset, r.flag) for r in spark.read.parquet(f"{out}/changes").collect())
+
+    def waiting():
+        state = spark.read.format("statestore").option("stateVarName", "waiting").load(f"{out}/ck-changes")
+        return sorted(r.offset for r in state.selectExpr("explode(user_map_value.rows.offset) AS offset").collect())
+
+    # Out of order, over several minutes and with a copy; the watermark comes to 190 s.
+    assert run("b1", [(5, 310, 900), (2, 130, 900), (0, 10, 500), (1, 70, 900), (1, 70, 900), (3, 185, 500)]) \
+        == [(0, "no"), (1, "yes")]
+    assert waiting() == [3, 5]
+    # 100 s is too late by now; 200 s belongs between two readings that wait.
+    assert run("b2", [(90, 100, 500), (4, 200, 500), (6, 900, 500)]) == [(0, "no"), (1, "yes"), (3, "no"), (5, "yes")]
+    assert waiting() == [6]
+
+
+def test_streamed_throttle_equals_batch(spark):
+    from fleetlens.operators import sequences
+
+    out = new_run_dir(spark, "test_throttle")
+    feed = f"{out}/feed"
+    rows = [_msg(f"lab7-sensors-d{i % 2}-BH1750-illumination", 3000 + 11 * i + i * i % 17, i * 37 % 101, i) for i in range(150)]
+    for k in range(3):
+        _write_batch(spark, feed, f"b{k}", rows[50 * k:50 * k + 50])
+    _write_batch(spark, feed, "b9", [_msg(f"lab7-sensors-d{i}-BH1750-illumination", 99999, 1, 900 + i) for i in range(2)])
+    readings = ingest.payload_readings(read_replay(spark, f"{feed}/*", MESSAGES))
+    _run(ordered.throttled_mean_stream(readings), out, "means")
+    batch = ingest.payload_readings(spark.read.schema(MESSAGES).parquet(f"{feed}/b[0-2]"))
+    want = {(r.offset, r.mean) for r in sequences.throttled_mean(batch).collect()}
+    assert {(r.offset, r.mean) for r in spark.read.parquet(f"{out}/means").collect()} == want and want
