@@ -60,14 +60,16 @@ class _Rules:
     """The rules of one host, by path."""
 
     def __init__(self, key: str, host: str):
-        self.key, self.host, self.verdicts, self.lengths = key, host, {}, []
+        self.key, self.host, self.verdicts, self.lengths = key, host, {}, None
 
     def add(self, path: str, verdict: str) -> None:
         if self.verdicts.get(path) != "block":
             self.verdicts[path] = verdict
-        self.lengths = sorted({len(p) for p in self.verdicts}, reverse=True)
+        self.lengths = None
 
     def longest(self, path: str) -> str | None:
+        if self.lengths is None:  # a host's rules come before its urls, so this is done once
+            self.lengths = sorted({len(p) for p in self.verdicts}, reverse=True)
         return next((path[:n] for n in self.lengths if path[:n] in self.verdicts), None)
 
 
