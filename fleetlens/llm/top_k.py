@@ -7,8 +7,8 @@ value and the value where reading stands. Once no more than a few vectors can st
 the k-th best lower bound, reading stops and only their full scores are worked out.
 
 Vectors are handled in blocks, as matrices, so the bounds of many queries come from one
-product. Queries are dealt into blocks of bounded size, every block of vectors meets every
-block of queries in some task, and the best of each meeting are merged by score.
+product. Vectors are shuffled once, into parts of many thousands; each block of queries is
+sent to every part, and the best of each meeting are merged by score.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 #: Queries in a block, about.
 QUERIES = 2048
+#: Vectors in a part, about. Every part gets its own copy of the queries.
+VECTORS = 1 << 15
 #: Queries whose bounds are held at once.
 AT_ONCE = 256
 #: Shares of the lists after which bounds are compared.
-DEPTHS = (1 / 16, 1 / 4, 1)
+DEPTHS = (1 / 4, 9 / 10, 1)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +123,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_column: str, vector
     blocks = max(1, -(-asked.count() // QUERIES))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
 
-    packed = "ids binary, matrix binary, kind string"
-    of_queries = asked.groupBy(block.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    dealt = rows.mapInArrow(_pack, packed).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # All vectors of a task go to one part, so a task that runs again sends the same ones there.
+    tasks, n = rows.select(F.spark_partition_id().alias("task")).agg(F.max("task") + 1, F.count("*")).first()
+    parts = max(1, min(tasks or 0, -(-n // VECTORS)))
+    dealt = rows.mapInArrow(_pack, "ids binary, matrix binary, kind string").withColumn("part", F.spark_partition_id() % parts)
+    of_queries = (
+        asked.groupBy(block.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +141,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_column: str, vector
                 found = [np.concatenate(c) for c in zip(*best(*own, ids, matrix, k))]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in found], ["query_id", "id", "score"])
 
-    found = dealt.join(of_queries, "block").mapInArrow(search, "query_id long, id long, score long")
+    found = of_queries.join(dealt, "part").mapInArrow(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_column), "score"

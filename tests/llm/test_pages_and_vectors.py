@@ -40,6 +40,15 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_rules.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_many_rules_on_one_host():
+    rules = url_rules._Rules("org.", "org")
+    for i in range(100_000):
+        rules.add("/" + "x" * (i % 50) + str(i), "block")
+    assert rules.longest("/xx52/y") == "/xx52" and rules.longest("/y") is None
+    rules.add("/y", "allow")
+    assert rules.longest("/y") == "/y"
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME", 2000)
     html = ["<p>one</p>", None, "", "<p>é\r\n\r\nWARC/1.1</p>", "<p>one</p>", "x" * 50_000, "<p>one</p>"]
@@ -83,6 +92,34 @@ def test_top_k(spark, size):
     assert top_k.top_k(frame.limit(0), frame.limit(0), 7, "vec_id", "vector").isEmpty()
 
 
+def test_reading_stops_early(monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-9, 9, (2000, 8))
+    vectors[np.arange(2000), rng.integers(0, 8, 2000)] *= rng.integers(1, 200, 2000)
+    ids, queries = np.arange(2000), vectors[::20]
+    want = {q: sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5] for q in ids[::20].tolist()}
+    settled = []
+    for depths in ((1 / 4,), (1 / 4, 9 / 10), (1 / 4, 9 / 10, 1)):
+        monkeypatch.setattr(top_k, "DEPTHS", depths)
+        got = {int(q[0]): list(zip((-s).tolist(), i.tolist())) for q, i, s in top_k.best(ids[::20], queries, ids, vectors, 5)}
+        assert got == {q: want[q] for q in got}
+        settled.append(len(got))
+    assert 0 < settled[0] <= settled[1] <= settled[2] == 100
+
+
+@pytest.mark.parametrize("size", [1, 40])
+def test_vectors_in_several_parts(spark, monkeypatch, size):
+    monkeypatch.setattr(top_k, "VECTORS", size)
+    monkeypatch.setattr(top_k, "QUERIES", 3)
+    vectors = np.random.default_rng(size).integers(-50, 50, (120, 4))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<int>").repartition(5)
+    got = {(r.query_id, r["rank"]): (-r.score, r.vec_id) for r in top_k.top_k(frame, frame.where("vec_id % 10 = 0"), 4, "vec_id", "vector").collect()}
+    for q in range(0, 120, 10):
+        want = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors.tolist()) if i != q)[:4]
+        assert [got.pop((q, n)) for n in range(1, 5)] == want
+    assert not got
+
+
 def test_large_components_take_part(spark):
     folder = new_run_dir(spark, "vectors")
     rows = [(0, [1.0, 0.5]), (1, [2.0**22, 0.0]), (2, [-(2.0**40), 1.0]), (3, [3.0, 0.0]), (4, [float("inf"), 0.0]), (5, [None, 1.0]),
