@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.llm import copied_passages, decontamination, language_id, packing, pii, repeated_text, simhash, token_files, top_k, url_rules, warc
+from fleetlens.llm.components import cut
 from fleetlens.session import new_run_dir
 
 #: Host, start of path, verdict.
@@ -79,8 +80,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids in order of document, and report what the files hold."""
     files = new_run_dir(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    texts = token_files.read_token_files(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return texts.join(token_files.file_starts(spark, files), "file").select(
+    read = token_files.read_token_files(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    texts = cut(read)  # a few numbers for each text, so that files are read once
+    return texts.join(token_files.file_starts(texts), "file").select(
         "doc_id", (F.col("file_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )
 

@@ -127,9 +127,12 @@ def read_token_files(spark: SparkSession, folder: str, id_column: str = "doc_id"
     )
 
 
-def file_starts(spark: SparkSession, folder: str) -> DataFrame:
-    """``file`` and ``file_start``, the number of ids in all files before it; one row a file, from the footers."""
-    number = lambda at, n: F.conv(F.hex(F.expr(f"substring(content, length(content) - {FOOTER_SIZE - at - 1}, {n})")), 16, 10).cast("long")
-    files = read_files(spark, folder).select((number(8, 4) * (1 << 32) + number(12, 4)).alias("file"), number(16, 8).alias("n"))
+def file_starts(texts: DataFrame) -> DataFrame:
+    """``file`` and ``file_start``, the number of ids in all files before it; one row a file.
+
+    ``texts`` has ``file``, ``offset`` and ``n_tokens`` of all texts. Files hold millions of ids
+    each, so one task adds up their sizes.
+    """
+    files = texts.groupBy("file").agg(F.max(F.col("offset") + F.col("n_tokens")).alias("n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start"))

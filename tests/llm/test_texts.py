@@ -260,7 +260,8 @@ def test_token_files_round_trip(spark):
     folder = new_run_dir(spark, "test_tokens")
     path = tokenizer("byte_bpe_50k.json")
     token_files.write_token_files(documents(spark, texts).repartition(3), folder, path, end_id=0)
-    read = token_files.read_token_files(spark, folder).join(token_files.file_starts(spark, folder), "file")
+    read = token_files.read_token_files(spark, folder)
+    read = read.join(token_files.file_starts(read), "file")
     rows, at = read.orderBy("doc_id").collect(), 0
     for text, row in zip(texts, rows, strict=True):
         want = tokens.encoder(path).whole(text or "") + bytes(4)
