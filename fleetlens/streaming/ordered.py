@@ -1,11 +1,10 @@
 """Ordered per-key operators over a stream, with typed state in the checkpoint.
 
 Rows reach a stateful operator unsorted and spread over micro-batches. Each key therefore
-keeps its rows in a map from minute to the rows of that minute. A timer wakes the key once
-the event-time watermark has passed its earliest minute; only the minutes that are due are
-then read, handed to the operator in ``(ts, topic, partition, offset)`` order and removed.
-So the operators see the same sequence as their batch forms, and rows that still wait are
-not touched. Copies of a record count once. Rows older than the watermark are late and dropped,
+keeps its rows in a map from hour to the rows of that hour. A timer wakes the key once the
+event-time watermark has passed its earliest row; the rows that are due are then handed to
+the operator in ``(ts, topic, partition, offset)`` order and removed. So the operators see
+the same sequence as their batch forms, and later hours are not touched. Copies of a record count once. Rows older than the watermark are late and dropped,
 as are rows without a time or value.
 
 What an operator remembers from the rows before (a window, a flag, the last emission) is a
@@ -30,8 +29,8 @@ from fleetlens.functions.numbers import fixed2
 from fleetlens.functions.time import epoch_ms
 from fleetlens.session import RECOMMENDED_CONF
 
-#: Rows wait in slices of this length, and are released a slice at a time.
-SLICE_MS = 60_000
+#: Rows wait in slices of this length.
+SLICE_MS = 3_600_000
 
 # Digits that hold any sum of doubles whole, so that values can be taken out of a sum again.
 WHOLE = Context(prec=700)
@@ -76,8 +75,8 @@ class OrderedOperator(StatefulProcessor):
         for start, own in slices.items():
             before = self._waiting.getValue((start,))
             self._waiting.updateValue((start,), ([*map(tuple, before[0] if before else ()), *own],))
-        wake = min(slices) + SLICE_MS
-        timers = list(self._handle.listTimers())  # at most one, at the end of the earliest slice
+        wake = min(row[0] for row in slices[min(slices)]) + 1
+        timers = list(self._handle.listTimers())  # at most one, for the earliest row
         if not timers or wake < timers[0]:
             for timer in timers:
                 self._handle.deleteTimer(timer)
@@ -85,17 +84,25 @@ class OrderedOperator(StatefulProcessor):
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        slices = sorted(start for start, in self._waiting.keys())
-        due = [start for start in slices if start + SLICE_MS <= timerValues.getCurrentWatermarkInMs()]
-        rows = []
-        for start in due:
+        passed = timerValues.getCurrentWatermarkInMs()
+        rows, wake = [], None
+        for start in sorted(start for start, in self._waiting.keys()):
+            if start >= passed:
+                wake = start + 1
+                break
+            own = [Reading(*row) for row in self._waiting.getValue((start,))[0]]
             records = {}
-            for row in self._waiting.getValue((start,))[0]:
-                records.setdefault(tuple(row[:4]), Reading(*row))
+            for row in own:
+                if row.ms < passed:
+                    records.setdefault(row[:4], row)
             rows += [records[record] for record in sorted(records)]
+            if later := [tuple(row) for row in own if row.ms >= passed]:
+                self._waiting.updateValue((start,), (later,))
+                wake = min(later)[0] + 1
+                break
             self._waiting.removeKey((start,))
-        if len(due) < len(slices):
-            self._handle.registerTimer(slices[len(due)] + SLICE_MS)
+        if wake is not None:
+            self._handle.registerTimer(wake)
         if rows:
             found, memory = self.release(rows, self._memory.get())
             self._memory.update(memory)

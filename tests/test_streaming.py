@@ -182,9 +182,9 @@ def test_only_rows_that_are_due_leave_the_state(spark):
 
     # Out of order, over several minutes and with a copy; the watermark comes to 190 s.
     assert run("b1", [(5, 310, 900), (2, 130, 900), (0, 10, 500), (1, 70, 900), (1, 70, 900), (3, 185, 500)]) \
-        == [(0, "no"), (1, "yes")]
-    assert waiting() == [3, 5]
-    # 100 s is too late by now; 200 s belongs between two readings that wait.
+        == [(0, "no"), (1, "yes"), (3, "no")]
+    assert waiting() == [5]
+    # 100 s is too late by now; 200 s belongs before the reading that waits.
     assert run("b2", [(90, 100, 500), (4, 200, 500), (6, 900, 500)]) == [(0, "no"), (1, "yes"), (3, "no"), (5, "yes")]
     assert waiting() == [6]
 
