@@ -1,8 +1,11 @@
 """Streaming queries over stored logs, with state in the checkpoint.
 
-Each function but ``late_data_drop`` reads the stored table as a stream, file by file, until
-all is consumed (``availableNow``), and returns what the sink received. Running again on the
-same ``out`` folder resumes from the checkpoint and reads the files added since.
+Each function but ``late_data_drop`` reads the stored table as a stream until all is consumed
+(``availableNow``), and returns what the sink received. Running again on the same ``out`` folder
+resumes from the checkpoint and reads the files added since.
+
+Queries with a watermark take all new files as one micro-batch. The files of a table need not
+be stored in the order of their times, and one by one the earlier times would come too late.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ def _sink(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
 
 
 def _readings_stream(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.payload_readings(stream_table(spark, root, "messages", MESSAGES, 1))
+    return ingest.payload_readings(stream_table(spark, root, "messages", MESSAGES, None))
 
 
 def trailing_mean_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -14,15 +14,16 @@ from fleetlens.sources.tables import table_path
 
 
 def read_replay(spark: SparkSession, folder: str, schema: StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the files of a folder, oldest first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+                files_per_trigger: int | None = 1) -> DataFrame:
+    """A stream over the files of a folder, oldest first; without a number, all new files at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
-                 files_per_trigger: int = 1000) -> DataFrame:
+                 files_per_trigger: int | None = 1000) -> DataFrame:
     """A stored table, one file or a folder of files, as a stream.
 
     The path is written as a pattern that fits the table alone, because a file stream

@@ -1,11 +1,14 @@
 """Ordered per-key operators over a stream, with typed state in the checkpoint.
 
 Rows reach a stateful operator unsorted and spread over micro-batches. Each key therefore
-keeps its rows in a map from hour to the rows of that hour. A timer wakes the key once the
+keeps its rows by day, in parts that are only added to. A timer wakes the key once the
 event-time watermark has passed its earliest row; the rows that are due are then handed to
-the operator in ``(ts, topic, partition, offset)`` order and removed. So the operators see
-the same sequence as their batch forms, and later hours are not touched. Copies of a record count once. Rows older than the watermark are late and dropped,
-as are rows without a time or value.
+the operator in ``(ts, topic, partition, offset)`` order, day by day, and removed. So the
+operators see the same sequence as their batch forms, and a task holds one day of one key at a
+time, however much of the log a micro-batch brings. Copies of a record count once. Rows older than
+the watermark are late and dropped, as are rows without a time or value.
+
+Parts are kept by column and name each topic once, because a long log waits in them as a whole.
 
 What an operator remembers from the rows before (a window, a flag, the last emission) is a
 second, small state with columns of its own. The state needs the RocksDB store; ``typed_state``
@@ -14,12 +17,15 @@ selects it for the queries started inside it.
 
 from __future__ import annotations
 
+from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from decimal import Context, Decimal
+from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +36,9 @@ from fleetlens.functions.time import epoch_ms
 from fleetlens.session import RECOMMENDED_CONF
 
 #: Rows wait in slices of this length.
-SLICE_MS = 3_600_000
+SLICE_MS = 86_400_000
+#: About as many rows are held before they are stored or handed on.
+BLOCK = 50_000
 
 # Digits that hold any sum of doubles whole, so that values can be taken out of a sum again.
 WHOLE = Context(prec=700)
@@ -50,6 +58,60 @@ class Reading(NamedTuple):
 _READING = "ms long, topic string, partition int, offset long, device_id string, sensor string, metric string, value double"
 _WINDOW = "window array<struct<ms: long, value: double>>"
 
+# Columns of a part with their type codes; ``name`` is the place of a row's topic among the part's names.
+_COLUMNS = {"ms": "l", "name": "i", "partition": "i", "offset": "l", "value": "d"}
+_PART = ("rows struct<ms: array<long>, name: array<int>, partition: array<int>, offset: array<long>, "
+         "value: array<double>>, names array<struct<topic: string, device_id: string, sensor: string, metric: string>>")
+
+
+def _blocks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The frames' rows in frames of about ``BLOCK`` rows."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= BLOCK:
+            yield pd.concat(held)
+            held, size = [], 0
+    if size:
+        yield held[0] if len(held) == 1 else pd.concat(held)
+
+
+def _slices(frame: pd.DataFrame) -> Iterator[tuple[int, dict[str, np.ndarray], list[tuple]]]:
+    """Start, columns and names of each slice in the frame. Device and series follow from the topic."""
+    name, topics = pd.factorize(frame["topic"])
+    first = np.unique(name, return_index=True)[1]
+    names = list(zip(topics, *(frame[c].to_numpy()[first] for c in ("device_id", "sensor", "metric"))))
+    ms = frame["ms"].to_numpy()
+    order = np.argsort(ms, kind="stable")
+    columns = {c: (name if c == "name" else frame[c].to_numpy())[order] for c in _COLUMNS}
+    starts, at = np.unique(columns["ms"] // SLICE_MS, return_index=True)
+    for start, i, j in zip(starts.tolist(), at, [*at[1:], len(ms)]):
+        yield start * SLICE_MS, {c: values[i:j] for c, values in columns.items()}, names
+
+
+def _part(columns: dict[str, np.ndarray], names: list[tuple]) -> tuple:
+    return tuple(array(code, columns[c].astype(code).tobytes()) for c, code in _COLUMNS.items()), names
+
+
+def _in_order(parts: list[tuple]) -> tuple[dict[str, np.ndarray], list[tuple]]:
+    """Columns and names of all parts' records, each record once, in order."""
+    names = sorted({tuple(name) for _, own in parts for name in own})
+    place = {name: i for i, name in enumerate(names)}
+    columns = {c: np.concatenate([np.array(rows[i], code) for rows, _ in parts])
+               for i, (c, code) in enumerate(_COLUMNS.items())}
+    columns["name"] = np.concatenate([np.array([place[tuple(n)] for n in own])[rows[1]] for rows, own in parts])
+    record = [columns[c] for c in ("ms", "name", "partition", "offset")]
+    order = np.lexsort(record[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[order][1:] != c[order][:-1] for c in record], axis=0)
+    return {c: values[order[new]] for c, values in columns.items()}, names
+
+
+def _readings(columns: dict[str, np.ndarray], names: list[tuple]) -> list[Reading]:
+    return [Reading(ms, names[name][0], partition, offset, *names[name][1:], value)
+            for ms, name, partition, offset, value in zip(*(columns[c].tolist() for c in _COLUMNS))]
+
 
 class OrderedOperator(StatefulProcessor):
     """Hands each key's readings to ``release`` in order, once the watermark has passed them."""
@@ -64,50 +126,57 @@ class OrderedOperator(StatefulProcessor):
 
     def init(self, handle) -> None:
         self._handle = handle
-        self._waiting = handle.getMapState("waiting", "slice long", f"rows array<struct<{_READING}>>")
+        self._waiting = handle.getMapState("waiting", "slice long, part long", _PART)
         self._memory = handle.getValueState("memory", self.memory)
+        # The number of the next part, and the timer that is set.
+        self._next = handle.getValueState("next", "part long, wake long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        slices: dict[int, list[tuple]] = {}
-        for frame in rows:
-            for row in frame[list(Reading._fields)].itertuples(index=False, name=None):
-                slices.setdefault(row[0] - row[0] % SLICE_MS, []).append(row)
-        for start, own in slices.items():
-            before = self._waiting.getValue((start,))
-            self._waiting.updateValue((start,), ([*map(tuple, before[0] if before else ()), *own],))
-        wake = min(row[0] for row in slices[min(slices)]) + 1
-        timers = list(self._handle.listTimers())  # at most one, for the earliest row
-        if not timers or wake < timers[0]:
-            for timer in timers:
+        part, timer = self._next.get() or (0, None)
+        wake = timer
+        for block in _blocks(rows):
+            for start, columns, names in _slices(block):
+                self._waiting.updateValue((start, part), _part(columns, names))
+            earliest = int(block["ms"].min()) + 1
+            wake = earliest if wake is None else min(wake, earliest)
+            part += 1
+        if wake != timer:
+            if timer is not None:
                 self._handle.deleteTimer(timer)
             self._handle.registerTimer(wake)
+        self._next.update((part, wake))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs()
-        rows, wake = [], None
-        for start in sorted(start for start, in self._waiting.keys()):
+        before = memory = self._memory.get()
+        found, wake = [], None
+        for start, places in groupby(sorted(map(tuple, self._waiting.keys())), lambda place: place[0]):
             if start >= passed:
                 wake = start + 1
                 break
-            own = [Reading(*row) for row in self._waiting.getValue((start,))[0]]
-            records = {}
-            for row in own:
-                if row.ms < passed:
-                    records.setdefault(row[:4], row)
-            rows += [records[record] for record in sorted(records)]
-            if later := [tuple(row) for row in own if row.ms >= passed]:
-                self._waiting.updateValue((start,), (later,))
-                wake = min(later)[0] + 1
+            places = list(places)
+            columns, names = _in_order([self._waiting.getValue(place) for place in places])
+            for place in places:
+                self._waiting.removeKey(place)
+            due = int(np.searchsorted(columns["ms"], passed))
+            if due:
+                own, memory = self.release(_readings({c: v[:due] for c, v in columns.items()}, names), memory)
+                found += own
+            if due < len(columns["ms"]):
+                self._waiting.updateValue(places[0], _part({c: v[due:] for c, v in columns.items()}, names))
+                wake = int(columns["ms"][due]) + 1
                 break
-            self._waiting.removeKey((start,))
+            if len(found) >= BLOCK:
+                yield self._frame(found)
+                found = []
         if wake is not None:
             self._handle.registerTimer(wake)
-        if rows:
-            found, memory = self.release(rows, self._memory.get())
+        self._next.update((self._next.get()[0], wake))
+        if memory is not before:
             self._memory.update(memory)
-            if found:
-                yield self._frame(found)
+        if found:
+            yield self._frame(found)
 
     def _frame(self, found: list[tuple]) -> pd.DataFrame:
         columns = dict(column.split() for column in self.output.split(", "))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 
 from fleetlens.schemas import MESSAGES
 from fleetlens.session import new_run_dir
@@ -203,3 +204,42 @@ def test_streamed_throttle_equals_batch(spark):
     batch = ingest.payload_readings(spark.read.schema(MESSAGES).parquet(f"{feed}/b[0-2]"))
     want = {(r.offset, r.mean) for r in sequences.throttled_mean(batch).collect()}
     assert {(r.offset, r.mean) for r in spark.read.parquet(f"{out}/means").collect()} == want and want
+
+
+def _later_file_first(spark):
+    """A broker log in two files, of which the one stored first holds the later times."""
+    root = new_run_dir(spark, "test_file_order")
+    series = ("BH1750-illumination", "SCD41-co2", "RPR0521RS-proximity")
+    rows = [_msg(f"lab7-sensors-d1-{series[i // 4 % 3]}", 7 * i, i * 37 % 11 * 100, i) for i in range(600)]
+    # Another device's readings a day later let the watermark pass all these.
+    last = [_msg(f"lab7-sensors-d9-{name}", 99_999, 1, 900 + i) for i, name in enumerate(series)]
+    for own in (rows[300:] + last, rows[:300]):
+        spark.createDataFrame(own, MESSAGES).coalesce(1).write.mode("append").parquet(f"{root}/messages.parquet")
+    return root
+
+
+def _check_file_order(spark, name):
+    from fleetlens.plans import queries, streams
+
+    root = _later_file_first(spark)
+    want = getattr(queries, name)(spark, root).filter("device_id = 'd1'")
+    got = getattr(streams, f"{name}_stream")(spark, root).filter("device_id = 'd1'").select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
+def test_flag_changes_do_not_depend_on_the_order_of_files(spark):
+    _check_file_order(spark, "threshold_changes")
+
+
+def test_parts_give_back_each_record_once_and_in_order():
+    topics = ["t-s-d1-A-b", "t-s-d1-B-a"]
+    rows = [(i * 7_919_000 % 400_000_000, topics[i % 2], i % 3, i, "d1", "AB"[i % 2], "ba"[i % 2], i / 4) for i in range(100)]
+    rows += rows[:20]
+    kept = {}
+    for k in range(3):
+        frame = pd.DataFrame(rows[k * 40:k * 40 + 40], columns=ordered.Reading._fields)
+        for start, columns, names in ordered._slices(frame):
+            kept.setdefault(start, []).append(ordered._part(columns, names))
+    got = [r for start in sorted(kept) for r in ordered._readings(*ordered._in_order(kept[start]))]
+    assert got == sorted({ordered.Reading(*row) for row in rows})
+    assert len(kept) == 5
