@@ -243,3 +243,7 @@ def test_parts_give_back_each_record_once_and_in_order():
     got = [r for start in sorted(kept) for r in ordered._readings(*ordered._in_order(kept[start]))]
     assert got == sorted({ordered.Reading(*row) for row in rows})
     assert len(kept) == 5
+
+
+def test_adjacent_hits_do_not_depend_on_the_order_of_files(spark):
+    _check_file_order(spark, "consecutive_pattern")
