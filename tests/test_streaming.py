@@ -247,3 +247,7 @@ def test_parts_give_back_each_record_once_and_in_order():
 
 def test_adjacent_hits_do_not_depend_on_the_order_of_files(spark):
     _check_file_order(spark, "consecutive_pattern")
+
+
+def test_throttled_means_do_not_depend_on_the_order_of_files(spark):
+    _check_file_order(spark, "throttled_mean")
