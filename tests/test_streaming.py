@@ -251,3 +251,7 @@ def test_adjacent_hits_do_not_depend_on_the_order_of_files(spark):
 
 def test_throttled_means_do_not_depend_on_the_order_of_files(spark):
     _check_file_order(spark, "throttled_mean")
+
+
+def test_trailing_means_do_not_depend_on_the_order_of_files(spark):
+    _check_file_order(spark, "trailing_mean")
