@@ -66,7 +66,7 @@ def consecutive_pattern_stream(spark: SparkSession, root: str, out: str | None =
 
 
 def _line_readings_stream(spark: SparkSession, root: str) -> DataFrame:
-    lines = stream_table(spark, root, "lines", LINES, 1)
+    lines = stream_table(spark, root, "lines", LINES, None)
     return ingest.good_lines(ingest.classify_lines(lines))
 
 

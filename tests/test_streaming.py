@@ -255,3 +255,15 @@ def test_throttled_means_do_not_depend_on_the_order_of_files(spark):
 
 def test_trailing_means_do_not_depend_on_the_order_of_files(spark):
     _check_file_order(spark, "trailing_mean")
+
+
+def test_windows_of_a_file_stored_late_are_not_lost(spark):
+    from fleetlens.plans import streams
+
+    root, start = new_run_dir(spark, "test_line_files"), 1_777_852_800_000
+    for seconds in ((1000, 2000), (100, 200)):
+        rows = [(f"lab7-sensors-d1-SCD41-co2,{start + 1000 * s},500", "relay.log", s) for s in seconds]
+        spark.createDataFrame(rows, "line string, source string, line_no long").coalesce(1) \
+            .write.mode("append").parquet(f"{root}/lines.parquet")
+    ends = [int(r.window_end.timestamp()) - start // 1000 for r in streams.watermarked_stats_stream(spark, root).collect()]
+    assert sorted(ends) == [110, 120, 130, 210, 220, 230, 1010, 1020, 1030]
