@@ -94,3 +94,16 @@ def test_topic_pattern_full_match(spark):
     assert got == [1, 4]
     named = broker.select_topics(df, ["lab7-sensors-d1-SCD41-co2"]).select("offset").collect()
     assert [r.offset for r in named] == [1]
+
+
+def test_copies_are_looked_for_only_after_the_shuffle(spark):
+    from fleetlens.schemas import MESSAGES
+    from fleetlens.sources.tables import distinct_records
+
+    ts = dt.datetime(2026, 5, 4)
+    rows = [("lab7-sensors-d1-SCD41-co2", ts, b"500", 0, n) for n in (1, 1, 2)]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    for distinct in (distinct_records(messages), ingest.ingest_payloads(messages)):
+        assert sorted(r.offset for r in distinct.collect()) == [1, 2]
+        plan = distinct._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        assert "Aggregate" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
