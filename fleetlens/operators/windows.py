@@ -7,8 +7,9 @@ Sliding statistics are computed in two levels. Readings are first reduced to
 one partial (count, sum, min, max) per key and slide-sized bucket, with a
 map-side partial aggregate before the shuffle; each bucket partial is then
 expanded into the ``size / slide`` windows that contain it and merged. Only
-bucket partials are multiplied, never raw readings, and a key that holds a
-third of all rows is still spread over many buckets.
+bucket partials are multiplied, never raw readings, and only after they were
+brought together by key and hour, so the copies are not shuffled. A key that
+holds a third of all rows is still spread over many buckets and hours.
 """
 
 from __future__ import annotations
@@ -88,8 +89,20 @@ def windows_from_partials(partials: DataFrame, keys: Sequence[str], size: str =
 
     Each bucket partial is expanded into the ``size / slide`` windows that
     contain it and merged; returns ``*keys, window_end, n, avg, min, max``.
+
+    Partials are shuffled by key and stretch of time before they are expanded. One whose windows
+    end in two stretches goes to both. The number of partitions is the session's, because their
+    sizes before the expansion say little about the sizes after it.
     """
-    return _merged(_into_windows(partials, keys, size, slide), keys)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    stretch_us = max(_UNITS_US["hour"], size_us)
+    stretch = lambda end: end - F.pmod(end, F.lit(stretch_us))
+    ends = [stretch(F.col("_bucket") + F.lit(n * slide_us)) for n in (1, size_us // slide_us)]
+    number = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = (partials.withColumn("_stretch", F.explode(F.array_distinct(F.array(*ends))))
+            .repartition(number, *keys, "_stretch"))
+    windows = _into_windows(near, [*keys, "_stretch"], size, slide)
+    return _merged(windows.filter(stretch(F.col("_end")) == F.col("_stretch")), [*keys, "_stretch"]).drop("_stretch")
 
 
 def _into_windows(partials: DataFrame, keys: Sequence[str], size: str, slide: str) -> DataFrame:

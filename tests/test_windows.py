@@ -57,3 +57,12 @@ def test_approximate_devices_within_ten_percent(spark, sf001):
     joined = exact.join(approx, ["sensor", "metric", "window_start"], "full")
     assert joined.filter(F.col("exact").isNull() | F.col("devices").isNull()).count() == 0
     assert joined.filter(F.abs(F.col("devices") - F.col("exact")) > 0.1 * F.col("exact")).count() == 0
+
+
+def test_partials_are_copied_into_windows_after_the_last_shuffle(spark):
+    stats = windows.sliding_stats(_readings(spark, [(3490, 1.0), (3610, 3.0)]), ["sensor", "metric"])
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(sequence") < plan.index("Exchange")
+    # The windows on both sides of the full hour are whole.
+    assert sorted(r.n for r in stats.collect()) == [1] * 8 + [2] * 6
+    assert sum(r.avg * r.n for r in stats.collect()) == 40.0
