@@ -5,10 +5,12 @@ keeps its rows by day, in parts that are only added to. A timer wakes the key on
 event-time watermark has passed its earliest row; the rows that are due are then handed to
 the operator in ``(ts, topic, partition, offset)`` order, day by day, and removed. So the
 operators see the same sequence as their batch forms, and a task holds one day of one key at a
-time, however much of the log a micro-batch brings. Copies of a record count once. Rows older than
-the watermark are late and dropped, as are rows without a time or value.
+time, however much of the log a micro-batch brings. Copies of a record count once. Rows from before
+the time up to which their key was handed on are late and dropped, as are rows without a time or value.
 
 Parts are kept by column and name each topic once, because a long log waits in them as a whole.
+Rows also travel to their key in packs, since a stateful operator takes much longer over many
+small rows than over the same bytes in a few.
 
 What an operator remembers from the rows before (a window, a flag, the last emission) is a
 second, small state with columns of its own. The state needs the RocksDB store; ``typed_state``
@@ -22,11 +24,12 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from decimal import Context, Decimal
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
@@ -39,6 +42,9 @@ from fleetlens.session import RECOMMENDED_CONF
 SLICE_MS = 86_400_000
 #: About as many rows are held before they are stored or handed on.
 BLOCK = 50_000
+#: So many rows are brought into packs at once, and a pack holds at most so many.
+PACKED_AT_ONCE = 500_000
+PACK = 500
 
 # Digits that hold any sum of doubles whole, so that values can be taken out of a sum again.
 WHOLE = Context(prec=700)
@@ -60,21 +66,15 @@ _WINDOW = "window array<struct<ms: long, value: double>>"
 
 # Columns of a part with their type codes; ``name`` is the place of a row's topic among the part's names.
 _COLUMNS = {"ms": "l", "name": "i", "partition": "i", "offset": "l", "value": "d"}
-_PART = ("rows struct<ms: array<long>, name: array<int>, partition: array<int>, offset: array<long>, "
-         "value: array<double>>, names array<struct<topic: string, device_id: string, sensor: string, metric: string>>")
+# Offsets stay a list, so that the state shows which records wait; bytes are read back much faster.
+_PART = ("rows struct<ms: binary, name: binary, partition: binary, offset: array<long>, value: binary>, "
+         "names array<struct<topic: string, device_id: string, sensor: string, metric: string>>")
 
 
-def _blocks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The frames' rows in frames of about ``BLOCK`` rows."""
-    held, size = [], 0
-    for frame in frames:
-        held.append(frame)
-        size += len(frame)
-        if size >= BLOCK:
-            yield pd.concat(held)
-            held, size = [], 0
-    if size:
-        yield held[0] if len(held) == 1 else pd.concat(held)
+# A row in a pack, and the columns of a pack besides its key: the slice, the rows and the names in them.
+_RECORD = np.dtype(list(_COLUMNS.items()))
+_NAMES = ["topic", "device_id", "sensor", "metric"]
+_PACK = "slice long, records binary, " + ", ".join(f"{name}_names array<string>" for name in _NAMES)
 
 
 def _slices(frame: pd.DataFrame) -> Iterator[tuple[int, dict[str, np.ndarray], list[tuple]]]:
@@ -90,17 +90,64 @@ def _slices(frame: pd.DataFrame) -> Iterator[tuple[int, dict[str, np.ndarray], l
         yield start * SLICE_MS, {c: values[i:j] for c, values in columns.items()}, names
 
 
+def _packs(keys: list[str], start: int, columns: dict[str, np.ndarray], names: list[tuple]) -> pa.RecordBatch:
+    """Rows of one slice in packs, each with rows of one key."""
+    known = {}
+    key_of = np.array([known.setdefault(tuple(name[_NAMES.index(k)] for k in keys), len(known)) for name in names])
+    order = np.lexsort((columns["name"], key_of[columns["name"]]))
+    records = np.empty(len(order), _RECORD)
+    for c, values in columns.items():
+        records[c] = values[order]
+    name = records["name"].copy()
+    key, place = key_of[name], np.arange(len(order))
+    is_first = np.diff(key, prepend=-1) != 0
+    opens = (place - np.maximum.accumulate(np.where(is_first, place, 0))) % PACK == 0
+    is_new = opens | (np.diff(name, prepend=-1) != 0)
+    packs, number = np.flatnonzero(opens), np.cumsum(is_new) - 1
+    records["name"] = number - number[packs][np.cumsum(opens) - 1]
+    ends = np.append(packs, len(order)).astype("int32") * _RECORD.itemsize
+    values = list(known)
+    listed = pa.array(np.append(number[packs], number[-1] + 1), pa.int32())
+    own = [names[i] for i in name[is_new]]
+    return pa.record_batch(
+        [*(pa.array([values[k][i] for k in key[packs]], pa.string()) for i in range(len(keys))),
+         pa.array(np.full(len(packs), start)),
+         pa.Array.from_buffers(pa.binary(), len(packs), [None, pa.py_buffer(ends), pa.py_buffer(records)]),
+         *(pa.ListArray.from_arrays(listed, pa.array([n[i] for n in own], pa.string())) for i in range(len(_NAMES)))],
+        [*keys, "slice", "records", *(f"{n}_names" for n in _NAMES)])
+
+
+def _packing(keys: list[str]):
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                size += batch.num_rows
+            if size and (batch is None or size >= PACKED_AT_ONCE):
+                frame = pa.Table.from_batches(held).to_pandas(strings_to_categorical=True)
+                held, size = [], 0
+                for start, columns, names in _slices(frame):
+                    yield _packs(keys, start, columns, names)
+    return pack
+
+
 def _part(columns: dict[str, np.ndarray], names: list[tuple]) -> tuple:
-    return tuple(array(code, columns[c].astype(code).tobytes()) for c, code in _COLUMNS.items()), names
+    packed = {c: columns[c].astype(code).tobytes() for c, code in _COLUMNS.items()}
+    return tuple(array("l", b) if c == "offset" else b for c, b in packed.items()), names
+
+
+def _column(values: bytes | list[int] | np.ndarray, code: str) -> np.ndarray:
+    return np.frombuffer(values, code) if isinstance(values, (bytes, bytearray)) else np.array(values, code)
 
 
 def _in_order(parts: list[tuple]) -> tuple[dict[str, np.ndarray], list[tuple]]:
     """Columns and names of all parts' records, each record once, in order."""
     names = sorted({tuple(name) for _, own in parts for name in own})
     place = {name: i for i, name in enumerate(names)}
-    columns = {c: np.concatenate([np.array(rows[i], code) for rows, _ in parts])
+    columns = {c: np.concatenate([_column(rows[i], code) for rows, _ in parts])
                for i, (c, code) in enumerate(_COLUMNS.items())}
-    columns["name"] = np.concatenate([np.array([place[tuple(n)] for n in own])[rows[1]] for rows, own in parts])
+    columns["name"] = np.concatenate([np.array([place[tuple(n)] for n in own])[_column(rows[1], "i")] for rows, own in parts])
     record = [columns[c] for c in ("ms", "name", "partition", "offset")]
     order = np.lexsort(record[::-1])
     new = np.ones(len(order), bool)
@@ -124,27 +171,40 @@ class OrderedOperator(StatefulProcessor):
         """Result rows (times in milliseconds) and the new memory; at first it is null."""
         raise NotImplementedError
 
+    def matters(self, columns: dict[str, np.ndarray], names: list[tuple]) -> np.ndarray | slice:
+        """Which rows can make a difference to ``release``; the others are left out."""
+        return slice(None)
+
     def init(self, handle) -> None:
         self._handle = handle
         self._waiting = handle.getMapState("waiting", "slice long, part long", _PART)
         self._memory = handle.getValueState("memory", self.memory)
-        # The number of the next part, and the timer that is set.
-        self._next = handle.getValueState("next", "part long, wake long")
+        # The number of the next part, the timer that is set, and the time up to which rows were handed on.
+        self._next = handle.getValueState("next", "part long, wake long, passed long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        part, timer = self._next.get() or (0, None)
-        wake = timer
-        for block in _blocks(rows):
-            for start, columns, names in _slices(block):
-                self._waiting.updateValue((start, part), _part(columns, names))
-            earliest = int(block["ms"].min()) + 1
-            wake = earliest if wake is None else min(wake, earliest)
-            part += 1
+        part, timer, passed = self._next.get() or (0, None, None)
+        wake, held, size = timer, {}, 0
+        for pack in chain((p for frame in rows for p in frame.itertuples(index=False)), [None]):
+            if pack is not None:
+                records = np.frombuffer(pack.records, _RECORD)
+                if passed is not None:
+                    records = records[records["ms"] >= passed]
+                if len(records):
+                    names = list(zip(*(getattr(pack, f"{name}_names") for name in _NAMES)))
+                    held.setdefault(pack.slice, []).append(([records[c] for c in _COLUMNS], names))
+                    size += len(records)
+                    earliest = int(records["ms"].min()) + 1
+                    wake = earliest if wake is None else min(wake, earliest)
+            if size and (pack is None or size >= BLOCK):
+                for start, parts in held.items():
+                    self._waiting.updateValue((start, part), _part(*_in_order(parts)))
+                part, held, size = part + 1, {}, 0
         if wake != timer:
             if timer is not None:
                 self._handle.deleteTimer(timer)
             self._handle.registerTimer(wake)
-        self._next.update((part, wake))
+        self._next.update((part, wake, passed))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -161,7 +221,9 @@ class OrderedOperator(StatefulProcessor):
                 self._waiting.removeKey(place)
             due = int(np.searchsorted(columns["ms"], passed))
             if due:
-                own, memory = self.release(_readings({c: v[:due] for c, v in columns.items()}, names), memory)
+                ready = {c: v[:due] for c, v in columns.items()}
+                kept = self.matters(ready, names)
+                own, memory = self.release(_readings({c: v[kept] for c, v in ready.items()}, names), memory)
                 found += own
             if due < len(columns["ms"]):
                 self._waiting.updateValue(places[0], _part({c: v[due:] for c, v in columns.items()}, names))
@@ -172,7 +234,7 @@ class OrderedOperator(StatefulProcessor):
                 found = []
         if wake is not None:
             self._handle.registerTimer(wake)
-        self._next.update((self._next.get()[0], wake))
+        self._next.update((self._next.get()[0], wake, passed))
         if memory is not before:
             self._memory.update(memory)
         if found:
@@ -240,6 +302,11 @@ class ThrottledMean(OrderedOperator):
         return found, (list(window), emitted)
 
 
+def _starts_run(flags: np.ndarray) -> np.ndarray:
+    """True where a flag differs from the one before, and for the first."""
+    return np.append(True, flags[1:] != flags[:-1])
+
+
 class FlagChanges(OrderedOperator):
     """Readings at which the flag "above the threshold" changes, and the first one."""
 
@@ -250,6 +317,9 @@ class FlagChanges(OrderedOperator):
     def __init__(self, threshold: float):
         self.threshold = threshold
 
+    def matters(self, columns, names):
+        return _starts_run(columns["value"] > self.threshold)
+
     def release(self, rows, memory):
         last, found = memory[0] if memory else None, []
         for r in rows:
@@ -270,6 +340,12 @@ class AdjacentHits(OrderedOperator):
     def __init__(self, min_value: float, horizon_ms: int):
         self.min_value, self.horizon_ms = min_value, horizon_ms
 
+    def matters(self, columns, names):
+        # Of readings in a row that are no hits, one is enough to keep the hits around them apart.
+        is_proximity = np.array([metric == "proximity" for *_, metric in names])
+        hit = is_proximity[columns["name"]] & (columns["value"] > self.min_value)
+        return hit | _starts_run(hit)
+
     def release(self, rows, memory):
         hit = lambda r: r.metric == "proximity" and r.value > self.min_value
         rows = [*([Reading(*memory)] if memory else ()), *rows]
@@ -297,10 +373,13 @@ def ordered_stream(readings: DataFrame, operator: OrderedOperator, keys: list[st
     ``readings`` has the columns of ``ingest_payloads``; ``delay`` is how
     long rows may arrive out of order before they count as late.
     """
-    return (readings.filter(F.col("ts").isNotNull() & F.col("value").isNotNull())
+    rows = (readings.filter(F.col("ts").isNotNull() & F.col("value").isNotNull())
             .withWatermark("ts", delay)
-            .select("ts", epoch_ms(F.col("ts")).alias("ms"), *Reading._fields[1:])
-            .groupBy(*keys)
+            .select(epoch_ms(F.col("ts")).alias("ms"), *Reading._fields[1:]))
+    # By slice too, so that a busy key is packed by several tasks.
+    packs = (rows.repartition(*keys, F.floor(F.col("ms") / SLICE_MS))
+             .mapInArrow(_packing(keys), ", ".join([*(f"{k} string" for k in keys), _PACK])))
+    return (packs.groupBy(*keys)
             .transformWithStateInPandas(operator, operator.output, "append", "eventTime"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 
 from fleetlens.schemas import MESSAGES
@@ -267,3 +268,24 @@ def test_windows_of_a_file_stored_late_are_not_lost(spark):
             .write.mode("append").parquet(f"{root}/lines.parquet")
     ends = [int(r.window_end.timestamp()) - start // 1000 for r in streams.watermarked_stats_stream(spark, root).collect()]
     assert sorted(ends) == [110, 120, 130, 210, 220, 230, 1010, 1020, 1030]
+
+
+def test_packs_hold_the_rows_of_one_key_and_stay_small():
+    topics = [f"t-s-d{i}-A-{m}" for i in range(3) for m in "xy"]
+    rows = [(i * 1000, topics[i * i % 6], 0, i, f"d{i * i % 6 // 2}", "A", "xy"[i * i % 2], i / 4) for i in range(5000)]
+    frame = pd.DataFrame(rows, columns=ordered.Reading._fields)
+    got = []
+    for start, columns, names in ordered._slices(frame):
+        for pack in ordered._packs(["device_id"], start, columns, names).to_pylist():
+            records = np.frombuffer(pack["records"], ordered._RECORD)
+            assert 0 < len(records) <= ordered.PACK and set(pack["device_id_names"]) == {pack["device_id"]}
+            own = list(zip(*(pack[f"{name}_names"] for name in ordered._NAMES)))
+            got += ordered._readings({c: records[c] for c in ordered._COLUMNS}, own)
+    assert sorted(got) == [ordered.Reading(*row) for row in rows]
+
+
+def test_only_readings_that_matter_are_looked_at_one_by_one():
+    names = [("a", "d1", "S", "proximity"), ("b", "d1", "S", "co2")]
+    columns = {"name": np.array([0, 0, 1, 1, 1, 0, 0]), "value": np.array([9.0, 9, 9, 9, 9, 1, 9])}
+    assert ordered.AdjacentHits(5.0, 10).matters(columns, names).tolist() == [True, True, True, False, False, False, True]
+    assert ordered.FlagChanges(5.0).matters(columns, names).tolist() == [True, False, False, False, False, True, True]
