@@ -48,6 +48,8 @@ PACK = 500
 
 # Digits that hold any sum of doubles whole, so that values can be taken out of a sum again.
 WHOLE = Context(prec=700)
+# Values with at most six decimals are summed as whole numbers of millionths where those fit a double.
+MILLIONTHS = 1e6
 
 
 class Reading(NamedTuple):
@@ -249,6 +251,18 @@ class OrderedOperator(StatefulProcessor):
 
 def _means(rows: list[Reading], window: deque, span_ms: int) -> Iterator[tuple[Reading, int, float]]:
     """Each row with number and mean of the readings in the span up to it; ``window`` moves along."""
+    values = np.array([v for _, v in window] + [r.value for r in rows])
+    whole = np.rint(values * MILLIONTHS) if np.abs(values).max() < 1e9 else np.full(1, np.inf)
+    if np.abs(whole).sum() < 2**53 and (whole / MILLIONTHS == values).all():
+        ms = np.array([t for t, _ in window] + [r.ms for r in rows])
+        sums, now = np.append(0, np.cumsum(whole)), ms[len(window):]
+        first, end = np.searchsorted(ms, now - span_ms), np.searchsorted(ms, now, side="right")
+        n = end - first
+        window.extend((r.ms, r.value) for r in rows)
+        for _ in range(first[-1]):
+            window.popleft()
+        yield from zip(rows, n.tolist(), ((sums[end] - sums[first]) / (n * MILLIONTHS)).tolist())
+        return
     exact = lambda value: Decimal(repr(value))
     total = Decimal(0)
     for _, value in window:

@@ -284,6 +284,15 @@ def test_packs_hold_the_rows_of_one_key_and_stay_small():
     assert sorted(got) == [ordered.Reading(*row) for row in rows]
 
 
+def test_means_of_short_decimals_equal_those_of_exact_sums(monkeypatch):
+    rows = [ordered.Reading(i * i % 7 + 5 * i, "t", 0, i, "d1", "s", "m", round(i * 37.7 % 11 - 5, i % 7)) for i in range(200)]
+    rows.sort()
+    operator = ordered.TrailingMean(30)
+    fast = operator.release(rows, None)
+    monkeypatch.setattr(ordered, "MILLIONTHS", float("nan"))
+    assert operator.release(rows, None) == fast
+
+
 def test_only_readings_that_matter_are_looked_at_one_by_one():
     names = [("a", "d1", "S", "proximity"), ("b", "d1", "S", "co2")]
     columns = {"name": np.array([0, 0, 1, 1, 1, 0, 0]), "value": np.array([9.0, 9, 9, 9, 9, 1, 9])}
