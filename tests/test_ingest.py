@@ -107,3 +107,11 @@ def test_copies_are_looked_for_only_after_the_shuffle(spark):
         assert sorted(r.offset for r in distinct.collect()) == [1, 2]
         plan = distinct._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
         assert "Aggregate" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_partitions_of_compared_records_are_not_merged(spark):
+    """So a larger table means more partitions in the session, not more memory for a task."""
+    records = spark.createDataFrame(message_rows([("lab-sensors-d1-SCD41-co2", i, "1", i) for i in range(99)]), MESSAGE_DDL)
+    number = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for distinct in (ingest.ingest_payloads(records), broker.dedup_messages(records)):
+        assert distinct.rdd.getNumPartitions() == number
