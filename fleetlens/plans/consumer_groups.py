@@ -59,16 +59,16 @@ def consume(stream: DataFrame, select: Callable[[DataFrame], DataFrame], out: st
 
     Records and offsets of a batch are recorded writes under the batch's number. A batch that was
     stopped is run again with the offsets committed before it, so it neither loses nor repeats any.
+    The offsets are those of the written records, so a batch is never kept in memory as a whole.
     """
     spark: SparkSession = stream.sparkSession
     home = f"{out}/groups/{group}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         committed = committed_before(spark, f"{home}/offsets", batch_id)
-        new = uncommitted(broker.dedup_messages(batch), committed).persist()
-        write_version(new, f"{home}/records", batch_id)
-        write_version(offsets_of(new), f"{home}/offsets", batch_id)
-        new.unpersist()
+        write_version(uncommitted(broker.dedup_messages(batch), committed), f"{home}/records", batch_id)
+        written = read_versions(spark, f"{home}/records", MESSAGES, batch_id - 1)
+        write_version(offsets_of(written), f"{home}/offsets", batch_id)
 
     run_batches(select(stream), handle, f"{home}/checkpoint")
     records = read_versions(spark, f"{home}/records", MESSAGES)

@@ -33,5 +33,13 @@ def test_groups_read_independently_and_resume(spark):
     assert _read(spark, folder, out, "one") == want
 
 
+def test_batches_are_not_kept_in_memory(spark, sf0001, monkeypatch):
+    def persist(*_):
+        raise AssertionError("a batch may be larger than memory")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", persist)
+    assert streams.source_topic_pattern(spark, sf0001).count() > 0
+
+
 def test_topics_that_do_not_exist(spark, sf0001):
     assert streams.source_topics(spark, sf0001, topics=["none"]).count() == 0
