@@ -213,16 +213,6 @@ def occupancy_alert_job(spark: SparkSession, root: str, out: str | None = None)
     return result.select("device_id", *keys, "message")
 
 
-def _series_topics(stream: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
-    """Records on the topics of the given (SENSOR, metric) series, any device."""
-    topic = F.col("topic")
-    wanted = F.lit(False)
-    for sensor, metric in series:
-        wanted = wanted | ((F.upper(dash_token(topic, 3)) == F.lit(sensor))
-                           & (dash_token(topic, 4) == F.lit(metric)))
-    return stream.filter(wanted)
-
-
 ILLUMINATION_AND_CO2 = [("BH1750", "illumination"), ("SCD41", "co2")]
 
 
@@ -234,7 +224,7 @@ def rolling_illumination_job(spark: SparkSession, root: str, out: str | None = N
     throttle goes on from its last emission before the earliest new reading.
     """
     out = _folder(spark, "rolling_illumination_job", out)
-    stream = _series_topics(stream_table(spark, root, "messages", MESSAGES), ILLUMINATION_AND_CO2)
+    stream = broker.series_topics(stream_table(spark, root, "messages", MESSAGES), ILLUMINATION_AND_CO2)
     light = lambda rows: queries._series(rows, "BH1750", "illumination")
     readings, _ = _land_messages(spark, stream, out, lambda fresh: _earliest(light(fresh)))
 
@@ -258,7 +248,7 @@ def _deliver_flags(spark: SparkSession, root: str, out: str, to_actuators_only:
 
     A device's last change before its earliest new reading tells the flag that held there.
     """
-    stream = _series_topics(stream_table(spark, root, "messages", MESSAGES), [("SCD41", "co2")])
+    stream = broker.series_topics(stream_table(spark, root, "messages", MESSAGES), [("SCD41", "co2")])
     co2 = lambda rows: queries._series(rows, "SCD41", "co2")
     readings, _ = _land_messages(spark, stream, out, lambda fresh: _earliest(co2(fresh)))
     order = ["ts", *MESSAGE_KEY]

@@ -37,8 +37,10 @@ def _sink(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{out}/output")
 
 
-def _readings_stream(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.payload_readings(stream_table(spark, root, "messages", MESSAGES, None))
+def _readings_stream(spark: SparkSession, root: str, series: tuple[str, str] | None = None) -> DataFrame:
+    """Readings of the broker log, or of one (SENSOR, metric) series, whose topics are then picked before parsing."""
+    messages = stream_table(spark, root, "messages", MESSAGES, None)
+    return ingest.payload_readings(broker.series_topics(messages, [series]) if series else messages)
 
 
 def trailing_mean_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -48,15 +50,13 @@ def trailing_mean_stream(spark: SparkSession, root: str, out: str | None = None)
 
 def throttled_mean_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "throttled_mean_stream")
-    light = _readings_stream(spark, root).filter(
-        (F.col("sensor") == "BH1750") & (F.col("metric") == "illumination"))
+    light = _readings_stream(spark, root, ("BH1750", "illumination"))
     return _sink(spark, ordered.throttled_mean_stream(light), out)
 
 
 def threshold_changes_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_run_dir(spark, "threshold_changes_stream")
-    co2 = _readings_stream(spark, root).filter(
-        (F.col("sensor") == "SCD41") & (F.col("metric") == "co2"))
+    co2 = _readings_stream(spark, root, ("SCD41", "co2"))
     return _sink(spark, ordered.flag_changes_stream(co2), out)
 
 

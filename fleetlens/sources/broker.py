@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import epoch_ms
+from fleetlens.functions.topics import dash_token
 from fleetlens.schemas import MESSAGE_KEY
 from fleetlens.sources.tables import distinct_records
 
@@ -51,6 +52,16 @@ def select_topic_pattern(messages: DataFrame, pattern: str = DEFAULT_TOPIC_PATTE
     return dedup_messages(messages.filter(topic_full_match(F.col("topic"), pattern)))
 
 
+def series_topics(messages: DataFrame, series: Sequence[tuple[str, str]]) -> DataFrame:
+    """Records on the topics of the given (SENSOR, metric) series, any device; copies stay."""
+    topic = F.col("topic")
+    wanted = F.lit(False)
+    for sensor, metric in series:
+        wanted = wanted | ((F.upper(dash_token(topic, 3)) == F.lit(sensor))
+                           & (dash_token(topic, 4) == F.lit(metric)))
+    return messages.filter(wanted)
+
+
 def envelope_lines(messages: DataFrame) -> DataFrame:
     """``topic,epoch_ms,value`` per distinct record with a value.
 

@@ -115,3 +115,15 @@ def test_partitions_of_compared_records_are_not_merged(spark):
     number = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for distinct in (ingest.ingest_payloads(records), broker.dedup_messages(records)):
         assert distinct.rdd.getNumPartitions() == number
+
+
+def test_topics_of_a_series_and_odd_numbers(spark):
+    # Records made up for the test.
+    rows = [("lab-sensors-d1-Scd41-co2", 0, b" \t+7.5e1\x0b\r\n", 0), ("lab-sensors-d1-SCD41-co2-x", 1, ".5", 1),
+            ("lab-sensors-d1-SCD41-co2", 2, "1 2", 2), ("lab-sensors-d1-SCD41-co2", 3, "1f", 3),
+            ("lab-sensors-d1-SCD41-co2", 4, b"1\xc2", 4), ("lab-sensors-d1-SCD41-co2", 5, "1,5", 5),
+            ("lab-sensors-d1-SCD41-co2", 6, "1e999", 6), ("lab-sensors-d1-SCD41-humidity", 7, "1", 7),
+            ("lab-x-d1-SCD41-co2", 8, "1", 8), ("lab-sensors-d1-SCD41", 9, "1", 9)]
+    records = spark.createDataFrame(message_rows(rows), MESSAGE_DDL)
+    chosen = broker.series_topics(records, [("SCD41", "co2")])
+    assert sorted((r.offset, r.value) for r in ingest.payload_readings(chosen).collect()) == [(0, 75.0), (1, 0.5)]
